@@ -112,7 +112,7 @@ def fit_logistic_l2(train: DataFrame, c: float = 1.0) -> tuple[list[float], floa
     spark.ml minimises mean(log loss) + regParam/2 ||w||^2, so regParam = 1/(C n).
     """
     n = require_two_classes(train)
-    return fit_logistic_ml(train, fit_intercept=True, reg_param=1.0 / (c * n), max_iter=2000, tol=1e-12)
+    return fit_logistic_ml(train, fit_intercept=True, reg_param=1.0 / (c * n), max_iter=500, tol=1e-11)
 
 
 def split_metrics(scored: DataFrame, splits=("train", "test")) -> DataFrame:
