@@ -18,6 +18,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, DoubleType, IntegerType, L
 
 from aviary.functions import imaging as im
 from aviary.functions.paths import base_name, parent_dir
+from aviary.session import ship_package
 
 def _struct(*fields) -> StructType:
     return StructType([StructField(n, t) for n, t in fields])
@@ -185,7 +186,12 @@ def _keypoints(content: pd.Series, threshold: pd.Series, describe: pd.Series) ->
 
 
 def with_keys(files: DataFrame) -> DataFrame:
-    """Add key (base name) and class (parent directory) to a file listing."""
+    """Add key (base name) and class (parent directory) to a file listing.
+
+    Every pixel job starts here, so this is also where the package is shipped to
+    the Python workers that run the kernels.
+    """
+    ship_package(files.sparkSession)
     return files.withColumn("key", base_name(F.col("path"))).withColumn("class", parent_dir(F.col("path")))
 
 
@@ -261,6 +267,7 @@ def skip_ratio(files: DataFrame) -> DataFrame:
 
 
 def _raster_out(df: DataFrame, udf_col) -> DataFrame:
+    ship_package(df.sparkSession)
     r = df.select("path", udf_col.alias("r"))
     return r.filter(F.col("r.error").isNull()).select("path", "r.width", "r.height", "r.channels", "r.data")
 
