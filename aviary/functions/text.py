@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 def percent_decode(c: Column) -> Column:
     """Decode %XX escapes as UTF-8 while keeping '+' literally.
 
-    Invalid UTF-8 becomes U+FFFD; text with a broken escape (a stray '%') stays raw.
+    A '%' not followed by two hex digits stays as written, while the valid escapes
+    around it are still decoded; invalid UTF-8 becomes U+FFFD.
     """
-    return F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)
+    kept = F.regexp_replace(F.replace(c, F.lit("+"), F.lit("%2B")), r"%(?![0-9A-Fa-f]{2})", "%25")
+    return F.coalesce(F.try_url_decode(kept), c)
 
 
 def plus_to_space(c: Column) -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 
 def collection_photos(memberships: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Photos per collection; a repeated membership keeps its earliest addition."""
+    """Photos per collection; a repeated membership keeps its earliest addition
+    (among copies added at the same time, one with a comment)."""
     first = memberships.groupBy("collection_id", "photo_id").agg(
-        F.min(F.struct("added", "kind", "comment")).alias("m"))
+        F.min(F.struct("added", F.col("comment").isNull().alias("no_comment"), "kind", "comment")).alias("m"))
     photos = catalog.select("photo_id", "title")
     return first.join(photos, "photo_id").select(
         "collection_id", "photo_id", F.col("m.kind").alias("kind"), "title", F.col("m.added").alias("added"),
