@@ -333,7 +333,8 @@ def _harris(g: np.ndarray, k: float = 0.04) -> np.ndarray:
 def detect_keypoints(img: np.ndarray, threshold: int = 20, border: int = PATCH_RADIUS + 2) -> list[tuple]:
     """Oriented FAST-9 corners of the grey image: (x, y, response, angle in degrees).
 
-    Corners are kept after 3x3 non-maximum suppression of the Harris response, at
+    Corners are kept after 3x3 non-maximum suppression of the Harris response among
+    neighbouring corners (ties keep both), at
     least ``border`` pixels from the edge; the angle is that of the intensity
     centroid of the surrounding disc.
     """
@@ -343,7 +344,8 @@ def detect_keypoints(img: np.ndarray, threshold: int = 20, border: int = PATCH_R
         return []
     mask = _fast_mask(g, threshold)
     resp = _harris(g)
-    padded = np.pad(resp, 1, mode="constant", constant_values=-np.inf)
+    cand = np.where(mask, resp, -np.inf)
+    padded = np.pad(cand, 1, mode="constant", constant_values=-np.inf)
     neigh = np.max(np.stack([padded[1 + dy:h + 1 + dy, 1 + dx:w + 1 + dx]
                              for dy in (-1, 0, 1) for dx in (-1, 0, 1) if dx or dy]), axis=0)
     mask &= resp >= neigh
