@@ -122,3 +122,10 @@ def photo_favorite_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def apply_tag_edits(spark: SparkSession, base: str) -> DataFrame:
     return relations.apply_tag_edits(load_catalog(spark, base), read_table(spark, base, "tag_edits"))
+
+
+def fetch_tagged_images(spark: SparkSession, base: str) -> DataFrame:
+    """Fetch the images of photos tagged 'bird,' (regex); one row per URL with its status."""
+    from aviary.operators.fetch import fetch_tagged_images as fetch
+
+    return fetch(load_catalog(spark, base), "bird,", "regex", timeout=5.0, retries=1)
