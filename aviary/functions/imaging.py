@@ -7,6 +7,7 @@ all five row filters, no interlace) and binary PGM (P5, maxval 255).
 
 from __future__ import annotations
 
+import functools
 import math
 import struct
 import zlib
@@ -213,23 +214,25 @@ def _lanczos(x: np.ndarray, a: int = 3) -> np.ndarray:
     return out
 
 
+@functools.lru_cache(maxsize=4096)
 def _resample_matrix(src: int, dst: int, a: int = 3) -> np.ndarray:
-    """Weights (dst x src) of Lanczos-a resampling; the support widens when shrinking."""
+    """Weights (dst x src) of Lanczos-a resampling; the support widens when shrinking.
+
+    Cached per size pair: a corpus holds few distinct sizes, so each matrix is built
+    once per worker.
+    """
     scale = src / dst
-    support = a * max(scale, 1.0)
+    stretch = max(scale, 1.0)
     centers = (np.arange(dst) + 0.5) * scale
-    m = np.zeros((dst, src))
-    for i, c in enumerate(centers):
-        lo = max(0, int(math.floor(c - support)))
-        hi = min(src, int(math.ceil(c + support)) + 1)
-        xs = np.arange(lo, hi)
-        wts = _lanczos((xs + 0.5 - c) / max(scale, 1.0), a)
-        s = wts.sum()
-        if s == 0:
-            wts = np.zeros_like(wts)
-            wts[np.argmin(np.abs(xs + 0.5 - c))] = 1.0
-            s = 1.0
-        m[i, lo:hi] = wts / s
+    dist = (np.arange(src)[None, :] + 0.5 - centers[:, None])
+    m = _lanczos(dist / stretch, a)
+    sums = m.sum(axis=1)
+    empty = sums == 0
+    if empty.any():
+        m[empty, np.argmin(np.abs(dist[empty]), axis=1)] = 1.0
+        sums = m.sum(axis=1)
+    m = m / sums[:, None]
+    m.setflags(write=False)
     return m
 
 
@@ -237,9 +240,8 @@ def resize_antialias(img: np.ndarray, width: int, height: int) -> np.ndarray:
     """Lanczos-3 resize to an exact size (aspect ratio ignored), two matrix products per channel."""
     h, w, c = img.shape
     my, mx = _resample_matrix(h, height), _resample_matrix(w, width)
-    f = img.astype(np.float64)
-    out = np.einsum("yh,hwc->ywc", my, f)
-    out = np.einsum("xw,ywc->yxc", mx, out)
+    rows = (my @ img.reshape(h, w * c).astype(np.float64)).reshape(height, w, c)
+    out = np.einsum("xw,ywc->yxc", mx, rows, optimize=True)
     return np.clip(np.floor(out + 0.5), 0, 255).astype(np.uint8)
 
 

@@ -266,30 +266,32 @@ def skip_ratio(files: DataFrame) -> DataFrame:
     return out.withColumn("ratio", F.try_divide(F.col("unreadable").cast("double"), F.col("files")))
 
 
-def _raster_out(df: DataFrame, udf_col) -> DataFrame:
+def _raster_out(df: DataFrame, udf, *args) -> DataFrame:
+    """Apply a raster kernel UDF; the package is shipped before the UDF column is built,
+    because a Python UDF captures the shipped files when it is first applied."""
     ship_package(df.sparkSession)
-    r = df.select("path", udf_col.alias("r"))
+    r = df.select("path", udf("content", *args).alias("r"))
     return r.filter(F.col("r.error").isNull()).select("path", "r.width", "r.height", "r.channels", "r.data")
 
 
 def resize_nearest(files: DataFrame, width: int = 96, height: int = 80) -> DataFrame:
-    return _raster_out(files, _resize_nearest("content", F.lit(width), F.lit(height)))
+    return _raster_out(files, _resize_nearest, F.lit(width), F.lit(height))
 
 
 def resize_antialias(files: DataFrame, width: int = 96, height: int = 80) -> DataFrame:
-    return _raster_out(files, _resize_antialias("content", F.lit(width), F.lit(height)))
+    return _raster_out(files, _resize_antialias, F.lit(width), F.lit(height))
 
 
 def resize_seam_carve(files: DataFrame, width: int = 24, height: int = 18) -> DataFrame:
-    return _raster_out(files, _seam_carve("content", F.lit(width), F.lit(height)))
+    return _raster_out(files, _seam_carve, F.lit(width), F.lit(height))
 
 
 def gaussian_blur(files: DataFrame, radius: float = 2.0) -> DataFrame:
-    return _raster_out(files, _blur("content", F.lit(radius)))
+    return _raster_out(files, _blur, F.lit(radius))
 
 
 def to_grayscale(files: DataFrame) -> DataFrame:
-    return _raster_out(files, _grey("content")).select("path", "width", "height", "data")
+    return _raster_out(files, _grey).select("path", "width", "height", "data")
 
 
 def resize_to_mean(files: DataFrame) -> DataFrame:

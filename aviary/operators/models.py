@@ -13,16 +13,22 @@ import json
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from aviary.operators.features import WIDTH
 
 MODEL_CLASS = "aviary.LogisticModel"
+# Training rows per cached partition for iterative fits: enough to keep a task busy,
+# few enough that a small table is not spread over idle tasks every step.
+ROWS_PER_PARTITION = 200_000
 MODEL_VERSION = "1.0"
 
 
@@ -38,6 +44,9 @@ def array_literal_sql(values) -> str:
 
 
 def dot_sql(column: str, weights) -> str:
+    """SQL dot product with constant weights. The weights form one folded array literal,
+    which generated code references instead of inlining, so an iterative fit reuses
+    the compiled code at every step."""
     return f"aggregate(zip_with({column}, {array_literal_sql(weights)}, (a, b) -> a * b), 0D, (s, x) -> s + x)"
 
 
@@ -106,13 +115,60 @@ def fit_logistic_ml(train: DataFrame, fit_intercept: bool, reg_param: float = 0.
     return [float(x) for x in model.coefficients.toArray()], float(model.intercept)
 
 
-def fit_logistic_l2(train: DataFrame, c: float = 1.0) -> tuple[list[float], float]:
-    """Minimise sum(log loss) + ||w||^2 / (2C), intercept unpenalised.
+def fit_logistic_l2(train: DataFrame, c: float = 1.0, max_iter: int = 50, tol: float = 1e-10) -> tuple[list[float], float]:
+    """Minimise sum(log loss) + ||w||^2 / (2C) with an unpenalised intercept.
 
-    spark.ml minimises mean(log loss) + regParam/2 ||w||^2, so regParam = 1/(C n).
+    The objective is strongly convex, so Newton steps converge to the optimum in a
+    few passes. Each pass is one job: every partition adds up its gradient and
+    Hessian with NumPy, and the partial sums are added JVM-side, so only one
+    gradient and one (width+1)^2 Hessian reach the driver.
     """
     n = require_two_classes(train)
-    return fit_logistic_ml(train, fit_intercept=True, reg_param=1.0 / (c * n), max_iter=500, tol=1e-11)
+    width = train.select(F.size("features")).first()[0]
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    data = train.select("features", "label").repartition(parts).persist()
+    d = width + 1
+    penalty = np.full(d, 1.0 / c)
+    penalty[-1] = 0.0
+    theta = np.zeros(d)
+    try:
+        for _ in range(max_iter):
+            g, h = _newton_sums(data, theta)
+            g = g + penalty * theta
+            h = h + np.diag(penalty)
+            step = np.linalg.solve(h + 1e-12 * np.eye(d), g)
+            theta = theta - step
+            if np.max(np.abs(step)) < tol:
+                break
+    finally:
+        data.unpersist()
+    return [float(x) for x in theta[:-1]], float(theta[-1])
+
+
+NEWTON_SCHEMA = StructType([StructField("g", ArrayType(DoubleType())), StructField("h", ArrayType(DoubleType()))])
+
+
+def _newton_sums(data: DataFrame, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum over rows of the log-loss gradient and Hessian at ``theta`` (intercept last)."""
+    th = theta.copy()
+    d = len(th)
+
+    def partials(batches):
+        g = np.zeros(d)
+        h = np.zeros((d, d))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.hstack([np.stack(pdf["features"].to_numpy()), np.ones((len(pdf), 1))])
+            y = pdf["label"].to_numpy(dtype=float)
+            p = 1.0 / (1.0 + np.exp(-(x @ th)))
+            g += x.T @ (p - y)
+            h += (x * (p * (1.0 - p))[:, None]).T @ x
+        yield pd.DataFrame({"g": [g], "h": [h.reshape(-1)]})
+
+    sums = data.mapInPandas(partials, NEWTON_SCHEMA).agg(
+        Summarizer.sum(array_to_vector("g")).alias("g"), Summarizer.sum(array_to_vector("h")).alias("h")).first()
+    return sums["g"].toArray(), sums["h"].toArray().reshape(d, d)
 
 
 def split_metrics(scored: DataFrame, splits=("train", "test")) -> DataFrame:
