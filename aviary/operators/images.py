@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 from pyspark.sql.types import (ArrayType, BinaryType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
@@ -130,24 +131,37 @@ def _blur(content: pd.Series, radius: pd.Series) -> pd.DataFrame:
     return _apply(lambda img, r: im.gaussian_blur(img, float(r)), content, radius)
 
 
-@pandas_udf(PIXELS)
-def _pixels(content: pd.Series, w: pd.Series, h: pd.Series) -> pd.DataFrame:
-    """Raw samples; with a target size (> 0) after a Lanczos resize, colour images only."""
-    rows = []
-    for i, b in enumerate(content):
+@arrow_udf(PIXELS)
+def _pixels(content: pa.Array, w: pa.Array, h: pa.Array) -> pa.Array:
+    """Raw samples; with a target size (> 0) after a Lanczos resize, colour images only.
+
+    The list column is assembled from one flat buffer and its offsets, so wide rows
+    (23,040 values at 96x80) cross into Arrow without per-value Python objects.
+    """
+    flats, ns, errs = [], [], []
+    for b, tw, th in zip(content.to_pylist(), w.to_pylist(), h.to_pylist()):
         img, err = _decoded(b)
-        tw, th = int(w.iloc[i]), int(h.iloc[i])
         if img is not None and tw > 0:
-            if img.shape[2] != 3 and img.shape[2] != 4:
+            if img.shape[2] not in (3, 4):
                 img, err = None, "one channel image has no colour pixels"
             else:
-                img = im.resize_antialias(img[:, :, :3], tw, th)
+                img = im.resize_antialias(img[:, :, :3], int(tw), int(th))
         if img is None:
-            rows.append({"n": None, "features": None, "error": err})
+            flats.append(np.zeros(0, dtype=np.int32))
+            ns.append(None)
+            errs.append(err)
         else:
             flat = img.reshape(-1).astype(np.int32)
-            rows.append({"n": int(flat.size), "features": flat, "error": None})
-    return pd.DataFrame(rows, columns=["n", "features", "error"])
+            flats.append(flat)
+            ns.append(int(flat.size))
+            errs.append(None)
+    offsets = np.zeros(len(flats) + 1, dtype=np.int32)
+    offsets[1:] = np.cumsum([f.size for f in flats])
+    values = np.concatenate(flats) if flats else np.zeros(0, dtype=np.int32)
+    missing = pa.array([n is None for n in ns])
+    feats = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=missing)
+    return pa.StructArray.from_arrays([pa.array(ns, pa.int32()), feats, pa.array(errs, pa.string())],
+                                      names=["n", "features", "error"])
 
 
 @pandas_udf(VARIANTS)

@@ -255,3 +255,28 @@ def test_extraction_and_scoring_plans_have_no_exchange(spark, sf001):
                image_jobs.pixel_features(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan, plan
+
+
+def test_pixel_rows_match_kernel(spark, sf001):
+    files = {p: bytes(c or b"") for p, _, c in _files(sf001)}
+    rows = image_jobs.pixel_features(spark, sf001).collect()
+    assert len(rows) == sum(1 for c in files.values() if _decodes(c))
+    for r in rows:
+        src = im.decode(files[r.path])
+        assert r.n == src.size and r.features == src.reshape(-1).tolist() and r.key == r.path.rsplit("/", 1)[1]
+    resized = image_jobs.extract_pixel_features(spark, sf001).collect()
+    for r in resized:
+        if r.error is None:
+            assert r.n == 23040 and len(r.features) == 23040
+            src = im.decode(files[r.path])
+            assert r.features == im.resize_antialias(src[:, :, :3], 96, 80).reshape(-1).tolist()
+        else:
+            assert r.features is None and r.n is None
+
+
+def _decodes(content):
+    try:
+        im.decode(content)
+        return True
+    except im.DecodeError:
+        return False
