@@ -48,26 +48,43 @@ def dump_rejects(split: DataFrame) -> DataFrame:
     return split.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
-def first_lines(split: DataFrame) -> DataFrame:
-    """One accepted line per photo id: the first by (file_name, line_no).
+def first_line_keys(split: DataFrame) -> DataFrame:
+    """(photo_id, file_name, line_no) of the first accepted line of each photo id.
 
-    A min over a struct led by (file_name, line_no) is a partial aggregate, so a
-    photo id repeated across many lines is pre-combined on the map side before
-    the shuffle instead of landing whole in one task.
+    A min over (file_name, line_no) is a partial aggregate: a photo id repeated on
+    many lines is pre-combined on the map side, and only three narrow columns are
+    shuffled.
     """
     acc = split.filter(F.col("reason").isNull())
-    first = acc.groupBy("photo_id").agg(F.min(F.struct("file_name", "line_no", "f")).alias("m"))
-    return first.select("photo_id", F.col("m.file_name").alias("file_name"),
-                        F.col("m.line_no").alias("line_no"), F.col("m.f").alias("f"))
+    m = acc.groupBy("photo_id").agg(F.min(F.struct("file_name", "line_no")).alias("m"))
+    return m.select("photo_id", F.col("m.file_name").alias("file_name"), F.col("m.line_no").alias("line_no"))
+
+
+def keep_first(split: DataFrame, rows: DataFrame) -> DataFrame:
+    """Keep, of per-line ``rows`` (keyed by photo_id, file_name, line_no), the first line per id.
+
+    ``rows`` are projected per line before this join, so column pruning leaves only
+    the columns a job uses in the shuffle; joining on all three keys spreads a hot
+    photo id over many partitions; copies of a line are then dropped on the same
+    keys, which reuses the join's partitioning.
+    """
+    keys = ["photo_id", "file_name", "line_no"]
+    return rows.join(first_line_keys(split), keys).dropDuplicates(keys)
+
+
+def first_lines(split: DataFrame) -> DataFrame:
+    """The split fields of the first accepted line of each photo id."""
+    acc = split.filter(F.col("reason").isNull()).select("photo_id", "file_name", "line_no", "f")
+    return keep_first(split, acc)
 
 
 def project_catalog(first: DataFrame) -> DataFrame:
-    """Typed catalogue columns from the split fields of each kept line."""
+    """Typed catalogue columns from the split fields of each line, keys kept."""
     raw_tags = F.get(F.col("f"), 8)
     tags = F.filter(F.transform(F.split(F.coalesce(raw_tags, F.lit("")), ",", -1), percent_decode),
                     lambda t: t != "")
     return first.select(
-        "photo_id",
+        "photo_id", "file_name", "line_no",
         _field(1).alias("user_id"),
         percent_decode(_field(2)).alias("user_nick"),
         F.try_to_timestamp(_field(3), F.lit(TAKEN_FORMAT)).cast("timestamp_ntz").alias("date_taken"),
@@ -88,9 +105,16 @@ def project_catalog(first: DataFrame) -> DataFrame:
     )
 
 
+def catalog_rows(split: DataFrame) -> DataFrame:
+    """The de-duplicated catalogue from split dump lines: typed per line, then the first
+    line of each id kept."""
+    typed = project_catalog(split.filter(F.col("reason").isNull()))
+    return keep_first(split, typed).select(*CATALOG_COLUMNS)
+
+
 def catalog_from_dump(dump: DataFrame) -> DataFrame:
     """The de-duplicated photo catalogue of a dump (first writer wins per id)."""
-    return project_catalog(first_lines(split_dump(dump)))
+    return catalog_rows(split_dump(dump))
 
 
 def append_new_photos(catalog_rows: DataFrame, catalog_path: str) -> int:
@@ -134,7 +158,7 @@ def ingest_dump(dump: DataFrame, catalog_path: str, quarantine_path: str) -> dic
     """Load a dump into the catalogue table and its rejects into the quarantine."""
     split = split_dump(dump).persist()
     try:
-        added = append_new_photos(project_catalog(first_lines(split)), catalog_path)
+        added = append_new_photos(catalog_rows(split), catalog_path)
         rejected = append_rejects(dump_rejects(split), quarantine_path)
     finally:
         split.unpersist()
@@ -145,12 +169,15 @@ PHOTO_SIZE_CODES = ["s", "t", "m", "z", "b"]
 STATIC_HOST = ".static.photoshare.test/"
 
 
-def photo_urls(first: DataFrame) -> DataFrame:
-    """Image URLs for the standard size codes, from farm (field 18), server (17) and secret (19)."""
+def photo_urls(split: DataFrame) -> DataFrame:
+    """Image URLs for the standard size codes, from farm (field 18), server (17) and secret (19)
+    of each photo's first accepted line."""
     farm = _field(18).try_cast("int")
     server = _field(17).try_cast("int")
     secret = _field(19)
-    base = first.select("photo_id", farm.alias("farm"), server.alias("server"), secret.alias("secret"))
+    per_line = split.filter(F.col("reason").isNull()).select(
+        "photo_id", "file_name", "line_no", farm.alias("farm"), server.alias("server"), secret.alias("secret"))
+    base = keep_first(split, per_line)
     base = base.filter(F.col("farm").isNotNull() & F.col("server").isNotNull() & F.col("secret").isNotNull())
     sizes = F.array(*[F.lit(s) for s in PHOTO_SIZE_CODES])
     return base.select("photo_id", "farm", "server", "secret", F.explode(sizes).alias("size")).select(

@@ -82,11 +82,12 @@ def require_two_classes(train: DataFrame) -> int:
 
 
 def fit_logistic_gd(train: DataFrame, steps: int = 100, step_size: float = 1.0, reg: float = 0.0,
-                    width: int = WIDTH) -> list[float]:
+                    width: int = WIDTH, snapshots: dict | None = None) -> list[float]:
     """Full-batch gradient descent without intercept, step step_size/sqrt(t).
 
     w <- w*(1 - h*reg) - h * mean((sigmoid(w.x) - y) * x). The training rows are
-    persisted once; each step ships the current weights as literals.
+    persisted once; each step ships the current weights as literals. Keys of
+    ``snapshots`` name steps whose weights are stored into it along the way.
     """
     data = train.select("features", "label").persist()
     try:
@@ -99,6 +100,8 @@ def fit_logistic_gd(train: DataFrame, steps: int = 100, step_size: float = 1.0,
                 *[f"sum(e * features[{i}])" for i in range(width)])
             g = np.array(sums.first(), dtype=float) / n
             w = w * (1.0 - h * reg) - h * g
+            if snapshots is not None and t in snapshots:
+                snapshots[t] = [float(x) for x in w]
         return [float(x) for x in w]
     finally:
         data.unpersist()

@@ -25,7 +25,7 @@ def dump_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def photo_urls(spark: SparkSession, base: str) -> DataFrame:
-    return cat.photo_urls(cat.first_lines(cat.split_dump(read_table(spark, base, "photo_dump"))))
+    return cat.photo_urls(cat.split_dump(read_table(spark, base, "photo_dump")))
 
 
 def filter_photos_by_tag(spark: SparkSession, base: str, pattern: str = "bird,", mode: str = "regex") -> DataFrame:

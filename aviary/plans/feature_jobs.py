@@ -136,16 +136,19 @@ def compare_models(spark: SparkSession, base: str) -> DataFrame:
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     results = []
-    for name, steps in (("gd_1", 1), ("gd_100", 100)):
-        results.append((name, mo.score(test, mo.fit_logistic_gd(train, steps=steps))))
+    snap = {1: None}
+    w100 = mo.fit_logistic_gd(train, steps=100, snapshots=snap)
+    results.append(("gd_1", mo.score(test, snap[1])))
+    results.append(("gd_100", mo.score(test, w100)))
     w, _ = mo.fit_logistic_ml(train, fit_intercept=False)
     results.append(("lbfgs", mo.score(test, w)))
     results.append(("pca_lbfgs", mo.score_pipeline(mo.fit_pca_model(train), test)))
-    counts = rows.groupBy().agg(F.count_if(F.col("split") == "train").alias("train_rows"),
-                                F.count_if(F.col("split") == "test").alias("test_rows"))
+    train_rows = rows.select(F.count_if(F.col("split") == "train")).scalar()
+    test_rows = rows.select(F.count_if(F.col("split") == "test")).scalar()
     out = None
     for name, scored in results:
-        m = mo.holdout_metrics(scored).select(F.lit(name).alias("model"), "accuracy", "error_rate", "mse")
+        m = mo.holdout_metrics(scored).select(
+            F.lit(name).alias("model"), train_rows.alias("train_rows"), test_rows.alias("test_rows"),
+            "accuracy", "error_rate", "mse")
         out = m if out is None else out.unionByName(m)
-    return out.join(F.broadcast(counts), how="inner").select(
-        "model", "train_rows", "test_rows", "accuracy", "error_rate", "mse")
+    return out
