@@ -84,9 +84,13 @@ def model_coefficients(spark: SparkSession, base: str) -> DataFrame:
     return train_logistic_gd(spark, base, steps=1)
 
 
-def train_logistic_lbfgs(spark: SparkSession, base: str) -> DataFrame:
+def train_logistic_lbfgs(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Maximum-likelihood weights without intercept; train and test quality. With
+    ``model_path`` the weights are saved with their metadata (64 features, 2 classes)."""
     rows = split_rows(spark, base).persist()
     w, _ = mo.fit_logistic_ml(rows.filter(F.col("split") == "train"), fit_intercept=False)
+    if model_path:
+        mo.save_linear_model(spark, model_path, w, 0.0, 0.5)
     return mo.split_metrics(mo.score(rows, w)).select("split", "rows", "accuracy", "log_loss")
 
 

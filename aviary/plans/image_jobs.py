@@ -7,7 +7,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aviary.functions.paths import digest_split_value
+from aviary.functions.paths import digest_split_value, parent_dir
 from aviary.operators import files as fl
 from aviary.operators import images as im
 from aviary.operators import models as mo
@@ -178,3 +178,9 @@ def top_keypoints(spark: SparkSession, base: str, k: int = 10, threshold: float
 
 def keypoint_features(spark: SparkSession, base: str) -> DataFrame:
     return im.keypoint_features(_files(spark, base))
+
+
+def write_clean_set(kept: DataFrame, files: DataFrame, path: str) -> None:
+    """Write the image files predicted clean (keep = true), bytes included, one folder per class."""
+    clean = files.join(kept.filter(F.col("keep")).select("path", "probability"), "path")
+    clean.withColumn("class", parent_dir(F.col("path"))).write.mode("overwrite").partitionBy("class").parquet(path)
