@@ -18,6 +18,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, DoubleType, IntegerType, L
                                StructType)
 
 from aviary.functions import imaging as im
+from aviary.functions.partitioning import spread_for_cpu
 from aviary.functions.paths import base_name, parent_dir
 from aviary.session import ship_package
 
@@ -203,10 +204,11 @@ def with_keys(files: DataFrame) -> DataFrame:
     """Add key (base name) and class (parent directory) to a file listing.
 
     Every pixel job starts here, so this is also where the package is shipped to
-    the Python workers that run the kernels.
+    the Python workers that run the kernels, and where a small input is spread
+    over all cores.
     """
     ship_package(files.sparkSession)
-    return files.withColumn("key", base_name(F.col("path"))).withColumn("class", parent_dir(F.col("path")))
+    return spread_for_cpu(files).withColumn("key", base_name(F.col("path"))).withColumn("class", parent_dir(F.col("path")))
 
 
 def decode_images(files: DataFrame) -> DataFrame:
@@ -284,7 +286,7 @@ def _raster_out(df: DataFrame, udf, *args) -> DataFrame:
     """Apply a raster kernel UDF; the package is shipped before the UDF column is built,
     because a Python UDF captures the shipped files when it is first applied."""
     ship_package(df.sparkSession)
-    r = df.select("path", udf("content", *args).alias("r"))
+    r = spread_for_cpu(df).select("path", udf("content", *args).alias("r"))
     return r.filter(F.col("r.error").isNull()).select("path", "r.width", "r.height", "r.channels", "r.data")
 
 
@@ -371,13 +373,36 @@ def strongest(kps, k: int):
     return F.slice(ordered, 1, k)
 
 
-def keypoint_features(files: DataFrame, k: int = 50, descriptor_bytes: int = 32) -> DataFrame:
-    """k * 32 byte values per image from its strongest descriptors, zero-padded."""
-    kp = keypoints(files, describe=True)
-    top = strongest(F.col("keypoints"), k)
-    vals = F.flatten(F.transform(top, lambda p: F.transform(
-        F.sequence(F.lit(0), F.lit(descriptor_bytes - 1)),
-        lambda i: F.conv(F.hex(F.substring(p["descriptor"], i + 1, 1)), 16, 10).cast("int"))))
-    total = k * descriptor_bytes
-    padded = F.concat(vals, F.array_repeat(F.lit(0), F.lit(total) - F.size(vals)))
-    return kp.select("path", "key", "class", F.size("keypoints").alias("found"), padded.alias("features"))
+@arrow_udf(_struct(("found", IntegerType()), ("features", ArrayType(IntegerType())), ("error", StringType())))
+def _keypoint_vector(content: pa.Array, k: pa.Array, threshold: pa.Array) -> pa.Array:
+    """Descriptor bytes of the k strongest keypoints (response desc, then y, x), zero-padded
+    to k*32 values, built in one pass with the detection."""
+    found, vecs, errs = [], [], []
+    for b, kk, th in zip(content.to_pylist(), k.to_pylist(), threshold.to_pylist()):
+        img, err = _decoded(b)
+        if img is None:
+            found.append(None)
+            vecs.append(np.zeros(0, dtype=np.int32))
+            errs.append(err)
+            continue
+        kps = sorted(im.detect_keypoints(img, int(th)), key=lambda p: (-p[2], p[1], p[0]))
+        top = kps[:int(kk)]
+        v = np.zeros(int(kk) * 32, dtype=np.int32)
+        for i, d in enumerate(im.describe_keypoints(img, top)):
+            v[i * 32:(i + 1) * 32] = np.frombuffer(d, dtype=np.uint8)
+        found.append(len(kps))
+        vecs.append(v)
+        errs.append(None)
+    offsets = np.zeros(len(vecs) + 1, dtype=np.int32)
+    offsets[1:] = np.cumsum([v.size for v in vecs])
+    values = np.concatenate(vecs) if vecs else np.zeros(0, dtype=np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=pa.array([f is None for f in found]))
+    return pa.StructArray.from_arrays([pa.array(found, pa.int32()), lists, pa.array(errs, pa.string())],
+                                      names=["found", "features", "error"])
+
+
+def keypoint_features(files: DataFrame, k: int = 50, threshold: int = 20) -> DataFrame:
+    """k * 32 byte values per decodable image from its strongest descriptors, zero-padded."""
+    v = with_keys(files).select("path", "key", "class", _keypoint_vector("content", F.lit(k), F.lit(threshold)).alias("v"))
+    return v.filter(F.col("v.error").isNull()).select("path", "key", "class", F.col("v.found").alias("found"),
+                                                      F.col("v.features").alias("features"))

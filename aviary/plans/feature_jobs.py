@@ -58,14 +58,19 @@ def class_balance(spark: SparkSession, base: str) -> DataFrame:
     return fe.class_balance(fe.split_train_test(parsed_lines(spark, base), SEED, TRAIN_PERCENT))
 
 
-def standard_scale(spark: SparkSession, base: str) -> DataFrame:
-    rows = split_rows(spark, base)
+def _scaled(rows: DataFrame) -> DataFrame:
     sd = mo.fit_scaler(rows.filter(F.col("split") == "train"))
     return rows.select("file_name", "line_no", "split", mo.apply_scaler("features", sd).alias("scaled"))
 
 
+def standard_scale(spark: SparkSession, base: str) -> DataFrame:
+    return _scaled(split_rows(spark, base))
+
+
 def pca_project(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    scaled = standard_scale(spark, base)
+    """Scaled rows projected on the top-k components of the scaled train rows. The
+    parsed rows are persisted once for the scaler fit, the covariance and the projection."""
+    scaled = _scaled(split_rows(spark, base).persist())
     pc = mo.fit_components(scaled.filter(F.col("split") == "train"), k)
     return scaled.select("file_name", "line_no", "split", mo.project("scaled", pc).alias("pca"))
 

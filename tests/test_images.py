@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from aviary.functions import imaging as im
+from aviary.operators import images as im_ops
 from aviary.plans import image_jobs
 
 
@@ -250,11 +251,16 @@ def test_nearest_resize_job_matches_kernel(spark, sf001):
         assert r.data == im.resize_nearest(src, 20, 10).tobytes() and r.channels == src.shape[2]
 
 
-def test_extraction_and_scoring_plans_have_no_exchange(spark, sf001):
-    for df in (image_jobs.extract_histogram_features(spark, sf001), image_jobs.classify_images(spark, sf001),
-               image_jobs.pixel_features(spark, sf001)):
+def test_extraction_and_scoring_plans_add_no_exchange(spark, sf001):
+    """On an input that already spans the cluster, extraction and scoring add no shuffle."""
+    from aviary.operators.models import check_rule_weights
+    from aviary.sources.tables import read_table
+
+    files = read_table(spark, sf001, "image_files").repartition(spark.sparkContext.defaultParallelism)
+    for df in (im_ops.colour_histograms(files), image_jobs.classify_files(files, check_rule_weights()),
+               im_ops.pixel_features(files), im_ops.resize_nearest(files, 8, 8)):
         plan = df._jdf.queryExecution().executedPlan().toString()
-        assert "Exchange" not in plan, plan
+        assert plan.count("Exchange") == 1, plan
 
 
 def test_pixel_rows_match_kernel(spark, sf001):
