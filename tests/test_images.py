@@ -286,3 +286,10 @@ def _decodes(content):
         return True
     except im.DecodeError:
         return False
+
+
+def test_image_holdout_accuracy_accounts_for_every_labelled_file(spark, sf001):
+    rows = {r.split: r for r in image_jobs.image_holdout_accuracy(spark, sf001).collect()}
+    labelled = sum(1 for p, _, _ in _files(sf001) if p.split("/")[-2] in ("bird", "park"))
+    assert sum(r.rows + r.rejected for r in rows.values()) == labelled
+    assert rows["test"].accuracy >= 0.8
