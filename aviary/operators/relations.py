@@ -118,34 +118,64 @@ EDIT_OPS = ["set_tags", "add_tags", "remove_tag", "set_meta"]
 
 
 def apply_tag_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
-    """Fold each photo's edits, in (requested_at, edit_id) order, over its catalogue row.
+    """Final tags, title and description of each catalogue photo after its edits,
+    applied in (requested_at, edit_id) order.
 
     set_tags replaces the (de-duplicated) tags, add_tags appends absent tags,
     remove_tag drops equal tags, set_meta replaces non-null title/description.
-    The fold runs JVM-side as one ``aggregate`` over the photo's sorted edits.
+    Instead of folding each photo's edit history in one task, the result is derived
+    with aggregates over (photo, tag) keys, all partially combined before shuffles:
+
+    * only tag edits after the photo's last set_tags matter, and its tags (or the
+      catalogue's) are the starting list;
+    * a tag ends present if it started present and was never removed afterwards, or
+      if an add follows its last removal;
+    * a present tag keeps its starting position unless it was removed, in which case
+      it sits where its first add after the last removal appended it.
     """
-    known = edits.filter(F.col("op").isin(*EDIT_OPS))
-    per_photo = known.groupBy("photo_id").agg(
-        F.array_sort(F.collect_list(F.struct("requested_at", "edit_id", "op", "tags", "title", "description"))).alias("e"))
-    base = catalog.select("photo_id", "tags", "title", "description").join(per_photo, "photo_id")
+    seq = F.struct("requested_at", "edit_id")
+    known = edits.filter(F.col("op").isin(*EDIT_OPS)).join(catalog.select("photo_id"), "photo_id", "left_semi") \
+        .withColumn("seq", seq)
     empty = F.array().cast("array<string>")
 
-    def step(acc, e):
-        new_tags = (F.when(e["op"] == "set_tags", F.array_distinct(F.coalesce(e["tags"], empty)))
-                    .when(e["op"] == "add_tags", F.array_union(acc["tags"], F.coalesce(e["tags"], empty)))
-                    .when(e["op"] == "remove_tag", F.array_except(acc["tags"], F.coalesce(e["tags"], empty)))
-                    .otherwise(acc["tags"]))
-        is_meta = e["op"] == "set_meta"
-        return F.struct(
-            new_tags.alias("tags"),
-            F.when(is_meta, F.coalesce(e["title"], acc["title"])).otherwise(acc["title"]).alias("title"),
-            F.when(is_meta, F.coalesce(e["description"], acc["description"])).otherwise(acc["description"]).alias("description"),
-        )
-
-    start = F.struct(F.array_distinct(F.coalesce("tags", empty)).alias("tags"),
-                     F.col("title").alias("title"), F.col("description").alias("description"))
-    folded = base.select("photo_id", F.aggregate("e", start, step).alias("r"), F.size("e").cast("bigint").alias("edits"))
-    return folded.select("photo_id", "r.tags", "r.title", "r.description", "edits")
+    per_photo = known.groupBy("photo_id").agg(
+        F.count(F.lit(1)).alias("edits"),
+        F.max(F.when(F.col("op") == "set_tags", F.struct("seq", F.coalesce("tags", empty).alias("tags")))).alias("last_set"),
+        F.max(F.when((F.col("op") == "set_meta") & F.col("title").isNotNull(), F.struct("seq", "title"))).alias("t"),
+        F.max(F.when((F.col("op") == "set_meta") & F.col("description").isNotNull(),
+                     F.struct("seq", "description"))).alias("d"))
+    base = per_photo.join(catalog.select("photo_id", F.col("tags").alias("cat_tags"), F.col("title").alias("cat_title"),
+                                         F.col("description").alias("cat_desc")), "photo_id")
+
+    start = base.select("photo_id", F.posexplode(F.array_distinct(F.coalesce(
+        F.col("last_set.tags"), F.col("cat_tags"), empty))).alias("start_pos", "tag"))
+    later = known.filter(F.col("op").isin("add_tags", "remove_tag")) \
+        .join(base.select("photo_id", F.col("last_set.seq").alias("set_seq")), "photo_id") \
+        .filter(F.col("set_seq").isNull() | (F.col("seq") > F.col("set_seq")))
+    touches = later.select("photo_id", "op", "seq", F.posexplode(F.coalesce("tags", empty)).alias("pos", "tag"))
+    removed = touches.filter(F.col("op") == "remove_tag").groupBy("photo_id", "tag").agg(F.max("seq").alias("last_remove"))
+    readded = touches.filter(F.col("op") == "add_tags").join(removed, ["photo_id", "tag"], "left") \
+        .filter(F.col("last_remove").isNull() | (F.col("seq") > F.col("last_remove"))) \
+        .groupBy("photo_id", "tag").agg(F.min(F.struct("seq", "pos")).alias("first_add"))
+
+    state = start.join(removed, ["photo_id", "tag"], "full").join(readded, ["photo_id", "tag"], "full")
+    kept_start = F.col("start_pos").isNotNull() & F.col("last_remove").isNull()
+    present = state.filter(kept_start | F.col("first_add").isNotNull()).select(
+        "photo_id", "tag",
+        F.when(kept_start, F.struct(F.lit(0).alias("g"), F.col("start_pos").cast("long").alias("i"),
+                                    F.lit(None).cast("struct<requested_at:timestamp,edit_id:bigint>").alias("s"),
+                                    F.lit(0).alias("p")))
+        .otherwise(F.struct(F.lit(1).alias("g"), F.lit(0).cast("long").alias("i"), F.col("first_add.seq").alias("s"),
+                            F.col("first_add.pos").alias("p"))).alias("order"))
+    tags = present.groupBy("photo_id").agg(F.array_sort(F.collect_list(F.struct("order", "tag"))).alias("o"))
+
+    out = base.join(tags, "photo_id", "left")
+    return out.select(
+        "photo_id",
+        F.coalesce(F.transform("o", lambda x: x["tag"]), empty).alias("tags"),
+        F.coalesce(F.col("t.title"), F.col("cat_title")).alias("title"),
+        F.coalesce(F.col("d.description"), F.col("cat_desc")).alias("description"),
+        F.col("edits").cast("bigint").alias("edits"))
 
 
 def upsert_catalog(changed: DataFrame, catalog_path: str, out_path: str) -> None:

@@ -1,6 +1,7 @@
 """Catalogue tables written to disk: idempotent ingest, quarantine, edit merging,
 sketch accuracy and the feature sinks."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from aviary.compare import diff_rows
@@ -57,7 +58,9 @@ def _fold(tags, title, desc, edits):
     return seen, title, desc, n
 
 
-def test_tag_edits_match_sequential_fold(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_tag_edits_match_sequential_fold(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     con = duck(sf001)
     catalog = {r[0]: r for r in con.execute(
         catalog_sql.PHOTO_CATALOG_CTE + " SELECT photo_id, tags, title, description FROM catalog").fetchall()}
@@ -125,3 +128,37 @@ def test_rejects_side_output_covers_every_file(spark, sf001, tmp_path):
     im.write_with_quarantine(hist, str(tmp_path / "ok"), str(tmp_path / "bad"), "extract", ["class"])
     n = spark.read.parquet(str(tmp_path / "ok")).count() + spark.read.parquet(str(tmp_path / "bad")).count()
     assert n == read_table(spark, sf001, "image_files").count()
+
+
+def test_tag_edits_hand_cases(spark):
+    import datetime as dt
+
+    # made-up catalogue rows and edit requests for the test
+    catalog = spark.createDataFrame(
+        [(1, ["a", "b", "a", "c"], "t1", "d1"), (2, ["x"], None, "d2"), (3, ["p", "q"], "t3", None), (4, [], "t4", "d4")],
+        "photo_id long, tags array<string>, title string, description string")
+    t = dt.datetime(2020, 1, 1)
+
+    def at(h):
+        return t + dt.timedelta(hours=h)
+
+    edits = [
+        (1, 1, "remove_tag", ["a"], None, None, at(1)), (2, 1, "add_tags", ["d", "a", "d"], None, None, at(2)),
+        (3, 1, "add_tags", ["b"], None, None, at(3)), (4, 1, "set_meta", None, "T1", None, at(3)),
+        (5, 2, "set_tags", ["y", "z", "y"], None, None, at(1)), (6, 2, "remove_tag", None, None, None, at(2)),
+        (7, 2, "add_tags", ["x"], None, None, at(2)), (8, 2, "set_meta", None, None, "D2", at(4)),
+        (9, 3, "remove_tag", ["p", "q"], None, None, at(1)), (10, 3, "set_tags", None, None, None, at(0)),
+        (11, 9, "add_tags", ["ghost"], None, None, at(1)), (12, 1, "rename", ["z"], None, None, at(5)),
+        (13, 4, "add_tags", ["m"], None, None, at(1)), (14, 4, "remove_tag", ["m"], None, None, at(1)),
+    ]
+    e = spark.createDataFrame(edits, "edit_id long, photo_id long, op string, tags array<string>, title string, "
+                                     "description string, requested_at timestamp")
+    got = {r.photo_id: (r.tags, r.title, r.description, r.edits) for r in relations.apply_tag_edits(catalog, e).collect()}
+    cat_rows = {r.photo_id: r for r in catalog.collect()}
+    want = {}
+    for pid in (1, 2, 3, 4):
+        es = sorted([dict(zip(["edit_id", "photo_id", "op", "tags", "title", "description", "requested_at"], x))
+                     for x in edits if x[1] == pid], key=lambda d: (d["requested_at"], d["edit_id"]))
+        want[pid] = _fold(cat_rows[pid].tags, cat_rows[pid].title, cat_rows[pid].description, es)
+    assert got == {k: tuple(v) for k, v in want.items()}
+    assert got[1][0] == ["b", "c", "d", "a"] and got[3][0] == [] and got[4][0] == []
