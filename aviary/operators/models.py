@@ -33,7 +33,7 @@ MODEL_VERSION = "1.0"
 
 
 def check_rule_weights(width: int = WIDTH) -> list[float]:
-    """Fixed reference weights used to check scoring: for position i,
+    """Fixed weights used to check scoring: for position i,
     (+1 if i mod 16 >= 8 else -1) * (i div 16 - 1.5)."""
     return [(1.0 if i % 16 >= 8 else -1.0) * (i // 16 - 1.5) for i in range(width)]
 
