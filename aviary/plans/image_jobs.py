@@ -188,17 +188,18 @@ def write_clean_set(kept: DataFrame, files: DataFrame, path: str) -> None:
 
 def image_holdout_accuracy(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
     """End to end from image files: colour histograms, bird/park labels from the class
-    directory, a seeded 70/30 split by key, a logistic model without intercept fitted
-    by L-BFGS on the train split, then per split the rows, accuracy and the share
-    predicted 'bird'. Files that fail extraction are left out and counted per split."""
+    directory, a seeded 70/30 split by key, an L2 logistic model (C = 1, with
+    intercept) fitted by distributed Newton steps on the train split, then per split
+    the rows, accuracy and the share predicted 'bird'. Files that fail extraction are
+    left out and counted per split."""
     h = im.colour_histograms(_files(spark, base))
     label = F.coalesce(*[F.when(F.col("class") == k, F.lit(v)) for k, v in CLASS_LABELS.items()])
     split = F.when(F.pmod(digest_split_value(seed, F.col("key")), F.lit(100)) < 70, F.lit("train")).otherwise(F.lit("test"))
     rows = h.select("key", label.alias("label"), F.col("hist").alias("features"), "error", split.alias("split")) \
         .filter(F.col("label").isNotNull()).persist()
     good = rows.filter(F.col("error").isNull())
-    w, _ = mo.fit_logistic_ml(good.filter(F.col("split") == "train"), fit_intercept=False)
-    scored = mo.score(good, w).withColumn(
+    w, b = mo.fit_logistic_l2(good.filter(F.col("split") == "train"), c=1.0)
+    scored = mo.score(good, w, b).withColumn(
         "class_name", F.when(F.col("prediction") == 1.0, F.lit("bird")).otherwise(F.lit("park")))
     metrics = scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
