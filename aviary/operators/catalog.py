@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aviary.functions.text import empty_to_null, percent_decode, plus_to_space
+from aviary.session import ensure_checkpoint_dir
 
 DUMP_FIELD_COUNT = 23
-TAKEN_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+TAKEN_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
 
 CATALOG_COLUMNS = [
     "photo_id", "user_id", "user_nick", "date_taken", "date_uploaded", "capture_device",
@@ -24,6 +25,17 @@ CATALOG_COLUMNS = [
 ]
 
 
+def taken_timestamp(text: Column) -> Column:
+    """A wall-clock 'yyyy-MM-dd HH:mm:ss[.f]' as timestamp_ntz, null when it does not parse
+    or is not a real date (all zeros). Built from its parts, so the session time zone
+    plays no part."""
+    part = [F.regexp_extract(text, TAKEN_PATTERN, i) for i in range(1, 7)]
+    ok = F.regexp_like(text, F.lit(TAKEN_PATTERN))
+    return F.when(ok, F.try_make_timestamp_ntz(part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
+                                               part[3].cast("int"), part[4].cast("int"),
+                                               part[5].cast("decimal(16,6)")))
+
+
 def _field(i: int) -> Column:
     return empty_to_null(F.get(F.col("f"), i))
 
@@ -87,7 +99,7 @@ def project_catalog(first: DataFrame) -> DataFrame:
         "photo_id", "file_name", "line_no",
         _field(1).alias("user_id"),
         percent_decode(_field(2)).alias("user_nick"),
-        F.try_to_timestamp(_field(3), F.lit(TAKEN_FORMAT)).cast("timestamp_ntz").alias("date_taken"),
+        taken_timestamp(_field(3)).alias("date_taken"),
         F.timestamp_seconds(_field(4).try_cast("bigint")).alias("date_uploaded"),
         percent_decode(_field(5)).alias("capture_device"),
         plus_to_space(_field(6)).alias("title"),
@@ -124,6 +136,7 @@ def append_new_photos(catalog_rows: DataFrame, catalog_path: str) -> int:
     transactions, so one writer at a time. Returns the number of rows appended.
     """
     spark = catalog_rows.sparkSession
+    ensure_checkpoint_dir(spark)
     try:
         existing = spark.read.parquet(catalog_path).select("photo_id")
         new_rows = catalog_rows.join(existing, "photo_id", "left_anti")
@@ -141,6 +154,7 @@ def append_new_photos(catalog_rows: DataFrame, catalog_path: str) -> int:
 def append_rejects(rejects: DataFrame, quarantine_path: str) -> int:
     """Append rejected lines to the quarantine, keyed by (file_name, line_no)."""
     spark = rejects.sparkSession
+    ensure_checkpoint_dir(spark)
     try:
         seen = spark.read.parquet(quarantine_path).select("file_name", "line_no")
         rejects = rejects.join(seen, ["file_name", "line_no"], "left_anti")

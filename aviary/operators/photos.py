@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,13 @@ def _lower_trim_tags(tags: Column) -> Column:
     return F.array_distinct(F.filter(F.transform(tags, lambda t: F.lower(F.trim(t))), lambda t: t != ""))
 
 
+def utc_instant(text: str) -> Column:
+    """The instant of a 'yyyy-MM-dd[ HH:mm:ss]' text read as UTC, whatever the session time zone."""
+    fmt = "%Y-%m-%d %H:%M:%S" if " " in text.strip() else "%Y-%m-%d"
+    seconds = calendar.timegm(dt.datetime.strptime(text.strip(), fmt).timetuple())
+    return F.timestamp_seconds(F.lit(seconds))
+
+
 def filter_photos_by_tag(catalog: DataFrame, pattern: str = "bird,", mode: str = "regex") -> DataFrame:
     """Photos (not videos) whose tag text matches ``pattern``.
 
@@ -52,9 +62,9 @@ def search_photos(catalog: DataFrame, owner=None, tags=None, tag_mode: str = "al
                      | F.coalesce(F.contains(F.lower("description"), needle), F.lit(False))
                      | F.coalesce(F.contains(F.lower("user_tags"), needle), F.lit(False)))
     if min_upload is not None:
-        preds.append(F.col("date_uploaded") >= F.lit(min_upload).cast("timestamp"))
+        preds.append(F.col("date_uploaded") >= utc_instant(min_upload))
     if max_upload is not None:
-        preds.append(F.col("date_uploaded") < F.lit(max_upload).cast("timestamp"))
+        preds.append(F.col("date_uploaded") < utc_instant(max_upload))
     if min_taken is not None:
         preds.append(F.col("date_taken") >= F.lit(min_taken).cast("timestamp_ntz"))
     if max_taken is not None:
@@ -88,8 +98,9 @@ FACET_FIELDS = ["media_type", "license", "capture_device", "upload_year"]
 
 def facet_counts(catalog: DataFrame) -> DataFrame:
     """Photo counts per (facet, value), one pass: each photo emits its facet pairs,
-    then a partially aggregated group-by counts them (hot values combine map-side)."""
-    year = F.year("date_uploaded").cast("string")
+    then a partially aggregated group-by counts them (hot values combine map-side).
+    The upload year is the UTC year, independent of the session time zone."""
+    year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds("date_uploaded") / 86400).cast("int"))).cast("string")
     scalar = F.array(
         F.struct(F.lit("media_type").alias("facet"), F.col("media_type").alias("value")),
         F.struct(F.lit("license").alias("facet"), F.col("license").alias("value")),

@@ -21,3 +21,15 @@ def test_job_matches_restatement(spark, request, which, jobs, name, sql):
     got = getattr(jobs, name)(spark, base).collect()
     want = duck(base).execute(sql).fetchall()
     assert diff_rows(got, want) is None, diff_rows(got, want)
+
+
+@pytest.mark.parametrize("name", ["ingest_photo_dump", "facet_counts", "search_photos", "user_photo_stats"])
+def test_time_handling_ignores_session_time_zone(spark, sf001, name):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = getattr(catalog_jobs, name)(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    want = duck(sf001).execute(catalog_sql.ORACLE_SQL[name]).fetchall()
+    assert diff_rows(got, want) is None, diff_rows(got, want)
