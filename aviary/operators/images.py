@@ -406,3 +406,8 @@ def keypoint_features(files: DataFrame, k: int = 50, threshold: int = 20) -> Dat
     v = with_keys(files).select("path", "key", "class", _keypoint_vector("content", F.lit(k), F.lit(threshold)).alias("v"))
     return v.filter(F.col("v.error").isNull()).select("path", "key", "class", F.col("v.found").alias("found"),
                                                       F.col("v.features").alias("features"))
+
+
+def write_variants(variants: DataFrame, path: str) -> None:
+    """Write keyed image variants (raw, grey, blur, grey_blur), one folder per class and variant."""
+    variants.write.mode("overwrite").partitionBy("class", "variant").parquet(path)

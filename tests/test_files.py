@@ -113,3 +113,12 @@ def test_label_csv_and_vocabulary_table(spark, sf001, tmp_path):
                                 voc.extract_table_terms(pages))
     voc.write_vocabulary(ext, str(tmp_path / "vocab"))
     assert spark.read.parquet(str(tmp_path / "vocab")).count() == ext.count()
+
+
+def test_variants_written_per_class(spark, sf001, tmp_path):
+    v = im.image_variants(read_table(spark, sf001, "image_files"), 12, 10)
+    im.write_variants(v, str(tmp_path / "variants"))
+    back = spark.read.parquet(str(tmp_path / "variants"))
+    counts = {r.variant: r["count"] for r in back.groupBy("variant").count().collect()}
+    assert set(counts) == {"raw", "grey", "blur", "grey_blur"} and len(set(counts.values())) == 1
+    assert back.filter("variant = 'grey'").select(F.max("channels")).first()[0] == 1
