@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,18 +105,38 @@ def build_image_variants(spark: SparkSession, base: str) -> DataFrame:
     return im.image_variants(_files(spark, base))
 
 
-def train_pixel_model(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
-    """One full-batch gradient step on 96x80 pixel features (w = mean((y - 0.5) x)),
-    then accuracy per split. Wide vectors are summed by a vector aggregate."""
+def train_pixel_model(spark: SparkSession, base: str, seed: int = SEED, solver: str = "lbfgs",
+                      reg_param: float = 0.1, model_path: str | None = None) -> DataFrame:
+    """Bird-versus-park logistic model on 96x80 pixel features (values scaled to 0-1),
+    split 70/30 by a seeded digest of the key; accuracy per split.
+
+    ``lbfgs`` (default): spark.ml L-BFGS with an L2 penalty ``reg_param`` on
+    standardised features. ``one_step``: a single full-batch gradient step from zero,
+    w = mean((y - 0.5) x), summed as one vector aggregate.
+    """
     p = extract_pixel_features(spark, base).filter(F.col("error").isNull() & F.col("label").isNotNull())
     split = F.when(F.pmod(digest_split_value(seed, F.col("key")), F.lit(100)) < 70, F.lit("train")).otherwise(F.lit("test"))
-    rows = p.select("key", "label", F.transform("features", lambda x: x.cast("double")).alias("features"),
+    rows = p.select("key", "label", F.transform("features", lambda x: x.cast("double") / 255.0).alias("features"),
                     split.alias("split")).persist()
     train = rows.filter(F.col("split") == "train")
     mo.require_two_classes(train)
-    step = train.select(array_to_vector(F.transform("features", lambda x: x * (F.col("label") - 0.5))).alias("g"))
-    w = step.agg(Summarizer.mean(F.col("g")).alias("m")).first()["m"].toArray()
-    return mo.split_metrics(mo.score(rows, list(w))).select("split", "rows", "accuracy")
+    if solver == "one_step":
+        step = train.select(array_to_vector(F.transform("features", lambda x: x * (F.col("label") - 0.5))).alias("g"))
+        w = list(step.agg(Summarizer.mean(F.col("g")).alias("m")).first()["m"].toArray())
+        b = 0.0
+        scored = mo.score(rows, w, b)
+    elif solver == "lbfgs":
+        lr = LogisticRegression(featuresCol="vec", labelCol="label", regParam=reg_param, maxIter=50, tol=1e-4)
+        model = lr.fit(train.select(array_to_vector("features").alias("vec"), "label"))
+        w, b = [float(x) for x in model.coefficients.toArray()], float(model.intercept)
+        scored = model.transform(rows.withColumn("vec", array_to_vector("features"))).withColumn(
+            "margin", F.get(vector_to_array("rawPrediction"), 1)).withColumn(
+            "prediction", F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+    else:
+        raise ValueError(f"unknown solver: {solver!r}")
+    if model_path:
+        mo.save_linear_model(spark, model_path, w, b, 0.5)
+    return mo.split_metrics(scored).select("split", "rows", "accuracy")
 
 
 def shard_keys(spark: SparkSession, base: str) -> DataFrame:
