@@ -293,3 +293,25 @@ def test_image_holdout_accuracy_accounts_for_every_labelled_file(spark, sf001):
     labelled = sum(1 for p, _, _ in _files(sf001) if p.split("/")[-2] in ("bird", "park"))
     assert sum(r.rows + r.rejected for r in rows.values()) == labelled
     assert rows["test"].accuracy >= 0.8
+
+
+def test_fit_and_grey_jobs_match_kernels(spark, sf001):
+    files = {p: bytes(c or b"") for p, _, c in _files(sf001)}
+    fits = image_jobs.resize_to_fit(spark, sf001).collect()
+    assert len(fits) == sum(1 for c in files.values() if _decodes(c))
+    for r in fits:
+        h, w = im.decode(files[r.path]).shape[:2]
+        assert (r.width, r.height) == im.fit_size(w, h, 32, 24) and r.scaled == ((r.width, r.height) != (w, h))
+    for r in image_jobs.to_grayscale(spark, sf001).collect():
+        assert r.data == im.to_grey(im.decode(files[r.path])).tobytes()
+
+
+def test_clean_filter_scores_only_unreviewed_images(spark, sf001):
+    reviewed = {r[0] for r in duckdb.connect().execute(
+        f"SELECT DISTINCT image_key FROM '{os.path.join(sf001, 'image_reviews')}.parquet'").fetchall()}
+    files = _files(sf001)
+    rows = image_jobs.filter_clean_images(spark, sf001).collect()
+    assert not {r.path.rsplit("/", 1)[1] for r in rows} & reviewed
+    assert len(rows) == sum(1 for p, _, _ in files if p.rsplit("/", 1)[1] not in reviewed)
+    bad = {p for p, _, c in files if not _decodes(bytes(c or b""))}
+    assert all(not r.keep for r in rows if r.path in bad)
