@@ -63,8 +63,8 @@ def write_labelled(parsed: DataFrame, dataset_path: str, quarantine_path: str) -
     """Write valid rows as the labelled dataset (partitioned by label) and rejects to the quarantine."""
     parsed = parsed.persist()
     try:
-        valid_rows(parsed).drop("line", "reason").write.mode("overwrite").partitionBy("label").parquet(dataset_path)
-        feature_rejects(parsed).write.mode("overwrite").parquet(quarantine_path)
+        valid_rows(parsed).drop("line", "reason").write.mode("errorifexists").partitionBy("label").parquet(dataset_path)
+        feature_rejects(parsed).write.mode("errorifexists").parquet(quarantine_path)
     finally:
         parsed.unpersist()
 

@@ -64,7 +64,7 @@ def fetch_urls(requests: DataFrame, fetchers: int = 8, timeout: float = 10.0, re
 
 def store_fetched(fetched: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Store fetched images as a keyed binary table (failures keep their status, no bytes)."""
-    w = fetched.write.mode("overwrite")
+    w = fetched.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)

@@ -235,11 +235,11 @@ def write_with_quarantine(results: DataFrame, out_path: str, quarantine_path: st
     results = results.persist()
     try:
         ok = results.filter(F.col("error").isNull()).drop("error")
-        w = ok.write.mode("overwrite")
+        w = ok.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(out_path)
-        rejects(results, stage).write.mode("overwrite").parquet(quarantine_path)
+        rejects(results, stage).write.mode("errorifexists").parquet(quarantine_path)
     finally:
         results.unpersist()
 
@@ -254,7 +254,7 @@ def write_keyed_features(hist: DataFrame, out_dir: str) -> None:
     """Gzip text shards of 'key,v0 v1 ... v63', one directory per class."""
     lines = hist.filter(F.col("error").isNull()).select(
         "class", F.concat("key", F.lit(","), F.array_join(F.transform("hist", lambda v: v.cast("string")), " ")).alias("value"))
-    lines.write.mode("overwrite").partitionBy("class").option("compression", "gzip").text(out_dir)
+    lines.write.mode("errorifexists").partitionBy("class").option("compression", "gzip").text(out_dir)
 
 
 def _decodable(files: DataFrame) -> DataFrame:
@@ -410,4 +410,4 @@ def keypoint_features(files: DataFrame, k: int = 50, threshold: int = 20) -> Dat
 
 def write_variants(variants: DataFrame, path: str) -> None:
     """Write keyed image variants (raw, grey, blur, grey_blur), one folder per class and variant."""
-    variants.write.mode("overwrite").partitionBy("class", "variant").parquet(path)
+    variants.write.mode("errorifexists").partitionBy("class", "variant").parquet(path)

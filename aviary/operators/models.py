@@ -215,10 +215,10 @@ def save_linear_model(spark, path: str, weights: list[float], intercept: float =
                       num_classes: int = 2) -> None:
     """Save weights (data/) and metadata (metadata/): class, version, numFeatures, numClasses."""
     meta = {"class": MODEL_CLASS, "version": MODEL_VERSION, "numFeatures": len(weights), "numClasses": num_classes}
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
+    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("errorifexists").text(f"{path}/metadata")
     spark.createDataFrame([(list(map(float, weights)), float(intercept), float(threshold))],
                           "weights array<double>, intercept double, threshold double") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{path}/data")
+        .coalesce(1).write.mode("errorifexists").parquet(f"{path}/data")
 
 
 def read_model_metadata(spark, path_glob: str) -> DataFrame:

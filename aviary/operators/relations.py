@@ -188,4 +188,4 @@ def upsert_catalog(changed: DataFrame, catalog_path: str, out_path: str) -> None
                                           F.col("description").alias("d2")), "photo_id") \
         .withColumn("tags", F.col("t2")).withColumn("title", F.col("ti2")).withColumn("description", F.col("d2")) \
         .drop("t2", "ti2", "d2").select(*current.columns)
-    keep.unionByName(updated).write.mode("overwrite").parquet(out_path)
+    keep.unionByName(updated).write.mode("errorifexists").parquet(out_path)

@@ -134,7 +134,7 @@ def train_pca_model(spark: SparkSession, base: str, model_path: str | None = Non
     rows = split_rows(spark, base).persist()
     model = mo.fit_pca_model(rows.filter(F.col("split") == "train"))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = mo.score_pipeline(model, rows)
     return mo.split_metrics(scored).select("split", "rows", "accuracy", "mse")
 

@@ -204,7 +204,7 @@ def keypoint_features(spark: SparkSession, base: str) -> DataFrame:
 def write_clean_set(kept: DataFrame, files: DataFrame, path: str) -> None:
     """Write the image files predicted clean (keep = true), bytes included, one folder per class."""
     clean = files.join(kept.filter(F.col("keep")).select("path", "probability"), "path")
-    clean.withColumn("class", parent_dir(F.col("path"))).write.mode("overwrite").partitionBy("class").parquet(path)
+    clean.withColumn("class", parent_dir(F.col("path"))).write.mode("errorifexists").partitionBy("class").parquet(path)
 
 
 def image_holdout_accuracy(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:

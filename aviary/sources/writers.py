@@ -13,7 +13,7 @@ def write_feature_matrix(rows: DataFrame, path: str, sep: str = " ", partition_b
     """Unkeyed text rows of ``features`` joined by ``sep``, one folder per ``partition_by`` value."""
     line = F.array_join(F.transform("features", lambda v: v.cast("string")), sep).alias("value")
     cols = [line] + ([F.col(partition_by)] if partition_by else [])
-    w = rows.select(*cols).write.mode("overwrite")
+    w = rows.select(*cols).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
     if compression:
@@ -27,7 +27,7 @@ def write_images(images: DataFrame, directory: str, prefix: str = "", key_col: s
 
     Runs on executors through Arrow's file systems (local or mounted shared
     folders, object stores); the file name is reduced to its base name, so a key
-    can never point outside ``directory``.
+    can never point outside ``directory``, and an existing file is left as it is.
     """
     def write_partition(rows):
         from pyarrow import fs
@@ -38,7 +38,10 @@ def write_images(images: DataFrame, directory: str, prefix: str = "", key_col: s
             if r[content_col] is None or r[key_col] is None:
                 continue
             name = prefix + posixpath.basename(str(r[key_col]).replace("\\", "/"))
-            with filesystem.open_output_stream(f"{root}/{name}") as out:
+            target = f"{root}/{name}"
+            if filesystem.get_file_info(target).type != fs.FileType.NotFound:
+                continue
+            with filesystem.open_output_stream(target) as out:
                 out.write(bytes(r[content_col]))
 
     images.select(key_col, content_col).foreachPartition(write_partition)

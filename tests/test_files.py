@@ -122,3 +122,16 @@ def test_variants_written_per_class(spark, sf001, tmp_path):
     counts = {r.variant: r["count"] for r in back.groupBy("variant").count().collect()}
     assert set(counts) == {"raw", "grey", "blur", "grey_blur"} and len(set(counts.values())) == 1
     assert back.filter("variant = 'grey'").select(F.max("channels")).first()[0] == 1
+
+
+def test_writers_never_replace_existing_output(spark, tmp_path):
+    import pytest
+
+    rows = spark.createDataFrame([("bird", [1.0])], "class string, features array<double>")
+    writers.write_feature_matrix(rows, str(tmp_path / "m"))
+    with pytest.raises(Exception):
+        writers.write_feature_matrix(rows, str(tmp_path / "m"))
+    (tmp_path / "imgs").mkdir()
+    (tmp_path / "imgs" / "1.jpg").write_bytes(b"kept")
+    writers.write_images(spark.createDataFrame([("1.jpg", b"new")], "key string, content binary"), str(tmp_path / "imgs"))
+    assert (tmp_path / "imgs" / "1.jpg").read_bytes() == b"kept"
