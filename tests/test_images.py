@@ -67,6 +67,7 @@ def test_pgm_round_trip():
     assert np.array_equal(im.decode(pgm_bytes(img)), img)
 
 
+# made-up empty, corrupt and missing file contents for the test
 @pytest.mark.parametrize("data", [b"", b"\xff\xd8\xff\xe0 not really a jpeg", None])
 def test_undecodable(data):
     with pytest.raises(im.DecodeError):
@@ -74,6 +75,7 @@ def test_undecodable(data):
 
 
 def test_truncated_png():
+    # a made-up image cut in half for the test
     full = png_bytes(RNG.integers(0, 256, size=(6, 6, 3), dtype=np.uint8))
     with pytest.raises(im.DecodeError):
         im.decode(full[: len(full) // 2])
