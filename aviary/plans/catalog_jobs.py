@@ -11,6 +11,7 @@ from aviary.sources.tables import read_table
 
 
 def load_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """The de-duplicated photo catalogue derived from the metadata dump in ``base``."""
     return cat.catalog_from_dump(read_table(spark, base, "photo_dump"))
 
 
@@ -25,10 +26,12 @@ def dump_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def photo_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Image URLs of every catalogue photo for the size codes s, t, m, z and b."""
     return cat.photo_urls(cat.split_dump(read_table(spark, base, "photo_dump")))
 
 
 def filter_photos_by_tag(spark: SparkSession, base: str, pattern: str = "bird,", mode: str = "regex") -> DataFrame:
+    """Photos (not videos) whose tags match ``pattern``: a regex over the tag text, or an exact tag."""
     return photos.filter_photos_by_tag(load_catalog(spark, base), pattern, mode)
 
 
@@ -40,65 +43,80 @@ def search_photos(spark: SparkSession, base: str) -> DataFrame:
 
 
 def photo_locations(spark: SparkSession, base: str) -> DataFrame:
+    """Each photo's latitude, longitude and accuracy when the coordinates are present and valid."""
     return photos.photo_locations(load_catalog(spark, base))
 
 
 def facet_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Photo counts per value of media type, licence, device, upload year and tag."""
     return photos.facet_counts(load_catalog(spark, base))
 
 
 def user_tag_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Each owner's distinct tags with photo counts and popularity rank."""
     return photos.user_tag_counts(load_catalog(spark, base))
 
 
 def related_tags(spark: SparkSession, base: str) -> DataFrame:
+    """For each tag, the ten tags most often found on the same photos."""
     return photos.related_tags(load_catalog(spark, base))
 
 
 def approx_tag_popularity(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct photos and owners per tag from mergeable sketches."""
     return photos.approx_tag_popularity(load_catalog(spark, base))
 
 
 def user_photo_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per known user: photo count and earliest upload and taken dates."""
     return photos.user_photo_stats(read_table(spark, base, "users"), load_catalog(spark, base))
 
 
 def categorize_photos(spark: SparkSession, base: str) -> DataFrame:
+    """Bird, park or other per photo from its tags and the class vocabularies."""
     return photos.categorize_photos(load_catalog(spark, base), read_table(spark, base, "vocab_terms"))
 
 
 def match_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue tags that name a bird or park term, ignoring case and blanks."""
     return photos.match_vocabulary(load_catalog(spark, base), read_table(spark, base, "vocab_terms"))
 
 
 def download_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Photos with exactly one class and a download URL, with target file name and shard."""
     catalog = load_catalog(spark, base)
     cats = photos.categorize_photos(catalog, read_table(spark, base, "vocab_terms"))
     return photos.download_plan(catalog, cats)
 
 
 def paginate_photos(spark: SparkSession, base: str, per_page: int = 100, page: int = 3) -> DataFrame:
+    """One page of photos, newest upload first, with the page count."""
     return photos.paginate_photos(load_catalog(spark, base), per_page, page)
 
 
 def top_photos(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
+    """The k most recent photos and the k with most fans."""
     fans = relations.favorite_stats(read_table(spark, base, "favorites"))
     return photos.top_photos(load_catalog(spark, base), fans, k)
 
 
 def collection_photos(spark: SparkSession, base: str) -> DataFrame:
+    """Photos of every set, pool and gallery, with the gallery comment."""
     return relations.collection_photos(read_table(spark, base, "memberships"), load_catalog(spark, base))
 
 
 def list_collections(spark: SparkSession, base: str) -> DataFrame:
+    """Each collection with owner, kind, title, photo count and first/last addition."""
     return relations.list_collections(read_table(spark, base, "memberships"))
 
 
 def user_favorites(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue photos each user marked as favourite, earliest mark kept."""
     return relations.user_favorites(read_table(spark, base, "favorites"), load_catalog(spark, base))
 
 
 def user_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's contacts with the contact's username where known."""
     return relations.user_contacts(read_table(spark, base, "users"))
 
 
@@ -109,18 +127,22 @@ def find_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def photo_comments(spark: SparkSession, base: str) -> DataFrame:
+    """Every catalogue photo with its comments in time order."""
     return relations.photo_comments(load_catalog(spark, base), read_table(spark, base, "comments"))
 
 
 def photo_contexts(spark: SparkSession, base: str) -> DataFrame:
+    """Sets and pools holding each catalogue photo, with counts."""
     return relations.photo_contexts(load_catalog(spark, base), read_table(spark, base, "memberships"))
 
 
 def photo_favorite_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Fans, their ids and first/last mark per catalogue photo."""
     return relations.photo_favorite_stats(load_catalog(spark, base), read_table(spark, base, "favorites"))
 
 
 def apply_tag_edits(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue rows after applying the requested tag and metadata edits in order."""
     return relations.apply_tag_edits(load_catalog(spark, base), read_table(spark, base, "tag_edits"))
 
 

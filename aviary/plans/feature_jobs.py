@@ -14,6 +14,7 @@ TRAIN_PERCENT = 70
 
 
 def parsed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every histogram line parsed into key, class label, features and reject reason."""
     return fe.parse_feature_lines(read_table(spark, base, "feature_lines"))
 
 
@@ -23,47 +24,58 @@ def split_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def labelled_histograms(spark: SparkSession, base: str) -> DataFrame:
+    """Histogram lines as labelled 64-value rows, invalid lines carrying their reason."""
     return fe.labelled_histograms(read_table(spark, base, "feature_lines"))
 
 
 def feature_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Histogram lines that cannot become 64-value rows, with the reason."""
     return fe.feature_rejects(parsed_lines(spark, base))
 
 
 def feature_means(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of each histogram position per class."""
     return fe.feature_means(parsed_lines(spark, base))
 
 
 def feature_maxima(spark: SparkSession, base: str) -> DataFrame:
+    """Maximum of each histogram position per class."""
     return fe.feature_maxima(parsed_lines(spark, base))
 
 
 def sample_per_class(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
+    """A reproducible sample of n valid rows per class."""
     return fe.sample_per_class(parsed_lines(spark, base), n, SEED).drop("features")
 
 
 def compare_sample_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Class mean profiles at 50 and 1,000 sampled rows, side by side."""
     return fe.compare_sample_profiles(parsed_lines(spark, base), 50, 1000, SEED)
 
 
 def split_train_test(spark: SparkSession, base: str) -> DataFrame:
+    """A reproducible 70/30 split of the valid rows by a digest of the key."""
     return fe.split_train_test(parsed_lines(spark, base), SEED, TRAIN_PERCENT)
 
 
 def shuffle_split(spark: SparkSession, base: str, n_train: int = 800) -> DataFrame:
+    """A seeded shuffle of the valid rows; the first 800 train."""
     return fe.shuffle_split(parsed_lines(spark, base), n_train, SEED)
 
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Share of bird rows in the train split, the test split and overall."""
     return fe.class_balance(fe.split_train_test(parsed_lines(spark, base), SEED, TRAIN_PERCENT))
 
 
 def _scaled(rows: DataFrame) -> DataFrame:
+    """Rows with features divided by the train-split standard deviations."""
     sd = mo.fit_scaler(rows.filter(F.col("split") == "train"))
     return rows.select("file_name", "line_no", "split", mo.apply_scaler("features", sd).alias("scaled"))
 
 
 def standard_scale(spark: SparkSession, base: str) -> DataFrame:
+    """Features divided by train-split standard deviations, without centring."""
     return _scaled(split_rows(spark, base))
 
 
@@ -76,10 +88,12 @@ def pca_project(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 
 def _train(spark: SparkSession, base: str) -> DataFrame:
+    """The train split of the valid rows."""
     return split_rows(spark, base).filter(F.col("split") == "train")
 
 
 def train_logistic_gd(spark: SparkSession, base: str, steps: int = 100) -> DataFrame:
+    """Logistic weights after full-batch gradient steps from zero, no intercept."""
     w = mo.fit_logistic_gd(_train(spark, base), steps=steps)
     return mo.weight_rows(spark, w)
 
@@ -100,20 +114,24 @@ def train_logistic_lbfgs(spark: SparkSession, base: str, model_path: str | None
 
 
 def train_logistic_l2(spark: SparkSession, base: str) -> DataFrame:
+    """L2 logistic weights (C = 1) and intercept fitted on the train split."""
     w, b = mo.fit_logistic_l2(_train(spark, base))
     return mo.weight_rows(spark, w, b)
 
 
 def _fixed_test_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Test rows scored with the fixed check weights."""
     test = split_rows(spark, base).filter(F.col("split") == "test")
     return mo.score(test, mo.check_rule_weights())
 
 
 def holdout_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy, error rate and squared error of the fixed check model on the test split."""
     return mo.holdout_metrics(_fixed_test_scores(spark, base))
 
 
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Test-row counts by true and predicted label for the fixed check model."""
     return mo.confusion_matrix(_fixed_test_scores(spark, base))
 
 

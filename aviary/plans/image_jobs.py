@@ -19,14 +19,17 @@ SEED = 42
 
 
 def _files(spark: SparkSession, base: str) -> DataFrame:
+    """The image-file listing of ``base``."""
     return read_table(spark, base, "image_files")
 
 
 def decode_images(spark: SparkSession, base: str) -> DataFrame:
+    """Size, channels, sample count and peak of every image file, or its decode error."""
     return im.decode_images(_files(spark, base))
 
 
 def extract_histogram_features(spark: SparkSession, base: str) -> DataFrame:
+    """A keyed 64-bin colour-share histogram per image file, or the reject reason."""
     return im.colour_histograms(_files(spark, base)).select("path", "key", "class", "hist", "error")
 
 
@@ -40,6 +43,7 @@ METHODS = {"histogram": 64}
 
 
 def classify_files(files: DataFrame, weights: list[float], intercept: float = 0.0, method: str = "histogram") -> DataFrame:
+    """Score files with histogram weights; predictions are named 'bird' or 'park'."""
     if method not in METHODS:
         raise ValueError(f"unknown feature method: {method!r}")
     if len(weights) != METHODS[method]:
@@ -55,42 +59,52 @@ def classify_files(files: DataFrame, weights: list[float], intercept: float = 0.
 
 
 def mean_image_size(spark: SparkSession, base: str) -> DataFrame:
+    """Mean size of the decodable images, rounded half to even, and at 20%."""
     return im.mean_image_size(_files(spark, base))
 
 
 def skip_ratio(spark: SparkSession, base: str) -> DataFrame:
+    """Share of unreadable files per class folder and overall."""
     return im.skip_ratio(_files(spark, base))
 
 
 def resize_nearest(spark: SparkSession, base: str, width: int = 96, height: int = 80) -> DataFrame:
+    """Every decodable image point-sampled to an exact size."""
     return im.resize_nearest(_files(spark, base), width, height)
 
 
 def resize_to_fit(spark: SparkSession, base: str, box_w: int = 32, box_h: int = 24) -> DataFrame:
+    """Sizes after shrinking each decodable image into a box, aspect ratio kept."""
     return im.resize_to_fit(_files(spark, base), box_w, box_h)
 
 
 def resize_to_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Every decodable image point-sampled to the corpus mean size."""
     return im.resize_to_mean(_files(spark, base))
 
 
 def resize_antialias(spark: SparkSession, base: str, width: int = 96, height: int = 80) -> DataFrame:
+    """Every decodable image resized with Lanczos-3 resampling to an exact size."""
     return im.resize_antialias(_files(spark, base), width, height)
 
 
 def resize_seam_carve(spark: SparkSession, base: str, width: int = 24, height: int = 18) -> DataFrame:
+    """Every decodable image shrunk to a target size by seam removal."""
     return im.resize_seam_carve(_files(spark, base), width, height)
 
 
 def to_grayscale(spark: SparkSession, base: str) -> DataFrame:
+    """Every decodable image as one-channel luma."""
     return im.to_grayscale(_files(spark, base))
 
 
 def gaussian_blur(spark: SparkSession, base: str, radius: float = 2.0) -> DataFrame:
+    """Every decodable image blurred per channel with a Gaussian."""
     return im.gaussian_blur(_files(spark, base), radius)
 
 
 def pixel_features(spark: SparkSession, base: str) -> DataFrame:
+    """The raw samples of every decodable image at its own size."""
     return im.pixel_features(_files(spark, base))
 
 
@@ -102,6 +116,7 @@ def extract_pixel_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_image_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Raw, grey, blurred and grey-blurred variants of each image after one resize."""
     return im.image_variants(_files(spark, base))
 
 
@@ -140,18 +155,22 @@ def train_pixel_model(spark: SparkSession, base: str, seed: int = SEED, solver:
 
 
 def shard_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Shard (0-9) and parity of each file from the last digit of its name."""
     return fl.shard_keys(_files(spark, base))
 
 
 def label_by_filename(spark: SparkSession, base: str) -> DataFrame:
+    """Label 1.0 for files whose name starts with 'pos', else 0.0."""
     return fl.label_by_filename(_files(spark, base))
 
 
 def duplicate_image_content(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of files with identical bytes, flagging groups across classes."""
     return fl.duplicate_image_content(_files(spark, base))
 
 
 def resolve_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """One cleanliness label per reviewed image, with review and conflict counts."""
     return fl.resolve_reviews(read_table(spark, base, "image_reviews"), _files(spark, base))
 
 
@@ -181,6 +200,7 @@ def detect_keypoints(spark: SparkSession, base: str) -> DataFrame:
 
 
 def describe_keypoints(spark: SparkSession, base: str) -> DataFrame:
+    """A 32-byte binary descriptor per detected keypoint of each image."""
     k = im.keypoints(_files(spark, base), describe=True)
     return k.select("path", "key", F.explode("keypoints").alias("p")).select(
         "path", "key", "p.x", "p.y", "p.response", "p.angle", "p.descriptor")
@@ -198,6 +218,7 @@ def top_keypoints(spark: SparkSession, base: str, k: int = 10, threshold: float
 
 
 def keypoint_features(spark: SparkSession, base: str) -> DataFrame:
+    """1,600 values per image from its 50 strongest keypoint descriptors."""
     return im.keypoint_features(_files(spark, base))
 
 
