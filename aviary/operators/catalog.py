@@ -200,3 +200,15 @@ def photo_urls(split: DataFrame) -> DataFrame:
                  F.col("server").cast("string"), F.lit("/"), F.col("photo_id").cast("string"), F.lit("_"),
                  F.col("secret"), F.lit("_"), F.col("size"), F.lit(".jpg")).alias("url"),
     )
+
+
+def dump_revisions(split: DataFrame) -> DataFrame:
+    """Photo ids that appear on more than one accepted line: how many lines, how many
+    distinct versions of the record (exact copies count once), the files holding them,
+    and whether any field changed. Lines are reduced to digests before the shuffle."""
+    acc = split.filter(F.col("reason").isNull()).select("photo_id", "file_name", F.sha2(F.col("line"), 256).alias("h"))
+    g = acc.groupBy("photo_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("h").alias("versions"),
+        F.array_sort(F.collect_set("file_name")).alias("files"))
+    return g.filter(F.col("lines") > 1).withColumn("changed", F.col("versions") > 1)

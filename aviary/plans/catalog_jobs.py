@@ -151,3 +151,8 @@ def fetch_tagged_images(spark: SparkSession, base: str) -> DataFrame:
     from aviary.operators.fetch import fetch_tagged_images as fetch
 
     return fetch(load_catalog(spark, base), "bird,", "regex", timeout=5.0, retries=1)
+
+
+def dump_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Photo ids repeated in the dump, with line and version counts, files, and whether the record changed."""
+    return cat.dump_revisions(cat.split_dump(read_table(spark, base, "photo_dump")))

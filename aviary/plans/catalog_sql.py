@@ -207,6 +207,13 @@ SELECT c.photo_id, coalesce(f.fans, 0) AS fans, coalesce(f.users, []) AS users,
 FROM catalog c LEFT JOIN fans f USING (photo_id)
 """
 
+DUMP_REVISIONS_SQL = PHOTO_CATALOG_CTE + """
+SELECT photo_id, count(*) AS lines, count(DISTINCT sha256(l.line)) AS versions,
+       list_sort(list_distinct(list(a.file_name))) AS files, count(DISTINCT sha256(l.line)) > 1 AS changed
+FROM accepted a JOIN photo_dump l USING (file_name, line_no)
+GROUP BY photo_id HAVING count(*) > 1
+"""
+
 ORACLE_SQL = {
     "ingest_photo_dump": PHOTO_CATALOG_SQL,
     "photo_locations": PHOTO_LOCATIONS_SQL,
@@ -230,4 +237,5 @@ ORACLE_SQL = {
     "photo_comments": PHOTO_COMMENTS_SQL,
     "photo_contexts": PHOTO_CONTEXTS_SQL,
     "photo_favorite_stats": PHOTO_FAVORITE_STATS_SQL,
+    "dump_revisions": DUMP_REVISIONS_SQL,
 }
