@@ -42,3 +42,8 @@ def duck(base: str):
     for p in glob.glob(os.path.join(base, "*.parquet")):
         con.execute(f"CREATE VIEW {os.path.basename(p)[:-8]} AS SELECT * FROM '{p}'")
     return con
+
+
+@pytest.fixture(scope="session")
+def sf01(data_root):
+    return os.path.join(data_root, "sf0.1")
