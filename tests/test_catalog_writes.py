@@ -162,3 +162,30 @@ def test_tag_edits_hand_cases(spark):
         want[pid] = _fold(cat_rows[pid].tags, cat_rows[pid].title, cat_rows[pid].description, es)
     assert got == {k: tuple(v) for k, v in want.items()}
     assert got[1][0] == ["b", "c", "d", "a"] and got[3][0] == [] and got[4][0] == []
+
+
+def test_search_predicates_match_brute_force(spark, sf001):
+    import datetime as dt
+
+    from aviary.operators import photos
+
+    con = duck(sf001)
+    rows = con.execute(catalog_sql.PHOTO_CATALOG_CTE + " SELECT photo_id, user_id, date_uploaded, title, description, "
+                       "user_tags, tags, date_taken, license, media_type FROM catalog").fetchall()
+    owner = max({r[1] for r in rows if r[1]}, key=lambda u: sum(1 for r in rows if r[1] == u))
+    catalog = catalog_jobs.ingest_photo_dump(spark, sf001)
+
+    def has_text(r, t):
+        return any(v is not None and t in v.lower() for v in (r[3], r[4], r[5]))
+
+    cases = [
+        (dict(owner=owner), lambda r: r[1] == owner),
+        (dict(text="River"), lambda r: has_text(r, "river")),
+        (dict(tags=[" Bird ", "sky"], tag_mode="all"), lambda r: {"bird", "sky"} <= {t.lower() for t in r[6]}),
+        (dict(min_taken="2008-01-01 00:00:00", max_taken="2009-01-01 00:00:00"),
+         lambda r: r[7] is not None and dt.datetime(2008, 1, 1) <= r[7] < dt.datetime(2009, 1, 1)),
+        (dict(license="All Rights Reserved", media_type="video"), lambda r: r[8] == "All Rights Reserved" and r[9] == "video"),
+    ]
+    for args, keep in cases:
+        got = {r.photo_id for r in photos.search_photos(catalog, **args).collect()}
+        assert got == {r[0] for r in rows if keep(r)}, args
