@@ -189,3 +189,17 @@ def test_search_predicates_match_brute_force(spark, sf001):
     for args, keep in cases:
         got = {r.photo_id for r in photos.search_photos(catalog, **args).collect()}
         assert got == {r[0] for r in rows if keep(r)}, args
+
+
+def test_exact_tag_filter_and_page_edges(spark, sf001):
+    from aviary.operators import photos
+
+    con = duck(sf001)
+    rows = con.execute(catalog_sql.PHOTO_CATALOG_CTE + " SELECT photo_id, tags, media_type, date_uploaded FROM catalog").fetchall()
+    catalog = catalog_jobs.ingest_photo_dump(spark, sf001)
+    got = {r.photo_id for r in photos.filter_photos_by_tag(catalog, "bird", "exact").collect()}
+    assert got == {r[0] for r in rows if r[2] == "photo" and "bird" in r[1]}
+    n = sum(1 for r in rows if r[2] == "photo")
+    first = photos.paginate_photos(catalog, per_page=7, page=1).orderBy("position").collect()
+    assert [r.position for r in first] == list(range(1, 8)) and all(r.pages == -(-n // 7) for r in first)
+    assert photos.paginate_photos(catalog, per_page=7, page=n // 7 + 2).count() == 0
