@@ -317,3 +317,20 @@ def test_clean_filter_scores_only_unreviewed_images(spark, sf001):
     assert len(rows) == sum(1 for p, _, _ in files if p.rsplit("/", 1)[1] not in reviewed)
     bad = {p for p, _, c in files if not _decodes(bytes(c or b""))}
     assert all(not r.keep for r in rows if r.path in bad)
+
+
+def test_keypoint_jobs(spark, sf001):
+    files = {p: bytes(c or b"") for p, _, c in _files(sf001)}
+    for r in image_jobs.keypoint_features(spark, sf001).collect():
+        assert len(r.features) == 1600 and all(0 <= v <= 255 for v in r.features)
+        assert all(v == 0 for v in r.features[min(r.found, 50) * 32:])
+        assert r.found == len(im.detect_keypoints(im.decode(files[r.path])))
+    top = image_jobs.top_keypoints(spark, sf001, k=2).collect()
+    by_path = {}
+    for r in top:
+        by_path.setdefault(r.path, []).append(r)
+    for path, rs in by_path.items():
+        rs.sort(key=lambda r: r.rank)
+        assert len(rs) <= 2 and all(a.response >= b.response for a, b in zip(rs, rs[1:]))
+    strong = image_jobs.top_keypoints(spark, sf001, threshold=0.05).collect()
+    assert all(r.response > 0.05 for r in strong)
