@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aviary.functions.joins import broadcast_if_small
+
 
 def collection_photos(memberships: DataFrame, catalog: DataFrame) -> DataFrame:
     """Photos per collection; a repeated membership keeps its earliest addition
@@ -44,11 +46,14 @@ def distinct_users(users: DataFrame) -> DataFrame:
 
 
 def user_contacts(users: DataFrame) -> DataFrame:
-    """Each user's distinct contacts with the contact's trimmed username, null when unknown."""
+    """Each user's distinct contacts with the contact's trimmed username, null when unknown.
+
+    A popular contact is a hot join key, so the profile names are broadcast when the
+    row-count check allows it."""
     profiles = distinct_users(users)
     pairs = profiles.select("user_id", F.explode("contacts").alias("contact_id")).distinct()
     names = profiles.select(F.col("user_id").alias("contact_id"), F.trim("username").alias("contact_name"))
-    return pairs.join(names, "contact_id", "left").select("user_id", "contact_id", "contact_name")
+    return pairs.join(broadcast_if_small(names), "contact_id", "left").select("user_id", "contact_id", "contact_name")
 
 
 def find_users(users: DataFrame, probes: DataFrame) -> DataFrame:
