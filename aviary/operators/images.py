@@ -2,7 +2,8 @@
 
 Each job runs one fused Arrow UDF per row batch: the bytes are decoded and the
 job's kernel applied in the same Python pass, so pixels cross the JVM/Python
-boundary once and no job shuffles pixel data. A file that fails to decode gets an
+boundary once and are never shuffled between stages (a small input read as a single
+split is first spread over the cores). A file that fails to decode gets an
 ``error`` text instead of stopping the job.
 """
 
@@ -22,12 +23,14 @@ from aviary.functions.partitioning import spread_for_cpu
 from aviary.functions.paths import base_name, parent_dir
 from aviary.session import ship_package
 
+
 def _struct(*fields) -> StructType:
     return StructType([StructField(n, t) for n, t in fields])
 
 
 RASTER = _struct(("width", IntegerType()), ("height", IntegerType()), ("channels", IntegerType()),
                  ("data", BinaryType()), ("error", StringType()))
+RASTER_COLS = [f.name for f in RASTER.fields]
 DECODE_INFO = _struct(("format", StringType()), ("width", IntegerType()), ("height", IntegerType()),
                       ("channels", IntegerType()), ("samples", LongType()), ("peak", IntegerType()),
                       ("error", StringType()))
@@ -76,9 +79,6 @@ def _decode_raster(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_raster_row(*_decoded(b)) for b in content], columns=RASTER_COLS)
 
 
-RASTER_COLS = ["width", "height", "channels", "data", "error"]
-
-
 @pandas_udf(HISTOGRAM)
 def _histogram(content: pd.Series) -> pd.DataFrame:
     rows = []
