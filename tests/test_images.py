@@ -334,3 +334,13 @@ def test_keypoint_jobs(spark, sf001):
         assert len(rs) <= 2 and all(a.response >= b.response for a, b in zip(rs, rs[1:]))
     strong = image_jobs.top_keypoints(spark, sf001, threshold=0.05).collect()
     assert all(r.response > 0.05 for r in strong)
+
+
+def test_clean_set_holds_kept_files_with_bytes(spark, sf001, tmp_path):
+    from aviary.sources.tables import read_table
+
+    kept = image_jobs.filter_clean_images(spark, sf001)
+    image_jobs.write_clean_set(kept, read_table(spark, sf001, "image_files"), str(tmp_path / "clean"))
+    stored = spark.read.parquet(str(tmp_path / "clean"))
+    assert {r.path for r in stored.select("path").collect()} == {r.path for r in kept.filter("keep").collect()}
+    assert stored.filter("content IS NULL").count() == 0

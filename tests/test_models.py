@@ -125,3 +125,14 @@ def test_one_class_training_is_refused(spark):
     df = spark.createDataFrame([([1.0, 2.0], 1.0), ([0.5, 0.1], 1.0)], "features array<double>, label double")
     with pytest.raises(ValueError):
         mo.fit_logistic_gd(df, steps=1, width=2)
+
+
+def test_training_jobs_save_reloadable_models(spark, sf001, tmp_path):
+    feature_jobs.train_logistic_lbfgs(spark, sf001, model_path=str(tmp_path / "lbfgs"))
+    meta = mo.read_model_metadata(spark, str(tmp_path / "lbfgs")).first()
+    assert (meta.numFeatures, meta.numClasses) == (64, 2)
+    w, b, t = mo.load_linear_model(spark, str(tmp_path / "lbfgs"))
+    assert len(w) == 64 and b == 0.0 and t == 0.5
+    feature_jobs.train_pca_model(spark, sf001, model_path=str(tmp_path / "pca"))
+    stages = PipelineModel.load(str(tmp_path / "pca")).stages
+    assert [type(s).__name__ for s in stages] == ["StandardScalerModel", "PCAModel", "LogisticRegressionModel"]
