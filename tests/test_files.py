@@ -135,3 +135,17 @@ def test_writers_never_replace_existing_output(spark, tmp_path):
     (tmp_path / "imgs" / "1.jpg").write_bytes(b"kept")
     writers.write_images(spark.createDataFrame([("1.jpg", b"new")], "key string, content binary"), str(tmp_path / "imgs"))
     assert (tmp_path / "imgs" / "1.jpg").read_bytes() == b"kept"
+
+
+def test_decode_quarantine_and_model_listing(spark, sf001, tmp_path):
+    from aviary.operators import models as mo
+
+    decoded = im.decode_images(read_table(spark, sf001, "image_files"))
+    im.write_with_quarantine(decoded, str(tmp_path / "sizes"), str(tmp_path / "rejects"), "decode")
+    rej = spark.read.parquet(str(tmp_path / "rejects"))
+    assert rej.columns == ["path", "stage", "error"] and {r.stage for r in rej.collect()} == {"decode"}
+    assert rej.count() + spark.read.parquet(str(tmp_path / "sizes")).count() == decoded.count()
+    for name, width in (("a", 64), ("b", 10)):
+        mo.save_linear_model(spark, str(tmp_path / "models" / name), [0.0] * width)
+    listed = sorted(r.numFeatures for r in mo.read_model_metadata(spark, str(tmp_path / "models" / "*")).collect())
+    assert listed == [10, 64]
