@@ -15,3 +15,23 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+
+
+def global_positions(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
+    """Add the 1-based position of each row in the total order ``order`` (which must
+    be unique), without gathering rows into one task.
+
+    Rows are range-partitioned and sorted within partitions; each partition's row
+    count gives its offset (a list as long as the partition count, broadcast), and a
+    row's position is its offset plus its index inside the partition.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    with_id = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33) + 1
+    counts = with_id.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
+    out = with_id.join(F.broadcast(offsets), "_pid")
+    return out.withColumn(name, (local + F.col("_offset")).cast("bigint")).drop("_pid", "_mid", "_offset")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aviary.functions.partitioning import global_positions
 from aviary.functions.paths import digest_split_value, parent_dir, row_digest
 
 WIDTH = 64
@@ -154,14 +155,7 @@ def shuffle_split(parsed: DataFrame, n_train: int = 800, seed: int = 42) -> Data
     its own key range) plus per-partition offsets, not from a single-task window.
     """
     rows = valid_rows(parsed).withColumn("h", row_digest(seed, F.col("file_name"), F.col("line_no")))
-    ordered = rows.select("h", "file_name", "line_no").repartitionByRange("h", "file_name", "line_no") \
-        .sortWithinPartitions("h", "file_name", "line_no")
-    with_id = ordered.select("file_name", "line_no", F.spark_partition_id().alias("pid"),
-                             F.monotonically_increasing_id().alias("mid"))
-    local = F.col("mid") - F.shiftleft(F.col("pid").cast("bigint"), 33) + 1
-    counts = with_id.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
-    offsets = counts.select("pid", (F.sum("n").over(Window.orderBy("pid")) - F.col("n")).alias("offset"))
-    out = with_id.join(F.broadcast(offsets), "pid")
-    pos = (local + F.col("offset")).cast("bigint")
+    out = global_positions(rows.select("h", "file_name", "line_no"), ["h", "file_name", "line_no"])
+    pos = F.col("position")
     return out.select("file_name", "line_no", pos.alias("position"),
                       F.when(pos <= n_train, F.lit("train")).otherwise(F.lit("test")).alias("split"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aviary.functions.joins import broadcast_if_small
+from aviary.functions.partitioning import global_positions
 from aviary.functions.text import normalize_tag, plus_to_space
 
 
@@ -219,21 +220,32 @@ def download_plan(catalog: DataFrame, categories: DataFrame) -> DataFrame:
         F.pmod("photo_id", F.lit(10)).cast("int").alias("shard"))
 
 
+DEEP_PAGE_ROWS = 100_000
+
+
 def paginate_photos(catalog: DataFrame, per_page: int = 100, page: int = 3) -> DataFrame:
     """One page of photos sorted by upload time (newest first), ties by id, plus the page count.
 
-    The sort is a top-(page*per_page) selection per partition, so only the rows up
-    to the requested page are merged, never the whole result.
+    Early pages use a top-(page*per_page) selection per partition, so only the rows up
+    to the requested page are merged. Beyond ``DEEP_PAGE_ROWS`` rows every photo is
+    numbered through a range-partitioned sort, so no task holds more than its range.
     """
     photos = catalog.filter(F.col("media_type") == "photo").select("photo_id", "date_uploaded")
     offset = (page - 1) * per_page
     total = photos.select(F.count(F.lit(1))).scalar()
+    pages = F.ceil(total / F.lit(per_page)).cast("bigint").alias("pages")
+    if offset + per_page > DEEP_PAGE_ROWS:
+        # A deep page: number every row through a range-partitioned sort instead.
+        key = photos.select("photo_id", "date_uploaded",
+                            F.coalesce(-F.unix_micros("date_uploaded"), F.lit(2 ** 62)).alias("_newest_first"))
+        ranked = global_positions(key, ["_newest_first", "photo_id"])
+        rows = ranked.filter((F.col("position") > offset) & (F.col("position") <= offset + per_page))
+        return rows.select("position", "photo_id", "date_uploaded", pages)
     rows = photos.orderBy(F.desc("date_uploaded"), F.asc("photo_id")).limit(offset + per_page).offset(offset)
     w = Window.orderBy(F.desc("date_uploaded"), F.asc("photo_id"))
     return rows.select(
         (F.row_number().over(w) + F.lit(offset)).cast("bigint").alias("position"),
-        "photo_id", "date_uploaded",
-        F.ceil(total / F.lit(per_page)).cast("bigint").alias("pages"),
+        "photo_id", "date_uploaded", pages,
     )
 
 

@@ -203,3 +203,13 @@ def test_exact_tag_filter_and_page_edges(spark, sf001):
     first = photos.paginate_photos(catalog, per_page=7, page=1).orderBy("position").collect()
     assert [r.position for r in first] == list(range(1, 8)) and all(r.pages == -(-n // 7) for r in first)
     assert photos.paginate_photos(catalog, per_page=7, page=n // 7 + 2).count() == 0
+
+
+def test_deep_pages_number_rows_like_early_pages(spark, sf001, monkeypatch):
+    from aviary.operators import photos
+
+    catalog = catalog_jobs.ingest_photo_dump(spark, sf001)
+    early = photos.paginate_photos(catalog, per_page=40, page=4).collect()
+    monkeypatch.setattr(photos, "DEEP_PAGE_ROWS", 0)
+    deep = photos.paginate_photos(catalog, per_page=40, page=4).collect()
+    assert early and diff_rows(early, deep) is None
