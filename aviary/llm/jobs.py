@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aviary.llm import packing, secret_scan, simhash, vectors
+from aviary.llm import main_text, packing, secret_scan, simhash, vectors
 from aviary.sources.tables import read_table
 
 
@@ -43,3 +43,9 @@ def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others."""
     return vectors.top_products(read_table(spark, folder, "embeddings"), lambda id: id % 100 == 0)
+
+
+def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, with its length."""
+    texts = main_text.extract_main_texts(read_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
