@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aviary.llm import main_text, packing, secret_scan, simhash, vectors
+from aviary.llm import main_text, packing, quality, secret_scan, simhash, vectors
 from aviary.sources.tables import read_table
 
 
@@ -49,3 +49,8 @@ def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, with its length."""
     texts = main_text.extract_main_texts(read_table(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, and whether it is good enough to train on."""
+    return quality.score_quality(read_table(spark, folder, "documents")).select("doc_id", "quality", "good")
