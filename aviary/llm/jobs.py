@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aviary.llm import main_text, packing, quality, secret_scan, simhash, vectors
+from aviary.llm import main_text, mixing, packing, quality, secret_scan, simhash, vectors
+from aviary.llm.storage import stored
 from aviary.sources.tables import read_table
 
 
@@ -54,3 +55,11 @@ def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to train on."""
     return quality.score_quality(read_table(spark, folder, "documents")).select("doc_id", "quality", "good")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents to source weights 3, 1, 2 at one and a half times the corpus; words taken of each."""
+    docs = read_table(spark, folder, "documents")
+    sized = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "documents")
+    mixed = mixing.mix(sized, "doc_id", "source", "size", [3, 1, 2])
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
