@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aviary.llm import main_text, mixing, packing, quality, secret_scan, simhash, vectors
+from aviary.llm import language, main_text, mixing, packing, quality, secret_scan, simhash, vectors
 from aviary.llm.storage import stored
 from aviary.sources.tables import read_table
 
@@ -63,3 +63,14 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     sized = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "documents")
     mixed = mixing.mix(sized, "doc_id", "source", "size", [3, 1, 2])
     return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document and web page; one of doc_id and page_id is null in each row."""
+    docs, pages = read_table(spark, folder, "documents"), read_table(spark, folder, "pages")
+    declared = F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z-]+)", 1)
+    read = main_text.extract_main_texts(pages.select("page_id", declared.alias("declared"), F.try_parse_url(F.col("url"), F.lit("HOST")).alias("host"), "html"))
+    none = F.lit(None).cast("long")
+    texts = docs.select(F.struct("doc_id", none.alias("page_id")).alias("key"), "text", F.lit(None).cast("string").alias("declared"), F.col("source").alias("host"))
+    texts = texts.unionByName(read.select(F.struct(none.alias("doc_id"), "page_id").alias("key"), "text", "declared", "host"))
+    return language.identify(texts, language.fit_languages(docs)).select("key.*", "language", "confidence")
