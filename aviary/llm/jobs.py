@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aviary.llm import language, main_text, mixing, packing, quality, secret_scan, simhash, vectors
+from aviary.llm import language, main_text, mixing, packing, passages, quality, secret_scan, simhash, vectors
 from aviary.llm.storage import stored
 from aviary.sources.tables import read_table
 
@@ -74,3 +74,10 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     texts = docs.select(F.struct("doc_id", none.alias("page_id")).alias("key"), "text", F.lit(None).cast("string").alias("declared"), F.col("source").alias("host"))
     texts = texts.unionByName(read.select(F.struct(none.alias("doc_id"), "page_id").alias("key"), "text", "declared", "host"))
     return language.identify(texts, language.fit_languages(docs)).select("key.*", "language", "confidence")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every passage of 200 bytes that occurs twice; per document what went and a digest of what stays."""
+    left = passages.remove_repeated(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda sum, s: sum + s.end - s.start)
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
