@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from aviary.session import scratch_path
 
 
 def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -21,17 +26,17 @@ def global_positions(df: DataFrame, order: list[str], name: str = "position") ->
     """Add the 1-based position of each row in the total order ``order`` (which must
     be unique), without gathering rows into one task.
 
-    Rows are range-partitioned and sorted within partitions; each partition's row
-    count gives its offset (a list as long as the partition count, broadcast), and a
-    row's position is its offset plus its index inside the partition.
+    Rows are range-partitioned once and stored with the number of their range. A row's position
+    is its rank within its range after the rows of all earlier ranges; both are read from
+    that stored number, so a repeated shuffle cannot change them. The ranges' sizes, one row
+    per partition, are broadcast.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    with_id = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33) + 1
-    counts = with_id.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    out = with_id.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (local + F.col("_offset")).cast("bigint")).drop("_pid", "_mid", "_offset")
+    bucket, before = "_bucket", "_before"
+    path = scratch_path(df.sparkSession, f"positions-{uuid.uuid4().hex}")
+    df.repartitionByRange(*order).withColumn(bucket, F.spark_partition_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    sizes = rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = sizes.select(bucket, (F.sum("_n").over(Window.orderBy(bucket)) - F.col("_n")).alias(before))
+    rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*order))
+    out = rows.withColumn(name, rank).join(F.broadcast(earlier), bucket)
+    return out.withColumn(name, (F.col(name) + F.col(before)).cast("bigint")).drop(bucket, before)
