@@ -30,43 +30,48 @@ def sniff_format(data: bytes) -> str | None:
     return None
 
 
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    if pa <= pb and pa <= pc:
-        return a
-    return b if pb <= pc else c
+def _unfilter_diagonals(rows: np.ndarray, width: int, height: int, bpp: int) -> np.ndarray:
+    """Undo row filters that look at pixels to the left and above.
+
+    Pixels on a diagonal from top right to bottom left depend on earlier diagonals only, so
+    each diagonal is computed at once. Row ``t`` of ``skew`` holds diagonal ``t``, by image row.
+    """
+    y, x = np.arange(height)[:, None], np.arange(width)[None, :]
+    skew = np.zeros((width + height + 1, height + 1, bpp), np.int16)
+    line = np.zeros_like(skew)
+    line[x + y + 2, y + 1] = rows[:, 1:].reshape(height, width, bpp)
+    sub, up, mean, paeth = ((rows[:, 0] == k).astype(np.int16)[:, None] for k in (1, 2, 3, 4))
+    for t in range(width + height - 1):
+        low, high = max(0, t - width + 1), min(height, t + 1)
+        k = slice(low, high)
+        a, b, c = skew[t + 1, low + 1:high + 1], skew[t + 1, low:high], skew[t, low:high]
+        to_a, to_b = np.abs(b - c), np.abs(a - c)
+        to_c = np.abs(a + b - 2 * c)
+        nearest = np.where((to_a <= to_b) & (to_a <= to_c), a, np.where(to_b <= to_c, b, c))
+        guess = sub[k] * a + up[k] * b + mean[k] * ((a + b) >> 1) + paeth[k] * nearest
+        skew[t + 2, low + 1:high + 1] = (line[t + 2, low + 1:high + 1] + guess) & 0xFF
+    return skew[x + y + 2, y + 1].astype(np.uint8).reshape(height, width * bpp)
 
 
 def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
     stride = width * bpp
-    if len(raw) < height * (stride + 1):
-        raise DecodeError("truncated image data")
-    rows = np.frombuffer(raw, dtype=np.uint8, count=height * (stride + 1)).reshape(height, stride + 1)
+    if len(raw) != height * (stride + 1):
+        raise DecodeError("image data does not fit the size in the header")
+    rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
+    if rows[:, 0].max() > 4:
+        raise DecodeError(f"bad filter type {rows[:, 0].max()}")
+    if rows[:, 0].max() > 2:
+        return _unfilter_diagonals(rows, width, height, bpp)
     out = np.zeros((height, stride), dtype=np.uint8)
     prev = np.zeros(stride, dtype=np.uint8)
     for y in range(height):
         ftype, line = rows[y, 0], rows[y, 1:]
         if ftype == 0:
-            cur = line.copy()
+            cur = line
         elif ftype == 1:
             cur = (np.cumsum(line.reshape(width, bpp).astype(np.int64), axis=0) % 256).astype(np.uint8).reshape(stride)
-        elif ftype == 2:
-            cur = (line.astype(np.uint16) + prev).astype(np.uint8)
-        elif ftype in (3, 4):
-            cur = bytearray(stride)
-            lb, pb = line.tobytes(), prev.tobytes()
-            for i in range(stride):
-                a = cur[i - bpp] if i >= bpp else 0
-                b = pb[i]
-                if ftype == 3:
-                    cur[i] = (lb[i] + ((a + b) >> 1)) & 0xFF
-                else:
-                    c = pb[i - bpp] if i >= bpp else 0
-                    cur[i] = (lb[i] + _paeth(a, b, c)) & 0xFF
-            cur = np.frombuffer(bytes(cur), dtype=np.uint8)
         else:
-            raise DecodeError(f"bad filter type {ftype}")
+            cur = line + prev
         out[y] = cur
         prev = cur
     return out
@@ -82,6 +87,8 @@ def decode_png(data: bytes) -> np.ndarray:
         body = data[pos + 8:pos + 8 + length]
         if len(body) < length or pos + 12 + length > len(data):
             raise DecodeError("truncated chunk")
+        if zlib.crc32(ctype + body) != int.from_bytes(data[pos + 8 + length:pos + 12 + length], "big"):
+            raise DecodeError("bad chunk checksum")
         if ctype == b"IHDR":
             width, height, depth, color, _, _, interlace = struct.unpack(">IIBBBBB", body)
             if depth != 8 or color not in PNG_CHANNELS or interlace != 0:
