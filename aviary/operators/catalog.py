@@ -16,7 +16,8 @@ from aviary.functions.text import empty_to_null, percent_decode, plus_to_space
 from aviary.session import ensure_checkpoint_dir
 
 DUMP_FIELD_COUNT = 23
-TAKEN_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+TAKEN_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?)$"
+LAST_SECOND = (2**63 - 1) // 1_000_000  # the farthest from 1970 that a timestamp reaches
 
 CATALOG_COLUMNS = [
     "photo_id", "user_id", "user_nick", "date_taken", "date_uploaded", "capture_device",
@@ -36,6 +37,12 @@ def taken_timestamp(text: Column) -> Column:
                                                part[5].cast("decimal(16,6)")))
 
 
+def uploaded_timestamp(text: Column) -> Column:
+    """Epoch seconds as a timestamp, null when they are not a number or beyond what a timestamp holds."""
+    seconds = text.try_cast("bigint")
+    return F.timestamp_seconds(F.when(seconds.between(-LAST_SECOND, LAST_SECOND), seconds))
+
+
 def _field(i: int) -> Column:
     return empty_to_null(F.get(F.col("f"), i))
 
@@ -100,7 +107,7 @@ def project_catalog(first: DataFrame) -> DataFrame:
         _field(1).alias("user_id"),
         percent_decode(_field(2)).alias("user_nick"),
         taken_timestamp(_field(3)).alias("date_taken"),
-        F.timestamp_seconds(_field(4).try_cast("bigint")).alias("date_uploaded"),
+        uploaded_timestamp(_field(4)).alias("date_uploaded"),
         percent_decode(_field(5)).alias("capture_device"),
         plus_to_space(_field(6)).alias("title"),
         _field(7).alias("description"),
@@ -117,16 +124,21 @@ def project_catalog(first: DataFrame) -> DataFrame:
     )
 
 
-def catalog_rows(split: DataFrame) -> DataFrame:
+def catalog_rows(split: DataFrame, where: Column | None = None) -> DataFrame:
     """The de-duplicated catalogue from split dump lines: typed per line, then the first
-    line of each id kept."""
+    line of each id kept.
+
+    Only photos for which ``where`` holds are returned. First lines are chosen among all
+    accepted lines, so the others can go before the shuffle.
+    """
     typed = project_catalog(split.filter(F.col("reason").isNull()))
+    typed = typed if where is None else typed.filter(where)
     return keep_first(split, typed).select(*CATALOG_COLUMNS)
 
 
-def catalog_from_dump(dump: DataFrame) -> DataFrame:
-    """The de-duplicated photo catalogue of a dump (first writer wins per id)."""
-    return catalog_rows(split_dump(dump))
+def catalog_from_dump(dump: DataFrame, where: Column | None = None) -> DataFrame:
+    """The de-duplicated photo catalogue of a dump (first writer wins per id), or the part for which ``where`` holds."""
+    return catalog_rows(split_dump(dump), where)
 
 
 def append_new_photos(catalog_rows: DataFrame, catalog_path: str) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ def utc_instant(text: str) -> Column:
     return F.timestamp_seconds(F.lit(seconds))
 
 
-def filter_photos_by_tag(catalog: DataFrame, pattern: str = "bird,", mode: str = "regex") -> DataFrame:
-    """Photos (not videos) whose tag text matches ``pattern``.
+def has_tag(pattern: str = "bird,", mode: str = "regex") -> Column:
+    """Whether a catalogue row is a photo (not a video) whose tag text matches ``pattern``.
 
     ``regex``: an unanchored, case-sensitive regex search in the raw user_tags text.
     ``exact``: a tag equal to ``pattern``.
@@ -37,14 +38,18 @@ def filter_photos_by_tag(catalog: DataFrame, pattern: str = "bird,", mode: str =
         hit = F.array_contains(F.col("tags"), pattern)
     else:
         raise ValueError(f"unknown tag match mode: {mode!r}")
-    return catalog.filter((F.col("media_type") == "photo") & F.coalesce(hit, F.lit(False))).select(
-        "photo_id", "user_id", "download_url")
+    return (F.col("media_type") == "photo") & F.coalesce(hit, F.lit(False))
+
+
+def filter_photos_by_tag(catalog: DataFrame, pattern: str = "bird,", mode: str = "regex") -> DataFrame:
+    """Photos (not videos) whose tag text matches ``pattern``, see ``has_tag``."""
+    return catalog.filter(has_tag(pattern, mode)).select("photo_id", "user_id", "download_url")
 
 
-def search_photos(catalog: DataFrame, owner=None, tags=None, tag_mode: str = "all", text=None,
-                  min_upload=None, max_upload=None, min_taken=None, max_taken=None,
-                  license=None, media_type=None) -> DataFrame:
-    """Catalogue search with optional ANDed predicates; a null field fails its predicate."""
+def matches_search(owner=None, tags=None, tag_mode: str = "all", text=None,
+                   min_upload=None, max_upload=None, min_taken=None, max_taken=None,
+                   license=None, media_type=None) -> Column:
+    """Whether a catalogue row meets all given predicates; a null field fails its predicate."""
     preds = []
     if owner is not None:
         preds.append(F.col("user_id") == F.lit(owner))
@@ -74,10 +79,12 @@ def search_photos(catalog: DataFrame, owner=None, tags=None, tag_mode: str = "al
         preds.append(F.col("license") == F.lit(license))
     if media_type is not None:
         preds.append(F.col("media_type") == F.lit(media_type))
-    out = catalog
-    for p in preds:
-        out = out.filter(F.coalesce(p, F.lit(False)))
-    return out.select("photo_id", "user_id", "date_uploaded", "title")
+    return functools.reduce(lambda both, p: both & F.coalesce(p, F.lit(False)), preds, F.lit(True))
+
+
+def search_photos(catalog: DataFrame, **predicates) -> DataFrame:
+    """Catalogue rows that meet all ``predicates`` of ``matches_search``."""
+    return catalog.filter(matches_search(**predicates)).select("photo_id", "user_id", "date_uploaded", "title")
 
 
 def photo_locations(catalog: DataFrame) -> DataFrame:

@@ -3,16 +3,16 @@ and returns the job's result as a lazy DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from aviary.operators import catalog as cat
 from aviary.operators import photos, relations
 from aviary.sources.tables import read_table
 
 
-def load_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """The de-duplicated photo catalogue derived from the metadata dump in ``base``."""
-    return cat.catalog_from_dump(read_table(spark, base, "photo_dump"))
+def load_catalog(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
+    """The de-duplicated photo catalogue derived from the metadata dump in ``base``, or the part for which ``where`` holds."""
+    return cat.catalog_from_dump(read_table(spark, base, "photo_dump"), where)
 
 
 def ingest_photo_dump(spark: SparkSession, base: str) -> DataFrame:
@@ -32,14 +32,14 @@ def photo_urls(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_photos_by_tag(spark: SparkSession, base: str, pattern: str = "bird,", mode: str = "regex") -> DataFrame:
     """Photos (not videos) whose tags match ``pattern``: a regex over the tag text, or an exact tag."""
-    return photos.filter_photos_by_tag(load_catalog(spark, base), pattern, mode)
+    return photos.filter_photos_by_tag(load_catalog(spark, base, photos.has_tag(pattern, mode)), pattern, mode)
 
 
 def search_photos(spark: SparkSession, base: str) -> DataFrame:
     """Photos tagged bird or sky, uploaded in 2010-2011, excluding videos."""
-    return photos.search_photos(load_catalog(spark, base), tags=["bird", "sky"], tag_mode="any",
-                                min_upload="2010-01-01 00:00:00", max_upload="2012-01-01 00:00:00",
-                                media_type="photo")
+    wanted = {"tags": ["bird", "sky"], "tag_mode": "any", "min_upload": "2010-01-01 00:00:00",
+              "max_upload": "2012-01-01 00:00:00", "media_type": "photo"}
+    return photos.search_photos(load_catalog(spark, base, photos.matches_search(**wanted)), **wanted)
 
 
 def photo_locations(spark: SparkSession, base: str) -> DataFrame:
