@@ -17,6 +17,9 @@ WIDTH = 64
 CLASS_LABELS = {"bird": 1.0, "park": 0.0}
 
 
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
@@ -37,7 +40,7 @@ def parse_feature_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     key = _strip_ws(F.expr("substring(line, 1, length(line) - length(substring_index(line, ',', -1)) - 1)"))
     text = _strip_ws(after)
     vals = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, r"\s+"))
-    nums = F.transform(vals, lambda v: v.try_cast("double"))
+    nums = F.transform(vals, lambda v: F.when(v.rlike(NUMBER), v.try_cast("double")))
     label = F.coalesce(*[F.when(parent_dir(F.col("file_name")) == k, F.lit(v)) for k, v in CLASS_LABELS.items()])
     out = lines.select("file_name", "line_no", "line", F.when(has_comma, key).alias("key"), label.alias("label"),
                        vals.alias("_v"), nums.alias("_n"))
