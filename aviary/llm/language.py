@@ -84,15 +84,16 @@ def identify(texts: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame
     suffix = summed(["suffix"]).select(F.col("suffix").alias("s"), *[smooth(c, F.lit(e)).alias(f"s_{c}") for c, e in zip(columns, everywhere)])
     domain = summed(["suffix", "domain"]).join(suffix, F.col("suffix").eqNullSafe(F.col("s")))
     domain = domain.select(F.col("domain").alias("d"), *[smooth(c, F.col(f"s_{c}")).alias(f"d_{c}") for c in columns])
-    hosts = of_host.join(domain, F.col("domain").eqNullSafe(F.col("d")))
+    hosts = of_host.where("host is not null").join(domain, F.col("domain").eqNullSafe(F.col("d")))
     hosts = stored(hosts.select(F.col("host").alias("h"), "n", *[F.col(c).alias(f"h_{c}") for c in columns], *[f"d_{c}" for c in columns]), "priors")
 
     told = F.lower(F.regexp_extract("declared", r"^\s*([A-Za-z]+)", 1))
     said = lambda name: F.when(told.isin(names), F.when(told == name, math.log(DECLARED_RIGHT)).otherwise(math.log((1 - DECLARED_RIGHT) / max(1, len(names) - 1)))).otherwise(0.0)
     # a page's own text is taken out of its host's sum, or it would count twice
-    prior = lambda c: (F.greatest(F.col(f"h_{c}") - F.col(c), F.lit(0.0)) + SMOOTHING * F.col(f"d_{c}")) / (F.col("n") - 1 + SMOOTHING)
-    joined = rows.join(hosts, F.col("host").eqNullSafe(F.col("h")))
-    scores = [F.struct((F.log(F.col(c) + 1e-12) + F.log(prior(c) + 1e-12) + said(name)).alias("score"), F.lit(name).alias("name")) for c, name in zip(columns, names)]
+    of_others = lambda c: (F.greatest(F.col(f"h_{c}") - F.col(c), F.lit(0.0)) + SMOOTHING * F.col(f"d_{c}")) / (F.col("n") - 1 + SMOOTHING)
+    prior = dict(zip(columns, [F.coalesce(of_others(c), F.lit(e)) for c, e in zip(columns, everywhere)]))
+    joined = rows.join(hosts, F.col("host") == F.col("h"), "left")
+    scores = [F.struct((F.log(F.col(c) + 1e-12) + F.log(prior[c] + 1e-12) + said(name)).alias("score"), F.lit(name).alias("name")) for c, name in zip(columns, names)]
     scored = joined.select("key", F.array(*scores).alias("scores")).withColumn("best", F.array_max("scores"))
     mass = F.aggregate("scores", F.lit(0.0), lambda sum, s: sum + F.exp(s.score - F.col("best.score")))
     return scored.select("key", F.col("best.name").alias("language"), (1 / mass).alias("confidence"))
