@@ -42,23 +42,26 @@ def fetch_one(url: str, timeout: float, retries: int, backoff: float) -> tuple[s
     return last, None, None
 
 
-def fetch_urls(requests: DataFrame, fetchers: int = 8, timeout: float = 10.0, retries: int = 1,
+def fetch_urls(requests: DataFrame, fetchers: int | None = None, timeout: float = 10.0, retries: int = 1,
                pause: float = 0.0, backoff: float = 0.5) -> DataFrame:
-    """Fetch (key, url) rows; returns (key, url, status, http_status, length, content)."""
+    """Fetch (key, url) rows; returns (key, url, status, http_status, length, content).
+
+    ``fetchers`` tasks fetch at the same time, by default one for each core of the cluster. Each hands
+    over an image before it fetches the next, so it holds one at a time.
+    """
     ship_package(requests.sparkSession)
 
     def run(batches):
         for pdf in batches:
-            rows = []
             for key, url in zip(pdf["key"], pdf["url"]):
                 status, code, body = fetch_one(url, timeout, retries, backoff)
-                rows.append({"key": key, "url": url, "status": status, "http_status": code,
-                             "length": None if body is None else len(body), "content": body})
+                row = {"key": key, "url": url, "status": status, "http_status": code,
+                       "length": None if body is None else len(body), "content": body}
+                yield pd.DataFrame([row], columns=[f.name for f in FETCHED.fields])
                 if pause > 0:
                     time.sleep(pause)
-            yield pd.DataFrame(rows, columns=[f.name for f in FETCHED.fields])
 
-    spread = requests.select("key", "url").repartition(fetchers, "key")
+    spread = requests.select("key", "url").repartition(fetchers or requests.sparkSession.sparkContext.defaultParallelism, "key")
     return spread.mapInPandas(run, FETCHED)
 
 

@@ -143,6 +143,8 @@ def fit_logistic_l2(train: DataFrame, c: float = 1.0, max_iter: int = 50, tol: f
             theta = theta - step
             if np.max(np.abs(step)) < tol:
                 break
+        else:
+            raise RuntimeError(f"no convergence in {max_iter} Newton steps")
     finally:
         data.unpersist()
     return [float(x) for x in theta[:-1]], float(theta[-1])

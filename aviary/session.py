@@ -36,12 +36,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint directory named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there; only when it is unset (local runs and
-    tests) is a fresh scratch folder set.
+    A cluster must name a shared folder there; only a local run without one gets a
+    fresh scratch folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="aviary-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current)
