@@ -4,8 +4,10 @@ A passage of ``length`` bytes counts as repeated if it starts anywhere else. The
 looks at every such window, but moves few of them. Each window is assigned to the smallest hash of
 the short strings in it, its anchor. Equal windows have equal anchors, and neighbouring windows mostly
 share theirs, so a text falls into zones of windows. An anchor that occurs once proves a whole
-zone unique; a zone that occurs twice as it is, repeated. Only the zones in between, at
-the edges of passages, are compared window by window.
+zone unique; a zone that occurs twice as it is, repeated. The zones in between, at the
+edges of passages, are settled by a distributed merge sort: tasks sort the windows of each zone,
+exchange them as front-coded runs, and merge the runs of an anchor without comparing
+again what neighbours are known to share. Equal windows then stand side by side.
 """
 
 from __future__ import annotations
@@ -53,20 +55,94 @@ def zones(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return hashes[at[first]].view(np.int64), np.array(contents, np.uint64).view(np.int64), first, count
 
 
+def common(a: bytes, b: bytes, known: int) -> int:
+    """Number of leading bytes that two strings of one length share; ``known`` of them are not compared again."""
+    if a == b:
+        return len(a)
+    while True:
+        gap = int.from_bytes(a[known : known + 16], "little") ^ int.from_bytes(b[known : known + 16], "little")
+        if gap:
+            return known + ((gap & -gap).bit_length() - 1) // 8
+        known += 16
+
+
+def sorted_runs(zone: bytes, length: int, parts: int) -> Iterator[tuple[int, bytes]]:
+    """(part, run) with the zone's windows in sorted order, equal windows in the same part.
+
+    A run is front-coded: the windows' places in the zone, and then how many bytes each shares with the one
+    before it. The rest of a window is read from the zone itself, as windows overlap.
+    """
+    windows = [zone[i : i + length] for i in range(len(zone) - length + 1)]
+    part = [xxhash.xxh3_64_intdigest(w) % parts for w in windows] if parts > 1 else [0] * len(windows)
+    every = sorted(range(len(windows)), key=windows.__getitem__)
+    for p in set(part):
+        order = [i for i in every if part[i] == p]
+        shared = [0, *(common(windows[i], windows[j], 0) for i, j in zip(order, order[1:]))]
+        yield p, np.array([order, shared], np.min_scalar_type(length)).tobytes()
+
+
+def merge_runs(zones: list[bytes], runs: list[bytes], length: int) -> list[bytearray]:
+    """Merge sorted runs by a loser tree; for each zone, a 1 at every window that has an equal one.
+
+    ``known`` holds how many bytes the head of a run shares with the window merged last. The head that shares more
+    comes first, so only heads that share equally many are compared, from the first unknown byte on.
+    """
+    count = len(zones)
+    codes = [np.frombuffer(r, np.min_scalar_type(length)).reshape(2, -1).tolist() for r in runs]
+    head = [z[order[0] : order[0] + length] for z, (order, _) in zip(zones, codes)]
+    known, at, losers = [0] * count, [0] * count, [-1] * count
+    equal = [bytearray(len(z) - length + 1) for z in zones]
+
+    def rise(run: int) -> int:
+        node = (run + count) // 2
+        while node:
+            other = losers[node]
+            if other < 0:  # the tree is still being filled
+                losers[node] = run
+                return run
+            a, b = known[run], known[other]
+            if a == b >= 0:
+                n = common(head[run], head[other], a)
+                if head[run][n : n + 1] > head[other][n : n + 1]:
+                    known[run], losers[node], run = n, run, other
+                else:
+                    known[other] = n
+            elif a < b:
+                losers[node], run = run, other
+            node //= 2
+        return run
+
+    for run in range(count):
+        first = rise(run)
+    run, before = first, (0, 0)
+    while known[run] >= 0:
+        order, shared = codes[run]
+        i = at[run]
+        if known[run] == length:
+            equal[run][order[i]] = equal[before[0]][before[1]] = 1
+        before = run, order[i]
+        at[run] = i = i + 1
+        if i < len(order):
+            head[run], known[run] = zones[run][order[i] : order[i] + length], shared[i]
+        else:
+            known[run] = -1
+        run = rise(run)
+    return equal
+
+
 def repeated_windows(group: pd.DataFrame, length: int) -> pd.DataFrame:
-    """(anchor, content, first, last) for each run of windows that also occur in another zone of the group."""
-    part, parts = int(group["part"].iloc[0]), group["parts"].to_numpy()
-    counts = [len(t) - length + 1 for t in group["zone"]]
-    marks = np.array([xxhash.xxh3_64_intdigest(t[i : i + length]) for t, n in zip(group["zone"], counts) for i in range(n)], np.uint64)
-    zone = np.repeat(np.arange(len(group)), counts)
-    where = np.arange(len(marks)) - np.repeat(np.cumsum(counts) - counts, counts)
-    mine = np.flatnonzero(marks % parts[zone].astype(np.uint64) == part)
-    _, which, often = np.unique(marks[mine], return_inverse=True, return_counts=True)
-    hit = mine[often[which] > 1]
-    new = np.flatnonzero(np.concatenate([[True], (zone[hit][1:] != zone[hit][:-1]) | (where[hit][1:] != where[hit][:-1] + 1)])) if len(hit) else hit
-    last = np.append(new[1:], len(hit)) - 1 if len(hit) else hit
-    keys = group.iloc[zone[hit[new]]]
-    return pd.DataFrame({"anchor": keys["anchor"].to_numpy(), "content": keys["content"].to_numpy(), "first": where[hit[new]], "last": where[hit[last]]})
+    """(anchor, content, first, last) for each row of windows that also occur in another zone with their anchor."""
+    group = group.sort_values("anchor", ignore_index=True)
+    zones, runs = group["zone"].tolist(), group["run"].tolist()
+    edges = [*np.flatnonzero(np.diff(group["anchor"], prepend=group["anchor"].iloc[0]) != 0).tolist(), len(group)]
+    found = []
+    for a, b in zip([0, *edges], edges):
+        for i, equal in enumerate(merge_runs(zones[a:b], runs[a:b], length), a):
+            if any(equal):
+                steps = np.diff(np.frombuffer(equal, np.int8), prepend=0, append=0)
+                found += [(i, first, end - 1) for first, end in zip(np.flatnonzero(steps == 1).tolist(), np.flatnonzero(steps == -1).tolist())]
+    row, first, last = np.array(found, np.int64).reshape(-1, 3).T
+    return pd.DataFrame({"anchor": group["anchor"].to_numpy()[row], "content": group["content"].to_numpy()[row], "first": first, "last": last})
 
 
 def cut(raw: bytes, runs: list[tuple[int, int]], length: int) -> tuple[bytes, list[dict]]:
@@ -86,7 +162,7 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", len
 
     ``spans`` are the removed runs as (start, end). Strings are judged on the input, overlaps included, within a document as
     well as between documents, and never across their ends. A null text is empty. Of repeated rows each counts as a
-    place of its own, so all of them lose their text. Strings count as equal if two 64-bit hashes of theirs are.
+    place of its own, so all of them lose their text. Zones count as equal if their 64-bit hashes are; windows are compared byte by byte.
     """
     ship_package(docs.sparkSession)
     raw = F.coalesce(F.col(text).cast("string"), F.lit(""))
@@ -114,7 +190,15 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", len
     groups = max(1, -(-contents.count() // ZONES))
     crowds = contents.groupBy("anchor").count().where(F.col("count") > ZONES).select("anchor", F.ceil(F.col("count") / ZONES).cast("int").alias("parts"))
     dealt = texts.join(crowds, "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    dealt = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
+    dealt = dealt.select("anchor", "content", "zone", "parts", F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"))
+
+    def sort(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            runs = [(i, *run) for i, (zone, parts) in enumerate(zip(f["zone"], f["parts"])) for run in sorted_runs(zone, length, parts)]
+            row, part, run = zip(*runs) if runs else ((), (), ())
+            yield f[["anchor", "content", "zone", "group"]].iloc[list(row)].assign(part=np.array(part, np.int32), run=list(run))
+
+    dealt = dealt.mapInPandas(sort, "anchor long, content long, zone binary, group long, part int, run binary")
     edges = dealt.groupBy("group", "part").applyInPandas(lambda g: repeated_windows(g, length), "anchor long, content long, first int, last int")
     whole = contents.where("copies > 1").select("anchor", "content", F.lit(0).alias("first"), (F.col("of.windows") - 1).alias("last"))
     runs = stored(edges.unionByName(whole), "runs")
