@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
     python -m aviary JOB INPUT_FOLDER OUTPUT_PATH [--master local[8]] [--show N]
+    python -m aviary predict_files IMAGE_OR_FOLDER OUTPUT_PATH --model-path MODEL [--method pixels]
     python -m aviary --list
 """
 
@@ -34,6 +35,8 @@ def main(argv=None) -> None:
     parser.add_argument("output", nargs="?", help="where to write the result (must not exist)")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     parser.add_argument("--show", type=int, default=0, help="also print the first N rows")
+    parser.add_argument("--model-path", help="where a training job saves its model, or predict_files finds it")
+    parser.add_argument("--method", help="features that a model uses: histogram or pixels")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -44,6 +47,11 @@ def main(argv=None) -> None:
         return
     if args.job not in registry or not args.input or not args.output:
         parser.error("need a known job, an input folder and an output path (see --list)")
+    options = {k: v for k, v in (("model_path", args.model_path), ("method", args.method)) if v is not None}
+    try:
+        inspect.signature(registry[args.job]).bind(None, args.input, **options)
+    except TypeError as exc:
+        parser.error(f"{args.job}: {exc}")
     from aviary.session import build_session
 
     if args.master:
@@ -52,7 +60,7 @@ def main(argv=None) -> None:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName(f"aviary-{args.job}").getOrCreate()
-    df = registry[args.job](spark, args.input)
+    df = registry[args.job](spark, args.input, **options)
     if args.show:
         df.show(args.show, truncate=80)
     df.write.parquet(args.output)

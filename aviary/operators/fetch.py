@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from aviary.session import ship_package
+from aviary.sources.writers import write_images
 
 FETCHED = StructType([StructField("key", StringType()), StructField("url", StringType()),
                       StructField("status", StringType()), StructField("http_status", IntegerType()),
@@ -73,6 +74,11 @@ def store_fetched(fetched: DataFrame, path: str, partition_by: str | None = None
     w.parquet(path)
 
 
+def fetch_to_files(requests: DataFrame, directory: str, **fetch_args) -> None:
+    """Fetch (key, url) rows and store each image as the file ``<directory>/<key>``; failed fetches leave no file."""
+    write_images(fetch_urls(requests, **fetch_args), directory)
+
+
 def fetch_tagged_images(catalog: DataFrame, pattern: str = "bird,", mode: str = "regex", **fetch_args) -> DataFrame:
     """Photos whose tags match, fetched from their download URL and keyed '<id>.jpg'."""
     from aviary.operators.photos import filter_photos_by_tag

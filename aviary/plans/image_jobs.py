@@ -12,6 +12,7 @@ from aviary.functions.paths import digest_split_value, parent_dir
 from aviary.operators import files as fl
 from aviary.operators import images as im
 from aviary.operators import models as mo
+from aviary.operators import raw_images as raw
 from aviary.sources.tables import read_table
 
 CLASS_LABELS = {"bird": 1.0, "park": 0.0}
@@ -49,7 +50,11 @@ def classify_files(files: DataFrame, weights: list[float], intercept: float = 0.
     if len(weights) != METHODS[method]:
         raise ValueError(f"model has {len(weights)} features; method {method!r} needs {METHODS[method]}")
     h = im.colour_histograms(files).withColumnRenamed("hist", "features")
-    scored = mo.score(h, weights, intercept)
+    return _named(mo.score(h, weights, intercept))
+
+
+def _named(scored: DataFrame) -> DataFrame:
+    """Predictions with their class names; null for files with an error."""
     ok = F.col("error").isNull()
     return scored.select(
         "path", "key", F.when(ok, F.col("prediction")).alias("prediction"),
@@ -58,6 +63,17 @@ def classify_files(files: DataFrame, weights: list[float], intercept: float = 0.
         "error")
 
 
+def predict_files(spark: SparkSession, base: str, model_path: str, method: str = "histogram") -> DataFrame:
+    """Name the class of each raw image file (JPEG, PNG...) under a path, by a saved model.
+
+    ``method`` names the features the model was trained on: ``histogram`` or ``pixels``.
+    """
+    if method not in raw.WIDTHS:
+        raise ValueError(f"unknown feature method: {method!r}")
+    weights, intercept, _ = mo.load_linear_model(spark, model_path, raw.WIDTHS[method])
+    return _named(mo.score(raw.file_features(spark, base, method), weights, intercept))
+
+
 def mean_image_size(spark: SparkSession, base: str) -> DataFrame:
     """Mean size of the decodable images, rounded half to even, and at 20%."""
     return im.mean_image_size(_files(spark, base))
