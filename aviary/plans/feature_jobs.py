@@ -140,7 +140,7 @@ def train_histogram_model(spark: SparkSession, base: str, model_path: str | None
 
     With ``model_path`` the weights and metadata are saved there.
     """
-    rows = split_rows(spark, base).persist()
+    rows = split_rows(spark, base)
     w = mo.fit_logistic_gd(rows.filter(F.col("split") == "train"), steps=100)
     if model_path:
         mo.save_linear_model(spark, model_path, w, 0.0, 0.5)
@@ -151,6 +151,7 @@ def train_pca_model(spark: SparkSession, base: str, model_path: str | None = Non
     """Scaler, ten-component projection and logistic model fitted on train rows as one pipeline."""
     rows = split_rows(spark, base).persist()
     model = mo.fit_pca_model(rows.filter(F.col("split") == "train"))
+    rows.unpersist()
     if model_path:
         model.write().save(model_path)
     scored = mo.score_pipeline(model, rows)
