@@ -10,9 +10,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from aviary.plans import catalog_jobs, feature_jobs, image_jobs, response_jobs, vocabulary_jobs
+from aviary.plans import catalog_jobs, feature_jobs, image_jobs, picture_jobs, response_jobs, vocabulary_jobs
 
-MODULES = (catalog_jobs, vocabulary_jobs, response_jobs, feature_jobs, image_jobs)
+MODULES = (catalog_jobs, vocabulary_jobs, response_jobs, feature_jobs, image_jobs, picture_jobs)
 
 
 def jobs() -> dict:

@@ -32,3 +32,13 @@ def empty_to_null(c: Column) -> Column:
 def normalize_tag(c: Column) -> Column:
     """Tag form used for matching: '+' as space, trimmed, lower-case."""
     return F.lower(F.trim(plus_to_space(c)))
+
+
+def whole_json(text: Column, fields: str) -> Column:
+    """The text parsed as one JSON object with ``fields`` (as in 'name:type, ...'), or null.
+
+    The parser stops after the first value, so the text is read as a list: text or a second
+    value behind the first one shows there.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>")
+    return F.when(F.size(values) == 1, F.get(values, 0))

@@ -3,14 +3,15 @@ descent, maximum likelihood (L-BFGS) with and without an L2 penalty, a
 scale-then-PCA pipeline, scoring with fixed weights, hold-out metrics, and
 saving/loading with metadata.
 
-Scoring and gradients are JVM-side expressions over the ``features`` array;
-each gradient step is one distributed aggregate with one sum per position.
+Scoring is a JVM-side expression over the ``features`` array; each step of a fit is
+one job in which every partition adds up its own gradient with NumPy.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,10 +20,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from aviary.functions.text import whole_json
 from aviary.operators.features import WIDTH
 
 MODEL_CLASS = "aviary.LogisticModel"
@@ -81,30 +83,87 @@ def require_two_classes(train: DataFrame) -> int:
     return r["n"]
 
 
-def fit_logistic_gd(train: DataFrame, steps: int = 100, step_size: float = 1.0, reg: float = 0.0,
-                    width: int = WIDTH, snapshots: dict | None = None) -> list[float]:
-    """Full-batch gradient descent without intercept, step step_size/sqrt(t).
+def descend(train: DataFrame, steps: int, step_size: float = 1.0, reg: float = 0.0, width: int = WIDTH,
+            left_out: Sequence[int] = (-1,)) -> Iterator[np.ndarray]:
+    """Weights after each step of full-batch gradient descent from zero without intercept, step step_size/sqrt(t).
 
-    w <- w*(1 - h*reg) - h * mean((sigmoid(w.x) - y) * x). The training rows are
-    persisted once; each step ships the current weights as literals. Keys of
-    ``snapshots`` name steps whose weights are stored into it along the way.
+    w <- w*(1 - h*reg) - h * mean((sigmoid(w.x) - y) * x). Several fits share each pass over the
+    rows: the one in column i leaves out the rows whose ``fold`` is ``left_out[i]``. Without rows the
+    weights stay zero. The rows are packed into blocks of bytes once and kept; every step is one job
+    that adds up the gradient of each partition.
     """
-    data = train.select("features", "label").persist()
+    fold = F.col("fold") if "fold" in train.columns else F.lit(0)
+    rows = train.filter(F.col("label").isNotNull()).select("features", "label", fold.cast("int").alias("fold"))
+    skipped = np.array(left_out)
+
+    def pack(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"x": [np.stack(pdf["features"]).astype(float).tobytes()], "y": [pdf["label"].to_numpy(float).tobytes()],
+                                    "fold": [pdf["fold"].to_numpy(np.int32).tobytes()]})
+
+    blocks = rows.mapInPandas(pack, "x binary, y binary, fold binary").persist()
+    w = np.zeros((width, len(skipped)))
+
+    def gradients(batches):
+        sums = np.zeros((width + 1, len(skipped)))  # the last row counts the rows
+        for pdf in batches:
+            for x, y, fold in zip(pdf["x"], pdf["y"], pdf["fold"]):
+                x = np.frombuffer(x).reshape(-1, width)
+                used = np.frombuffer(fold, np.int32)[:, None] != skipped
+                with np.errstate(over="ignore"):
+                    error = 1.0 / (1.0 + np.exp(-(x @ w))) - np.frombuffer(y)[:, None]
+                sums += np.vstack([x.T @ (error * used), used.sum(0)])
+        yield pd.DataFrame({"sums": [sums.reshape(-1)]})
+
     try:
-        n = require_two_classes(data)
-        w = np.zeros(width)
         for t in range(1, steps + 1):
             h = step_size / math.sqrt(t)
-            err = f"1D / (1D + exp(-({dot_sql('features', w)}))) - label AS e"
-            sums = data.selectExpr("features", err).selectExpr(
-                *[f"sum(e * features[{i}])" for i in range(width)])
-            g = np.array(sums.first(), dtype=float) / n
-            w = w * (1.0 - h * reg) - h * g
-            if snapshots is not None and t in snapshots:
-                snapshots[t] = [float(x) for x in w]
-        return [float(x) for x in w]
+            total = blocks.mapInPandas(gradients, "sums array<double>").agg(Summarizer.sum(array_to_vector("sums"))).first()[0]
+            if total is None or total.size == 0:
+                total = np.zeros((width + 1, len(skipped)))
+            else:
+                total = total.toArray().reshape(width + 1, -1)
+            w = w * (1.0 - h * reg) - h * total[:-1] / np.maximum(total[-1], 1)
+            yield w
     finally:
-        data.unpersist()
+        blocks.unpersist()
+
+
+def fit_logistic_gd(train: DataFrame, steps: int = 100, step_size: float = 1.0, reg: float = 0.0,
+                    width: int = WIDTH, snapshots: dict | None = None) -> list[float]:
+    """Weights after full-batch gradient descent (see ``descend``).
+
+    Keys of ``snapshots`` name steps whose weights are stored into it along the way.
+    """
+    w = np.zeros((width, 1))
+    for t, w in enumerate(descend(train, steps, step_size, reg, width), 1):
+        if snapshots is not None and t in snapshots:
+            snapshots[t] = w[:, 0].tolist()
+    return w[:, 0].tolist()
+
+
+def cross_validate_steps(train: DataFrame, steps: Sequence[int] = (1, 10, 100), folds: int = 5) -> DataFrame:
+    """Quality of gradient-descent fits by number of steps on folds that they did not see.
+
+    ``train`` holds features, label and ``fold`` (from 0). One row per number of steps and fold, if both
+    the fold and the rest have rows; ``chosen`` marks the number with the least mean log loss, fewer
+    steps first. All folds are fitted in the same passes.
+    """
+    fits = {t: w for t, w in enumerate(descend(train, max(steps), left_out=range(folds)), 1) if t in steps}
+    weights = train.sparkSession.createDataFrame(
+        [(t, k, w[:, k].tolist()) for t, w in fits.items() for k in range(folds)], "steps int, fold int, weights array<double>")
+    margin = F.aggregate(F.zip_with("features", "weights", lambda x, w: x * w), F.lit(0.0), lambda total, x: total + x)
+    scored = train.filter(F.col("label").isNotNull()).join(F.broadcast(weights), "fold").select("steps", "fold", "label", margin.alias("margin"))
+    by_fold = scored.groupBy("steps", "fold").agg(
+        F.count(F.lit(1)).alias("fold_rows"),
+        F.avg(((F.col("margin") > 0) == (F.col("label") == 1.0)).cast("double")).alias("accuracy"),
+        F.avg(log_loss(F.col("margin"), F.col("label"))).alias("log_loss"))
+    same_steps = Window.partitionBy("steps")
+    rated = by_fold.withColumn("fit_rows", F.sum("fold_rows").over(same_steps) - F.col("fold_rows")).filter(F.col("fit_rows") > 0)
+    rated = rated.withColumn("mean_loss", F.avg("log_loss").over(same_steps))
+    best = F.min(F.struct("mean_loss", "steps")).over(Window.partitionBy())["steps"]
+    return rated.select("steps", "fold", "fit_rows", "fold_rows", "accuracy", "log_loss", (F.col("steps") == best).alias("chosen"))
 
 
 def fit_logistic_ml(train: DataFrame, fit_intercept: bool, reg_param: float = 0.0,
@@ -228,6 +287,24 @@ def read_model_metadata(spark, path_glob: str) -> DataFrame:
     return spark.read.schema("class string, version string, numFeatures int, numClasses int").json(f"{path_glob}/metadata")
 
 
+def check_models(saved: DataFrame) -> DataFrame:
+    """Metadata of a table of saved models, and whether each is ``usable``: all its weights are there, as many as it says."""
+    meta = whole_json(F.col("metadata"), "class:string,version:string,numFeatures:int,numClasses:int")
+    whole = (F.col("num_features") == F.size("weights")) & ~F.exists("weights", lambda w: w.isNull())
+    read = saved.select("*", meta["class"].alias("model_class"), meta["version"].alias("version"),
+                        meta["numFeatures"].alias("num_features"), meta["numClasses"].alias("num_classes"))
+    return read.select("model_id", "path", "model_class", "version", "num_features", "num_classes",
+                       F.when(F.col("weights").isNotNull(), F.size("weights")).alias("weight_count"),
+                       F.coalesce(whole, F.lit(False)).alias("usable"))
+
+
+def newest_model(saved: DataFrame, width: int) -> tuple[list[float], float, float] | None:
+    """Weights, intercept and threshold of the latest usable model with ``width`` features, or None."""
+    fit = check_models(saved).filter(F.col("usable") & (F.col("num_features") == width)).select("model_id")
+    row = saved.join(fit, "model_id", "left_semi").orderBy(F.desc("saved_at"), F.desc("model_id")).first()
+    return row and (list(row["weights"]), row["intercept"], row["threshold"])
+
+
 def load_linear_model(spark, path: str, expected_features: int | None = WIDTH) -> tuple[list[float], float, float]:
     meta = read_model_metadata(spark, path).first()
     if expected_features is not None and meta["numFeatures"] != expected_features:

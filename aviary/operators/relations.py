@@ -194,3 +194,14 @@ def upsert_catalog(changed: DataFrame, catalog_path: str, out_path: str) -> None
         .withColumn("tags", F.col("t2")).withColumn("title", F.col("ti2")).withColumn("description", F.col("d2")) \
         .drop("t2", "ti2", "d2").select(*current.columns)
     keep.unionByName(updated).write.mode("errorifexists").parquet(out_path)
+
+
+ICON_HOST = ".photoshare.test/"
+
+
+def owner_icon_urls(users: DataFrame) -> DataFrame:
+    """Each user's icon URL; the default icon where the profile names no icon server."""
+    server = F.max("icon_server").alias("server")
+    own = F.concat(F.lit("http://photos"), F.col("server").cast("string"), F.lit(f"{ICON_HOST}buddyicons/"), "user_id", F.lit(".jpg"))
+    return users.groupBy("user_id").agg(server).select(
+        "user_id", F.when(F.col("server") > 0, own).otherwise(F.lit(f"http://www{ICON_HOST}images/buddyicon.jpg")).alias("icon_url"))

@@ -120,6 +120,11 @@ def user_contacts(spark: SparkSession, base: str) -> DataFrame:
     return relations.user_contacts(read_table(spark, base, "users"))
 
 
+def owner_icon_urls(spark: SparkSession, base: str) -> DataFrame:
+    """The icon URL of every user, or the default icon."""
+    return relations.owner_icon_urls(read_table(spark, base, "users"))
+
+
 def find_users(spark: SparkSession, base: str) -> DataFrame:
     """Look up every user by upper-cased username and by e-mail."""
     users = read_table(spark, base, "users")

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aviary.functions.paths import digest_split_value
 from aviary.operators import features as fe
 from aviary.operators import models as mo
+from aviary.session import new_scratch_path
+from aviary.sources import files, writers
 from aviary.sources.tables import read_table
 
 SEED = 42
 TRAIN_PERCENT = 70
+SEPARATORS = {"space": " ", "comma": ","}
 
 
 def parsed_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -98,6 +102,12 @@ def train_logistic_gd(spark: SparkSession, base: str, steps: int = 100) -> DataF
     return mo.weight_rows(spark, w)
 
 
+def cross_validate_steps(spark: SparkSession, base: str) -> DataFrame:
+    """Choose 1, 10 or 100 gradient steps by five-fold cross-validation on the train split."""
+    fold = F.pmod(digest_split_value(SEED, F.col("key")), F.lit(5)).cast("int")
+    return mo.cross_validate_steps(_train(spark, base).withColumn("fold", fold))
+
+
 def model_coefficients(spark: SparkSession, base: str) -> DataFrame:
     """Weights of the one-step gradient model: mean((label - 0.5) * x) per position."""
     return train_logistic_gd(spark, base, steps=1)
@@ -141,12 +151,32 @@ def train_histogram_model(spark: SparkSession, base: str, model_path: str | None
     With ``model_path`` the weights and metadata are saved there.
     """
     rows = split_rows(spark, base)
-    w = mo.fit_logistic_gd(rows.filter(F.col("split") == "train"), steps=100)
+    train = rows.filter(F.col("split") == "train")
+    mo.require_two_classes(train)
+    w = mo.fit_logistic_gd(train, steps=100)
     if model_path:
         mo.save_linear_model(spark, model_path, w, 0.0, 0.5)
     return mo.split_metrics(mo.score(rows, w)).select("split", "rows", "accuracy")
 
 
+def read_model_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """What each saved model says of itself, and whether its weights agree."""
+    return mo.check_models(read_table(spark, base, "saved_models"))
+
+
+def write_feature_matrix(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the valid histograms as text without keys, by class and separator, and read them back.
+
+    ``path`` must be new; by default the files go to a fresh folder under the checkpoint folder.
+    """
+    path = path or new_scratch_path(spark, "feature-matrix")
+    class_name = F.coalesce(*[F.when(F.col("label") == v, F.lit(k)) for k, v in fe.CLASS_LABELS.items()])
+    rows = fe.valid_rows(parsed_lines(spark, base)).select(class_name.alias("class"), "features")
+    for name, sep in SEPARATORS.items():
+        writers.write_feature_matrix(rows, f"{path}/separator={name}", sep, partition_by="class")
+    return files.read_feature_classes(spark, path)
+
+
 def train_pca_model(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Scaler, ten-component projection and logistic model fitted on train rows as one pipeline."""
     rows = split_rows(spark, base).persist()

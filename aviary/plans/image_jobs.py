@@ -166,7 +166,7 @@ def train_pixel_model(spark: SparkSession, base: str, seed: int = SEED, solver:
     else:
         raise ValueError(f"unknown solver: {solver!r}")
     if model_path:
-        mo.save_linear_model(spark, model_path, w, b, 0.5)
+        mo.save_linear_model(spark, model_path, [x / 255 for x in w], b, 0.5)  # saved models take values 0-255
     return mo.split_metrics(scored).select("split", "rows", "accuracy")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +57,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
+def new_scratch_path(spark: SparkSession, name: str) -> str:
+    """A path under the shared checkpoint directory that nothing uses yet."""
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
 _SHIPPED: set[str] = set()
 
 

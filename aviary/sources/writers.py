@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+import re
+import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,26 +25,35 @@ def write_feature_matrix(rows: DataFrame, path: str, sep: str = " ", partition_b
 
 
 def write_images(images: DataFrame, directory: str, prefix: str = "", key_col: str = "key",
-                 content_col: str = "content") -> None:
-    """Store each row's bytes as its own file ``<directory>/<prefix><key>``.
+                 content_col: str = "content", folder_col: str | None = None) -> None:
+    """Store each row's bytes as its own file ``<directory>/<prefix><key>``, or in the subfolder that ``folder_col`` names.
 
     Runs on executors through Arrow's file systems (local or mounted shared
-    folders, object stores); the file name is reduced to its base name, so a key
+    folders, object stores); names are reduced to their last part, so a key
     can never point outside ``directory``, and an existing file is left as it is.
+    A file gets its name once it is complete, so a lost task leaves no half picture behind.
     """
-    def write_partition(rows):
-        from pyarrow import fs
+    uri = re.sub("^file:/+", "/", directory)
+    filesystem, root = fs.FileSystem.from_uri(uri)
+    filesystem.create_dir(root, recursive=True)
 
-        filesystem, root = fs.FileSystem.from_uri(directory)
-        filesystem.create_dir(root, recursive=True)
-        for r in rows:
-            if r[content_col] is None or r[key_col] is None:
+    def write_partition(rows):
+        filesystem, root = fs.FileSystem.from_uri(uri)
+        made = set()
+        for key, content, *folder in rows:
+            if content is None or key is None:
                 continue
-            name = prefix + posixpath.basename(str(r[key_col]).replace("\\", "/"))
-            target = f"{root}/{name}"
+            parts = [posixpath.basename(str(p).replace("\\", "/")) for p in (*folder, prefix + posixpath.basename(str(key).replace("\\", "/")))]
+            target = "/".join([root, *parts])
             if filesystem.get_file_info(target).type != fs.FileType.NotFound:
                 continue
-            with filesystem.open_output_stream(target) as out:
-                out.write(bytes(r[content_col]))
-
-    images.select(key_col, content_col).foreachPartition(write_partition)
+            parent = posixpath.dirname(target)
+            if parent not in made:
+                filesystem.create_dir(parent, recursive=True)
+                made.add(parent)
+            unfinished = f"{parent}/.{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(unfinished) as out:
+                out.write(bytes(content))
+            filesystem.move(unfinished, target)
+
+    images.select(key_col, content_col, *([folder_col] if folder_col else [])).foreachPartition(write_partition)
