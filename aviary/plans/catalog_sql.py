@@ -214,7 +214,14 @@ FROM accepted a JOIN photo_dump l USING (file_name, line_no)
 GROUP BY photo_id HAVING count(*) > 1
 """
 
+OWNER_ICONS_SQL = """
+SELECT DISTINCT user_id, CASE WHEN icon_server > 0 THEN 'http://photos' || icon_server || '.photoshare.test/buddyicons/' || user_id || '.jpg'
+                              ELSE 'http://www.photoshare.test/images/buddyicon.jpg' END AS icon_url
+FROM users
+"""
+
 ORACLE_SQL = {
+    "owner_icon_urls": OWNER_ICONS_SQL,
     "ingest_photo_dump": PHOTO_CATALOG_SQL,
     "photo_locations": PHOTO_LOCATIONS_SQL,
     "filter_photos_by_tag": TAGGED_BIRD_PHOTOS_SQL,

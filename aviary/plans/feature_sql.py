@@ -119,7 +119,20 @@ LEFT JOIN scored s ON s.label = l.label AND s.prediction = p.prediction
 GROUP BY l.label, p.prediction
 """
 
+SAVED_MODELS_SQL = """
+SELECT model_id, path, m ->> 'class' AS model_class, m ->> 'version' AS version, n AS num_features,
+       CAST(m ->> 'numClasses' AS INTEGER) AS num_classes, CAST(len(weights) AS INTEGER) AS weight_count,
+       coalesce(n = len(weights) AND list_count(weights) = len(weights), false) AS usable
+FROM (SELECT *, CAST(m ->> 'numFeatures' AS INTEGER) AS n FROM (SELECT *, CASE WHEN json_valid(metadata) THEN metadata END AS m FROM saved_models))
+"""
+
+FEATURE_MATRIX_SQL = LABELLED_LINES_CTE + """
+SELECT CASE label WHEN 1 THEN 'bird' ELSE 'park' END AS class, separator, features FROM valid, (VALUES ('space'), ('comma')) s(separator)
+"""
+
 ORACLE_SQL = {
+    "read_model_metadata": SAVED_MODELS_SQL,
+    "write_feature_matrix": FEATURE_MATRIX_SQL,
     "labelled_histograms": LABELLED_HISTOGRAMS_SQL,
     "feature_rejects": FEATURE_REJECTS_SQL,
     "feature_means": CLASS_POSITION_MEANS_SQL,

@@ -23,7 +23,23 @@ SELECT 'gallery', NULL, NULL, CAST(r.s AS INTEGER), CASE WHEN r.s = 0 THEN 'main
 FROM range(0, 1096, 15) r(s)
 """
 
+OUTSTANDING_REQUESTS_SQL = """
+WITH planned AS (
+  SELECT DISTINCT CASE list_name WHEN 'birds' THEN 'bird' ELSE 'park' END AS category, trim(term) AS term, CAST(r.s AS INTEGER) AS start,
+         'v=1.0&q=' || replace(url_encode(trim(term)), '%20', '+') || '&start=' || r.s AS params
+  FROM vocab_terms, range(0, 60, 4) r(s) WHERE list_name IN ('birds', 'parks') AND trim(term) <> ''
+), tries AS (
+  SELECT category, url_decode(replace(regexp_extract(params, '(^|&)q=([^&]*)', 2), '+', ' ')) AS term,
+         TRY_CAST(regexp_extract(params, '(^|&)start=([^&]*)', 2) AS INTEGER) AS start, count(*) AS attempts, max(fetched_at) AS last_attempt,
+         bool_or(coalesce(json_type(CASE WHEN json_valid(body) THEN body END, '$.responseData') <> 'NULL', false)) AS answered
+  FROM responses WHERE service = 'image_search' GROUP BY ALL
+)
+SELECT p.*, coalesce(t.attempts, 0) AS attempts, t.last_attempt FROM planned p LEFT JOIN tries t USING (category, term, start)
+WHERE NOT coalesce(t.answered, false)
+"""
+
 ORACLE_SQL = {
+    "outstanding_search_requests": OUTSTANDING_REQUESTS_SQL,
     "read_vocabulary": VOCABULARY_LINES_SQL,
     "vocabulary_summary": VOCABULARY_SUMMARY_SQL,
     "plan_search_requests": SEARCH_REQUEST_PLAN_SQL,

@@ -4,13 +4,13 @@ the small tables with nulls, repeated rows and repeated keys."""
 import pytest
 
 from aviary.compare import diff_rows
-from aviary.plans import catalog_jobs, catalog_sql, feature_jobs, feature_sql, image_jobs, image_sql
+from aviary.plans import catalog_jobs, catalog_sql, feature_jobs, feature_sql, image_jobs, image_sql, picture_jobs, picture_sql
 from aviary.plans import response_jobs, response_sql, vocabulary_jobs, vocabulary_sql
 from tests.conftest import duck
 
 CASES = [(jobs, name, sql) for jobs, sqlm in ((catalog_jobs, catalog_sql), (feature_jobs, feature_sql),
                                             (vocabulary_jobs, vocabulary_sql), (response_jobs, response_sql),
-                                            (image_jobs, image_sql))
+                                            (image_jobs, image_sql), (picture_jobs, picture_sql))
          for name, sql in sqlm.ORACLE_SQL.items()]
 
 
