@@ -9,11 +9,11 @@ extension, photo/video marker). Lines are never quoted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aviary.functions.text import empty_to_null, percent_decode, plus_to_space
-from aviary.session import ensure_checkpoint_dir
 
 DUMP_FIELD_COUNT = 23
 TAKEN_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?)$"
@@ -141,54 +141,38 @@ def catalog_from_dump(dump: DataFrame, where: Column | None = None) -> DataFrame
     return catalog_rows(split_dump(dump), where)
 
 
-def append_new_photos(catalog_rows: DataFrame, catalog_path: str) -> int:
-    """Append to the Parquet catalogue at ``catalog_path`` only ids it does not hold.
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> int:
+    """Append to the Parquet table at ``path`` the rows whose keys it does not hold; returns how many.
 
-    Re-running with the same input adds nothing. Plain Parquet has no
-    transactions, so one writer at a time. Returns the number of rows appended.
+    Re-running with the same input adds nothing. Plain Parquet has no transactions, so one writer at
+    a time. The rows are counted while they are written.
     """
-    spark = catalog_rows.sparkSession
-    ensure_checkpoint_dir(spark)
     try:
-        existing = spark.read.parquet(catalog_path).select("photo_id")
-        new_rows = catalog_rows.join(existing, "photo_id", "left_anti")
-    except Exception as exc:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        rows = rows.join(rows.sparkSession.read.parquet(path).select(*keys), keys, "left_anti")
+    except AnalysisException as exc:  # the table does not exist yet
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        new_rows = catalog_rows
-    new_rows = new_rows.checkpoint(eager=True)
-    n = new_rows.count()
-    if n:
-        new_rows.write.mode("append").parquet(catalog_path)
-    return n
+    added = Observation()
+    rows.observe(added, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    return added.get["rows"]
+
+
+def append_new_photos(catalog_rows: DataFrame, catalog_path: str) -> int:
+    """Append to the catalogue only photo ids that it does not hold; returns how many."""
+    return append_new(catalog_rows, catalog_path, ["photo_id"])
 
 
 def append_rejects(rejects: DataFrame, quarantine_path: str) -> int:
-    """Append rejected lines to the quarantine, keyed by (file_name, line_no)."""
-    spark = rejects.sparkSession
-    ensure_checkpoint_dir(spark)
-    try:
-        seen = spark.read.parquet(quarantine_path).select("file_name", "line_no")
-        rejects = rejects.join(seen, ["file_name", "line_no"], "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    rejects = rejects.dropDuplicates(["file_name", "line_no"]).checkpoint(eager=True)
-    n = rejects.count()
-    if n:
-        rejects.write.mode("append").parquet(quarantine_path)
-    return n
+    """Append rejected lines to the quarantine, keyed by (file_name, line_no); returns how many."""
+    keys = ["file_name", "line_no"]
+    return append_new(rejects.dropDuplicates(keys), quarantine_path, keys)
 
 
 def ingest_dump(dump: DataFrame, catalog_path: str, quarantine_path: str) -> dict:
     """Load a dump into the catalogue table and its rejects into the quarantine."""
-    split = split_dump(dump).persist()
-    try:
-        added = append_new_photos(catalog_rows(split), catalog_path)
-        rejected = append_rejects(dump_rejects(split), quarantine_path)
-    finally:
-        split.unpersist()
-    return {"added": added, "rejected": rejected}
+    split = split_dump(dump)
+    return {"added": append_new_photos(catalog_rows(split), catalog_path),
+            "rejected": append_rejects(dump_rejects(split), quarantine_path)}
 
 
 PHOTO_SIZE_CODES = ["s", "t", "m", "z", "b"]

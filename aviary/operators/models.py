@@ -117,13 +117,14 @@ def descend(train: DataFrame, steps: int, step_size: float = 1.0, reg: float = 0
         yield pd.DataFrame({"sums": [sums.reshape(-1)]})
 
     try:
+        empty = blocks.isEmpty()
         for t in range(1, steps + 1):
+            if empty:
+                yield w
+                continue
             h = step_size / math.sqrt(t)
             total = blocks.mapInPandas(gradients, "sums array<double>").agg(Summarizer.sum(array_to_vector("sums"))).first()[0]
-            if total is None or total.size == 0:
-                total = np.zeros((width + 1, len(skipped)))
-            else:
-                total = total.toArray().reshape(width + 1, -1)
+            total = total.toArray().reshape(width + 1, -1)
             w = w * (1.0 - h * reg) - h * total[:-1] / np.maximum(total[-1], 1)
             yield w
     finally:

@@ -127,10 +127,16 @@ def photo_tags(catalog: DataFrame) -> DataFrame:
 
 
 def user_tag_counts(catalog: DataFrame) -> DataFrame:
-    """Each owner's distinct tags with photo counts and a 1-based rank (count desc, tag asc)."""
+    """Each owner's distinct tags with photo counts and a 1-based rank (count desc, tag asc).
+
+    The tags of all owners are numbered in one order and an owner's rank counts from the
+    owner's first, so no task has to hold all tags of one owner.
+    """
     counts = photo_tags(catalog).groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("user_id").orderBy(F.desc("count"), F.asc("tag"))
-    return counts.withColumn("rank", F.row_number().over(w))
+    placed = global_positions(counts.withColumn("_most_first", -F.col("count")), ["user_id", "_most_first", "tag"])
+    first = placed.groupBy(F.col("user_id").alias("_owner")).agg(F.min("position").alias("_first"))
+    ranked = placed.join(first, F.col("user_id").eqNullSafe(F.col("_owner")))
+    return ranked.select("user_id", "tag", "count", (F.col("position") - F.col("_first") + 1).cast("int").alias("rank"))
 
 
 def related_tags(catalog: DataFrame, top: int = 10) -> DataFrame:

@@ -124,7 +124,9 @@ def test_one_class_training_is_refused(spark):
     # made-up single-class rows for the test
     df = spark.createDataFrame([([1.0, 2.0], 1.0), ([0.5, 0.1], 1.0)], "features array<double>, label double")
     with pytest.raises(ValueError):
-        mo.fit_logistic_gd(df, steps=1, width=2)
+        mo.fit_logistic_ml(df, fit_intercept=False)
+    with pytest.raises(ValueError):
+        mo.fit_logistic_l2(df)
 
 
 def test_training_jobs_save_reloadable_models(spark, sf001, tmp_path):

@@ -7,7 +7,7 @@ from aviary.__main__ import jobs
 # Jobs that fit models while being built; their plans are checked through their parts.
 FITTING = {"train_logistic_gd", "model_coefficients", "train_logistic_lbfgs", "train_logistic_l2",
            "train_histogram_model", "train_pca_model", "compare_models", "pca_project", "standard_scale",
-           "train_pixel_model", "filter_clean_images", "image_holdout_accuracy", "resize_to_mean"}
+           "train_pixel_model", "filter_clean_images", "cross_validate_steps", "image_holdout_accuracy", "resize_to_mean"}
 
 
 @pytest.mark.parametrize("name", sorted(set(jobs()) - FITTING))
