@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from aviary.operators import catalog as cat
-from aviary.operators import photos, relations
+from aviary.operators import fetch, photos, relations
+from aviary.session import new_scratch_path
 from aviary.sources.tables import read_table
+from aviary.sources.writers import write_images
 
 
 def load_catalog(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
@@ -151,11 +153,17 @@ def apply_tag_edits(spark: SparkSession, base: str) -> DataFrame:
     return relations.apply_tag_edits(load_catalog(spark, base), read_table(spark, base, "tag_edits"))
 
 
-def fetch_tagged_images(spark: SparkSession, base: str) -> DataFrame:
-    """Fetch the images of photos tagged 'bird,' (regex); one row per URL with its status."""
-    from aviary.operators.fetch import fetch_tagged_images as fetch
+def fetch_tagged_images(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Fetch the images of photos tagged 'bird,' (regex) and store each as a file; one row per URL with its status.
 
-    return fetch(load_catalog(spark, base), "bird,", "regex", timeout=5.0, retries=1)
+    ``folder`` must be new; by default it is a fresh folder under the shared checkpoint folder.
+    """
+    folder = folder or new_scratch_path(spark, "tagged-images")
+    found = fetch.fetch_tagged_images(load_catalog(spark, base), "bird,", "regex", timeout=5.0, retries=1)
+    fetch.store_fetched(found, f"{folder}/fetched")
+    fetched = spark.read.parquet(f"{folder}/fetched")
+    write_images(fetched, f"{folder}/images")
+    return fetched
 
 
 def dump_revisions(spark: SparkSession, base: str) -> DataFrame:
