@@ -4,8 +4,8 @@ import pytest
 
 from aviary.__main__ import jobs
 
-# Jobs that fit models while being built; their plans are checked through their parts.
-FITTING = {"train_logistic_gd", "model_coefficients", "train_logistic_lbfgs", "train_logistic_l2",
+# Jobs that fit models while being built or are given one; their plans are checked through their parts.
+FITTING = {"predict_files", "train_logistic_gd", "model_coefficients", "train_logistic_lbfgs", "train_logistic_l2",
            "train_histogram_model", "train_pca_model", "compare_models", "pca_project", "standard_scale",
            "train_pixel_model", "filter_clean_images", "cross_validate_steps", "image_holdout_accuracy", "resize_to_mean"}
 
