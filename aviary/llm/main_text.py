@@ -24,70 +24,76 @@ BLOCKS = set(
     "header hgroup hr html li main menu nav ol p pre search section summary table tbody tfoot thead tr ul".split()
 )
 #: Elements that never hold the article's text.
-DROPPED = set("aside button canvas datalist dialog footer form head iframe input label menu nav noscript object script search select style svg template textarea title".split())
+DROPPED = set("aside button canvas datalist dialog footer head iframe input label menu nav noscript object script search select style svg template textarea title".split())
 DROPPED_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-#: Words in class and id attributes that mark menus, notices, adverts and comments.
+#: Words in class and id attributes that mark menus, notices, adverts and comments, or what goes round or beside them.
 DROPPED_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr masthead menu modal nav "
     "navbar navigation newsletter notice notices popup promo promoted promotion related replies reply respond share sharing sidebar social sponsor "
     "sponsored subscribe subscription toolbar widget".split()
 )
+#: Marks of parts that often outgrow the article.
+LONG_NAMES = set("comment comments consent cookie cookies disqus gdpr replies reply respond".split())
+#: A mark is wrong if its elements have so many times the text that no mark covers; the second number is for
+#: LONG_NAMES, and for elements beside an <article>.
+WRONG_FROM, LONG_WRONG_FROM = 3, 20
 KEPT = {"html", "body", "main", "article"}
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table", "menu"}
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+NEVER = ("never",)
+
+
+def marks(tag: str, attributes: list) -> frozenset:
+    """What speaks against an element: each class or id with a word of DROPPED_NAMES, as its words, a role, ``hidden``, or a form."""
+    if tag in KEPT:
+        return frozenset()
+    found = [("<form>",)] if tag == "form" else []
+    for name, value in attributes:
+        if name == "hidden" or name == "role" and value in DROPPED_ROLES:
+            found.append((f"{name}=", value))
+        elif name in ("class", "id") and value:
+            for one in value.split():
+                words = tuple(w.lower() for w in NAME.findall(one))
+                if not DROPPED_NAMES.isdisjoint(words):
+                    found.append(words)
+    return frozenset(found)
+
+
 class Node:
-    __slots__ = ("tag", "parent", "items", "link", "chars", "link_chars", "tags", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "items", "link", "marks", "chars", "link_chars", "tags", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: Node | None):
-        self.tag, self.parent, self.items = tag, parent, []
+    def __init__(self, tag: str, parent: Node | None, marks: frozenset = frozenset()):
+        self.tag, self.parent, self.items, self.marks = tag, parent, [], marks
         self.link = tag == "a" or bool(parent and parent.link)
 
 
 class Page(HTMLParser):
-    """Builds the tree of a page without the elements that never hold its text."""
+    """Builds the tree of a page. Elements that never hold its text are in it until ``prune``, as they end like any others."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
-        self.skipped: list[str] = []  # open tags from the outermost dropped one on
 
-    def dropped(self, tag: str, attributes: list) -> bool:
-        if tag in KEPT:
-            return False
-        if tag in DROPPED:
-            return True
+    def dropped(self, tag: str) -> bool:
         if tag == "header":  # a page's header, not that of an article
             node = self.at
             while node and node.tag != "article":
                 node = node.parent
             return node is None
-        for name, value in attributes:
-            if name == "hidden" or name == "role" and value in DROPPED_ROLES:
-                return True
-            if name in ("class", "id") and value and not DROPPED_NAMES.isdisjoint(w.lower() for w in NAME.findall(value)):
-                return True
-        return False
+        return tag in DROPPED
 
     def handle_starttag(self, tag, attrs):
-        if self.skipped:
-            if tag not in VOID:
-                self.skipped.append(tag)
-            return
         if tag in BLOCKS:
             self.end({"p"}, {"button", "td", "th", "table"})
         if tag in ENDS:
             self.end(ENDS[tag], LISTS)
-        if self.dropped(tag, attrs):
-            if tag not in VOID:
-                self.skipped.append(tag)
-            self.at.items.append("\n" if tag in BLOCKS else " ")
-        elif tag in VOID:
-            self.at.items.append("\n" if tag == "hr" else " " if tag == "br" else "")
+        if tag in VOID:
+            self.at.items.append("\n" if tag == "hr" else " " if tag in ("br", "input") else "")
         elif tag not in ("html", "body") or tag == "body" and self.at is self.root:
-            node = Node(tag, self.at)
+            node = Node(tag, self.at, frozenset({NEVER}) if self.dropped(tag) else marks(tag, attrs))
             self.at.items.append(node)
             self.at = node
 
@@ -95,11 +101,7 @@ class Page(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if self.skipped:
-            if tag in self.skipped:
-                while self.skipped.pop() != tag:
-                    pass
-        elif tag not in ("html", "body"):
+        if tag not in ("html", "body"):
             self.end({tag}, {"td", "th"} if tag == "p" else set())
 
     def end(self, tags: set[str], within: set[str]) -> None:
@@ -113,8 +115,7 @@ class Page(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data):
-        if not self.skipped:
-            self.at.items.append(data.replace("\n", " "))
+        self.at.items.append(data.replace("\n", " "))
 
 
 def in_order(root: Node) -> list[Node]:
@@ -126,6 +127,49 @@ def in_order(root: Node) -> list[Node]:
     return nodes
 
 
+def cut(root: Node, wrong: set) -> None:
+    """Take out the elements with a mark that is not in ``wrong``."""
+    for node in in_order(root):
+        node.items = [("\n" if x.tag in BLOCKS else " ") if isinstance(x, Node) and x.marks - wrong else x for x in node.items]
+
+
+def prune(root: Node) -> None:
+    """Leave out what never holds the page's text, and marked elements unless their mark covers most of the text.
+
+    Class names also say what stands beside the text (``has-sidebar``) or how a page was built (``widget-text``),
+    and a form may hold a whole page. All elements with the same mark are judged together, without their links.
+    """
+    cut(root, {m for n in in_order(root) for m in n.marks} - {NEVER})
+    nodes = in_order(root)
+    if not any(n.marks for n in nodes):
+        return
+    plain = {}
+    for n in reversed(nodes):
+        own = 0 if n.link else sum(len("".join(x.split())) for x in n.items if isinstance(x, str))
+        plain[n] = own, own + sum(plain[x][1] for x in n.items if isinstance(x, Node))
+    wrong: set = set()
+    while True:
+        free, in_article = 0, False  # text that no mark covers
+        size: dict = {}
+        state = {None: (False, False, frozenset())}  # covered, within an article, marks of the elements round it
+        for n in nodes:
+            covered, article, outer = state[n.parent]
+            for m in n.marks - wrong - outer:
+                total, beside = size.get(m, (0, True))
+                size[m] = total + plain[n][1], beside and not article
+            covered, article = covered or bool(n.marks - wrong), article or n.tag in ("article", "main")
+            state[n] = covered, article, outer | n.marks if n.marks else outer
+            if not covered:
+                free += plain[n][0]
+                in_article |= article and plain[n][0] > 0
+        limit = lambda m: LONG_WRONG_FROM if size[m][1] and in_article or not LONG_NAMES.isdisjoint(m) else WRONG_FROM
+        over = [m for m in size if size[m][0] > limit(m) * free]
+        if not over:
+            return cut(root, wrong)
+        most = max(size[m][0] for m in over)
+        wrong.update(m for m in over if size[m][0] == most)
+
+
 def weigh(nodes: list[Node]) -> None:
     """Set each node's characters and tags, with those in links, its density and its children's sum."""
     for node in reversed(nodes):
@@ -168,6 +212,7 @@ def main_text(html: str | None) -> str:
     page = Page()
     page.feed(html)
     page.close()
+    prune(page.root)
     nodes = in_order(page.root)
     weigh(nodes)
     best = max(nodes, key=lambda n: n.sum)
@@ -185,7 +230,7 @@ def main_text(html: str | None) -> str:
 def extract_main_texts(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
     """``pages`` with the main text of each whole page in place of its ``html``.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
+    Menus, headers, footers, sidebars, notices, adverts, small forms, scripts, styles and reader
     comments are left out. A null, empty or textless page has an empty text; repeated rows stay.
     """
     ship_package(pages.sparkSession)
