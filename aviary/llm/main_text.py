@@ -38,6 +38,7 @@ LONG_NAMES = set("comment comments consent cookie cookies disqus gdpr replies re
 #: LONG_NAMES, and for elements beside an <article>.
 WRONG_FROM, LONG_WRONG_FROM = 3, 20
 KEPT = {"html", "body", "main", "article"}
+HEAD = set("base link meta noscript script style template title".split())
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table", "menu"}
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -86,6 +87,8 @@ class Page(HTMLParser):
         return tag in DROPPED
 
     def handle_starttag(self, tag, attrs):
+        if self.at.tag == "head" and tag not in HEAD:
+            self.at = self.at.parent
         if tag in BLOCKS:
             self.end({"p"}, {"button", "td", "th", "table"})
         if tag in ENDS:
@@ -115,6 +118,8 @@ class Page(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data):
+        if self.at.tag == "head" and data.strip():
+            self.at = self.at.parent
         self.at.items.append(data.replace("\n", " "))
 
 
