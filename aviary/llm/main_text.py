@@ -227,8 +227,9 @@ def main_text(html: str | None) -> str:
     threshold = min(n.density for n in path)
     chosen = path[max([0, *(i for i, n in enumerate(path) if n.tag == "article")])]
     if chosen.tag != "article":  # sections beside the best one that are as dense as the way to it belong to it
-        while chosen.parent and any(isinstance(x, Node) and x is not chosen and x.chars and x.density >= threshold for x in chosen.parent.items):
-            chosen = chosen.parent
+        for inner, node in zip(path, path[1:]):
+            if any(isinstance(x, Node) and x is not inner and x.chars and x.density >= threshold for x in node.items):
+                chosen = node
     return "\n".join(blocks(chosen))
 
 
