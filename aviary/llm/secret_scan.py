@@ -24,12 +24,24 @@ ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Hexadecimal digests of the usual lengths, UUIDs, and names or numbers joined by signs.
+#: Hexadecimal digests of the usual lengths, UUIDs, and plain numbers, also joined by signs as in dates.
 KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-                   r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+(?:[A-Za-z]+|[0-9]+))*[+/_=-]*)\Z")
+                   r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)\Z")
+#: Letters or digits joined by signs. In paths and names the signs cost tokens without being random.
+JOINED = re.compile(r"[+/_=-]*(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+(?:[A-Za-z]+|[0-9]+))+[+/_=-]*\Z")
+SIGNS = re.compile(r"[+/_=-]+")
 CHARS_PER_TOKEN = 2.0
 
 
+def is_random(word: str, tokens) -> bool:
+    """Whether ``word`` has too few characters for each token."""
+    if JOINED.match(word):
+        parts = SIGNS.sub(" ", word).split()
+        if len(set(map(len, parts))) > 1:  # keys have groups of one length
+            return sum(map(len, parts)) < CHARS_PER_TOKEN * (len(tokens(" ".join(parts))) // 4)
+    return len(word) < CHARS_PER_TOKEN * (len(tokens(word)) // 4)
+
+
 def secret_spans(text: str, tokens) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points by start, then kind; ``tokens`` gives the ids of a string, four bytes each."""
     found = []
@@ -43,7 +55,7 @@ def secret_spans(text: str, tokens) -> list[tuple[str, int, int]]:
         word, (start, end) = m[0], m.span()
         if KNOWN.match(word) or any(a < end and start < b for _, a, b in base):
             continue
-        if len(word) < CHARS_PER_TOKEN * (len(tokens(word)) // 4):
+        if is_random(word, tokens):
             found.append(("random", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
