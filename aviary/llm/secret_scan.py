@@ -8,6 +8,7 @@ service it belongs to. Digests and identifiers of known forms look random too an
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -23,10 +24,15 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Hexadecimal digests of the usual lengths, UUIDs, and plain numbers, also joined by signs as in dates.
-KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-                   r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)\Z")
+LEAST = 20
+LONG = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
+#: Hexadecimal digests of the usual lengths and UUIDs.
+FORMS = ("[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}"
+         "|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}")
+#: These forms, and plain numbers, also joined by signs as in dates.
+KNOWN = re.compile(rf"(?:{FORMS}|[0-9+/_=-]+)\Z")
+#: What lies between the signs of a run.
+PART = re.compile(rf"(?P<known>(?<![A-Za-z0-9])(?:{FORMS})(?![A-Za-z0-9]))|[A-Za-z0-9]+")
 #: Letters or digits joined by signs. In paths and names the signs cost tokens without being random.
 JOINED = re.compile(r"[+/_=-]*(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+(?:[A-Za-z]+|[0-9]+))+[+/_=-]*\Z")
 SIGNS = re.compile(r"[+/_=-]+")
@@ -42,6 +48,33 @@ def is_random(word: str, tokens) -> bool:
     return len(word) < CHARS_PER_TOKEN * (len(tokens(word)) // 4)
 
 
+def random_parts(word: str, tokens) -> list[tuple[int, int]]:
+    """(start, end) of ``word`` if it is random as a whole, or else of its random parts.
+
+    Words of a path or name would hide a key between them. So each part between signs counts by the
+    characters it lacks for its tokens, and neighbours stay together as long as their sum is positive.
+    """
+    if KNOWN.match(word):
+        return []
+    if is_random(word, tokens):
+        return [(0, len(word))]
+    found, lack, most, start, end = [], 0.0, 0.0, 0, 0
+    for m in [*PART.finditer(word), None]:
+        gain = CHARS_PER_TOKEN * (len(tokens(m[0])) // 4) - len(m[0]) if m and not m["known"] else -math.inf
+        if lack + gain <= 0:
+            if end - start >= LEAST and not KNOWN.match(word[start:end]) and is_random(word[start:end], tokens):
+                found.append((start, end))
+            lack = most = 0.0
+            start = end = m.end() if m else 0
+            continue
+        if not lack:
+            start = m.start()
+        lack += gain
+        if lack > most:
+            most, end = lack, m.end()
+    return found
+
+
 def secret_spans(text: str, tokens) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points by start, then kind; ``tokens`` gives the ids of a string, four bytes each."""
     found = []
@@ -52,11 +85,11 @@ def secret_spans(text: str, tokens) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     base = list(found)
     for m in LONG.finditer(text):
-        word, (start, end) = m[0], m.span()
-        if KNOWN.match(word) or any(a < end and start < b for _, a, b in base):
-            continue
-        if is_random(word, tokens):
-            found.append(("random", start, end))
+        start, end = m.span()
+        for a, b in [*sorted((a, b) for _, a, b in base if a < end and start < b), (end, end)]:  # what lies between the others
+            if a - start >= LEAST:
+                found += [("random", start + i, start + j) for i, j in random_parts(text[start:a], tokens)]
+            start = max(start, b)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
