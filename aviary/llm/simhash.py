@@ -184,13 +184,19 @@ def simhash_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", shin
 
 
 def drop_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """One document of each group that ``simhash_groups`` finds: the one with the smallest id.
+    """One document of each group of near copies: the one with the smallest id.
 
-    Of rows that repeat that id, one stays. Documents with a null id are never compared and all stay.
+    Documents that share an id without being near copies are told apart by their texts. Of rows that repeat
+    both, one stays. Documents with a null id are never compared and all stay.
     """
     known = docs.where(F.col(id).isNotNull())
-    groups = simhash_groups(known, id, text, shingle, max_bits)
-    first = unused_name(docs, "kept_id")
-    keep = groups.where(F.col(id) == F.col("component_id")).select(F.col(id).alias(first)).distinct()
-    kept = known.join(keep, known[id] == keep[first], "left_semi").dropDuplicates([id])
+    digest = unused_name(docs, "digest")
+    rows = known.select(F.col(id).cast("long").alias("item"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+    marks = fingerprints(rows, shingle=shingle, name="value")
+    distinct = stored(marks.groupBy("value").agg(F.min(F.struct("item", "digest")).alias("first")), "distinct")
+    classes = components(fingerprint_links(distinct.select(F.col("value").alias("item"), "value"), max_bits))
+    grouped = distinct.join(classes, F.col("value") == F.col("item"), "left").groupBy(F.coalesce("component", "value").alias("class"))
+    keep = stored(grouped.agg(F.min("first").alias("first")).select(F.col("first.item").alias("kept_id"), F.col("first.digest").alias("kept_digest")), "kept")
+    marked = known.withColumn(digest, F.xxhash64(text))
+    kept = marked.join(keep, (marked[id] == keep["kept_id"]) & (marked[digest] == keep["kept_digest"]), "left_semi").dropDuplicates([id, digest]).drop(digest)
     return kept.unionByName(docs.where(F.col(id).isNull()))
