@@ -22,6 +22,7 @@ from aviary.session import ship_package
 
 BUCKETS = 1 << 14
 TRAIN_ROWS = 4000
+LEAST_ROWS = 100
 WEIGHED_TRIPLES = 40  # neighbouring triples repeat each other, so a text counts as at most so many
 SMOOTHING = 5.0  # pages' worth of the level above in each level's prior
 DECLARED_RIGHT = 0.9
@@ -35,14 +36,23 @@ def triples(text: str | None) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", train_rows: int = TRAIN_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log share of each triple in them, from about ``train_rows`` labelled texts chosen by a hash."""
-    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    share = min(1.0, train_rows / max(1, known.count()))
-    rows = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).toPandas()
-    names = sorted(rows["lang"].unique())
+    """All labelled languages, and the log share of each triple in them.
+
+    Each language has an equal share of about ``train_rows`` distinct texts, chosen by a hash, but ``LEAST_ROWS`` at
+    least; one with fewer texts has all of them. Copies of a text count once.
+    """
+    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"))
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count_distinct("hash").alias("n")).collect()}
+    names = sorted(sizes)
     counts = np.full((len(names), BUCKETS), 0.5)
-    for name, t in zip(rows["lang"], rows["text"]):
-        counts[names.index(name)] += np.bincount(triples(t), minlength=BUCKETS)
+    if names:
+        each = max(LEAST_ROWS, train_rows // len(names))
+        shares = labelled.sparkSession.createDataFrame([(k, int(min(1.0, each / n) * (1 << 30))) for k, n in sizes.items()], "lang string, below long")
+        drawn = known.join(F.broadcast(shares), "lang").where(F.pmod("hash", F.lit(1 << 30)) < F.col("below"))
+        rows = drawn.groupBy("lang", "hash").agg(F.min("text").alias("text")).toPandas()
+        at = {name: i for i, name in enumerate(names)}
+        for name, t in zip(rows["lang"], rows["text"]):
+            counts[at[name]] += np.bincount(triples(t), minlength=BUCKETS)
     return names, np.log(counts / counts.sum(1, keepdims=True))
 
 
