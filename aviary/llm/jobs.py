@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aviary.llm import language, main_text, mixing, packing, passages, quality, secret_scan, simhash, vectors
+from aviary.llm import benchmark_overlap, collocations, language, main_text, mixing, packing, passages, quality, ranked_search, secret_scan, simhash, vectors
 from aviary.llm.storage import stored
 from aviary.sources.tables import read_table
 
@@ -81,3 +81,21 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     left = passages.remove_repeated(read_table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda sum, s: sum + s.end - s.start)
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def match_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items whose wording occurs in documents: ten words in a row, or a whole shorter item."""
+    found = benchmark_overlap.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda sum, s: sum + s.end - s.start)
+    digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), digest, (hit > 0).alias("contaminated"))
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
