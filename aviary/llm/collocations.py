@@ -25,7 +25,7 @@ from aviary.session import ship_package
 PAD = "."  # parts pieces, and fills windows; no word has one
 SIGNS = bytes(46 if b in b".,;:!?" or 10 <= b <= 13 else b for b in range(256)).translate(bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode()))
 FILTER_BITS = 1 << 26  # size of the table of frequent words and pairs, whatever the input: 8 MB
-CHUNK = 2_000_000  # words that a task counts at once
+CHUNK = 500_000  # words that a task counts at once
 
 
 class Chunks:
@@ -57,7 +57,7 @@ class Chunks:
         words = list(self.numbers)
         hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
         names = {n: i for i, n in enumerate(dict.fromkeys(self.languages))}
-        language = np.repeat([names[n] for n in self.languages], [len(p) for p in self.parts])
+        language = np.repeat(np.array([names[n] for n in self.languages], np.int32), [len(p) for p in self.parts])
         run = np.concatenate(self.parts), language, words, hashes, list(names)
         self.restart()
         return run
