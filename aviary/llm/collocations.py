@@ -2,8 +2,8 @@
 
 Every word starts one window of the longest length, padded where its phrase can't go on. Only
 these windows are counted; Spark's rollup over their columns adds up the counts of all shorter
-phrases. A phrase can't go on at a sign, or at a pair of words that is too rare in the
-language to be part of any result.
+phrases. A phrase can't go on at a sign, or where its last two or three words are too rare together
+in the language to be part of any result.
 """
 
 from __future__ import annotations
@@ -63,27 +63,40 @@ class Chunks:
         return run
 
 
-def phrase_hashes(number: np.ndarray, language: np.ndarray, hashes: np.ndarray, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word, and for each word with the next one, within the language."""
-    seed = np.array([xxhash.xxh3_64_intdigest(n.encode()) for n in names], np.uint64)[language]
+def phrase_hashes(number: np.ndarray, language: np.ndarray, hashes: np.ndarray, names: list[str]) -> list[np.ndarray]:
+    """A hash for the phrases of one, two and three words that start at each place, within the language."""
     word = hashes[number]
-    one = (word ^ seed) * np.uint64(0x9E3779B97F4A7C15)
-    following = np.append(word[1:], np.uint64(0))
-    two = (one ^ (one >> np.uint64(29)) ^ following) * np.uint64(0xBF58476D1CE4E5B9)
-    return one ^ (one >> np.uint64(32)), two ^ (two >> np.uint64(32))
+    found = [np.array([xxhash.xxh3_64_intdigest(n.encode()) for n in names], np.uint64)[language]]
+    for ahead in range(3):
+        mixed = (found[-1] ^ (found[-1] >> np.uint64(29)) ^ np.append(word[ahead:], np.zeros(ahead, np.uint64))[: len(word)]) * np.uint64(0x9E3779B97F4A7C15)
+        found.append(mixed ^ (mixed >> np.uint64(32)))
+    return found[1:]
 
 
-def frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
+def ahead(flags: np.ndarray, places: int) -> np.ndarray:
+    """``flags`` as seen from ``places`` before; false beyond the end."""
+    return np.append(flags[places:], np.zeros(places, bool))[: len(flags)]
+
+
+def frequent_bits(texts: DataFrame, least: int, pairs: np.ndarray | None = None) -> np.ndarray:
     """Bit table with the hash of every word and pair that occurs ``least`` times in its language.
 
-    Other words and pairs may share a bit. That costs some rows, never a result.
+    With the table of ``pairs``, the same for phrases of three words that are made of frequent pairs.
+    Other phrases may share a bit. That costs some rows, never a result.
     """
+    shared = texts.sparkSession.sparkContext.broadcast(pairs)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
         for number, language, _, hashes, names in Chunks().read(batches):
-            one, two = phrase_hashes(number, language, hashes, names)
-            word = number > 0
-            key, count = np.unique(np.concatenate([one[word], two[word & np.append(word[1:], False)]]), return_counts=True)
+            one, two, three = phrase_hashes(number, language, hashes, names)
+            pair = (number > 0) & ahead(number > 0, 1)
+            if table is None:
+                keys = np.concatenate([one[number > 0], two[pair]])
+            else:
+                pair = pair & has_bit(table, two)
+                keys = three[pair & ahead(pair, 1)]
+            key, count = np.unique(keys, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(count)], names=["key", "n"])
 
     often = texts.mapInArrow(rows, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -100,23 +113,24 @@ def has_bit(table: np.ndarray, key: np.ndarray) -> np.ndarray:
     return (table[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def count_windows(texts: DataFrame, longest: int, bits: np.ndarray) -> DataFrame:
+def count_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """Counts of padded windows: (lang, w1, w2, ..., n). Every word of ``texts`` starts one."""
-    shared = texts.sparkSession.sparkContext.broadcast(bits)
+    pairs = frequent_bits(texts, least)
+    shared = texts.sparkSession.sparkContext.broadcast((pairs, frequent_bits(texts, least, pairs) if longest > 2 else pairs))
     columns = [f"w{i + 1}" for i in range(longest)]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, language, words, hashes, names in Chunks().read(batches):
-            one, two = phrase_hashes(number, language, hashes, names)
+            one, two, three = phrase_hashes(number, language, hashes, names)
+            pairs, triples = shared.value
             start = np.flatnonzero(number > 0)
-            goes_on = (number > 0) & np.append(number[1:] > 0, False) & has_bit(shared.value, two)
-            goes_on = np.append(goes_on, np.zeros(longest, bool))
-            number_on = np.append(number, np.zeros(longest, np.int32))
-            alive = has_bit(shared.value, one[start])
-            lead = [np.where(alive, number[start], 0)]
+            pair = (number > 0) & ahead(number > 0, 1) & has_bit(pairs, two)
+            triple = pair & ahead(pair, 1) & has_bit(triples, three)
+            alive = has_bit(pairs, one)
+            lead = [np.where(alive, number, 0)[start]]
             for i in range(1, longest):
-                alive = alive & goes_on[start + i - 1]
-                lead.append(np.where(alive, number_on[start + i], 0))
+                alive = alive & (pair if i == 1 else ahead(triple, i - 2))
+                lead.append(np.where(alive, np.append(number[i:], np.zeros(i, np.int32))[: len(number)], 0)[start])
             table = pa.table([pa.array(language[start]), *map(pa.array, lead)], names=["lang", *columns])
             table = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
             texts_of = pa.array([w.decode("utf-8", "replace") for w in words])
@@ -150,7 +164,7 @@ def collocations(
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("string").alias("text"))
-    windows = stored(count_windows(texts, longest, frequent_bits(texts, least)), "word-windows")
+    windows = stored(count_windows(texts, longest, least), "word-windows")
     counts = stored(phrase_counts(windows, longest, least), "phrase-counts")
     totals = counts.where(F.size("words") == 0).select("lang", F.col("n").alias("total"))
     phrases = counts.where(F.size("words") > 0)
