@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,48 +26,55 @@ from aviary.session import ship_package
 PAD = "."  # parts pieces, and fills windows; no word has one
 SIGNS = bytes(46 if b in b".,;:!?" or 10 <= b <= 13 else b for b in range(256)).translate(bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode()))
 FILTER_BITS = 1 << 26  # size of the table of frequent words and pairs, whatever the input: 8 MB
-CHUNK = 500_000  # words that a task counts at once
-
-
-class Chunks:
-    """Reads (language, text) batches as long runs of word numbers; 0 parts pieces and documents."""
-
-    def __init__(self):
-        self.restart()
-
-    def restart(self) -> None:
-        self.numbers = defaultdict(None, {PAD.encode(): 0})
-        self.numbers.default_factory = self.numbers.__len__
-        self.parts, self.languages, self.size = [], [], 0
-
-    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]]:
-        """Word numbers, the language's hash at each of them, the words, and their hashes."""
-        for b in batches:
-            for language, text in zip(b.column(0).to_pylist(), b.column(1)):
-                found = (text.as_py() or "").encode("utf-8", "replace").translate(SIGNS).replace(b".", b" . ").split()
-                found.append(b".")
-                self.parts.append(np.fromiter(map(self.numbers.__getitem__, found), np.int32, len(found)))
-                self.languages.append(language)
-                self.size += len(found)
-                if self.size >= CHUNK:
-                    yield self.chunk()
-        if self.size:
-            yield self.chunk()
-
-    def chunk(self):
-        words = list(self.numbers)
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
-        names = {n: i for i, n in enumerate(dict.fromkeys(self.languages))}
-        language = np.repeat(np.array([names[n] for n in self.languages], np.int32), [len(p) for p in self.parts])
-        run = np.concatenate(self.parts), language, words, hashes, list(names)
-        self.restart()
-        return run
-
-
-def phrase_hashes(number: np.ndarray, language: np.ndarray, hashes: np.ndarray, names: list[str]) -> list[np.ndarray]:
+CHUNK = 500_000  # words that a task counts at once, and windows that it holds
+KNOWN_WORDS = 300_000  # different words that a task keeps numbers for
+
+
+class Run(NamedTuple):
+    """A long run of words: numbers, 0 between pieces and documents, and each place's language."""
+
+    number: np.ndarray
+    language: np.ndarray
+    words: list[bytes]  # by number
+    hashes: np.ndarray  # of the words
+    names: list[str]  # of the languages
+    last: bool  # whether later runs number words and languages anew
+
+
+def word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
+    """Read (language, text) batches as runs of about ``CHUNK`` words."""
+    numbers, names, hashes, parts, languages, size = {}, {}, np.zeros(0, np.uint64), [], [], 0
+
+    def run(last: bool) -> Run:
+        nonlocal hashes
+        words = list(numbers)
+        hashes = np.append(hashes, np.fromiter(map(xxhash.xxh3_64_intdigest, words[len(hashes):]), np.uint64))
+        return Run(np.concatenate(parts), np.repeat(np.array(languages, np.int32), [len(p) for p in parts]), words, hashes, list(names), last)
+
+    for b in batches:
+        for language, text in zip(b.column(0).to_pylist(), b.column(1)):
+            if not numbers:
+                numbers = defaultdict(None, {PAD.encode(): 0})
+                numbers.default_factory = numbers.__len__
+            found = (text.as_py() or "").encode("utf-8", "replace").translate(SIGNS).replace(b".", b" . ").split()
+            found.append(b".")
+            parts.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
+            languages.append(names.setdefault(language, len(names)))
+            size += len(found)
+            if size >= CHUNK:
+                full = len(numbers) > KNOWN_WORDS
+                yield run(full)
+                parts, languages, size = [], [], 0
+                if full:
+                    numbers, names, hashes = {}, {}, np.zeros(0, np.uint64)
+    if parts:
+        yield run(True)
+
+
+def phrase_hashes(run: Run) -> list[np.ndarray]:
     """A hash for the phrases of one, two and three words that start at each place, within the language."""
-    word = hashes[number]
-    found = [np.array([xxhash.xxh3_64_intdigest(n.encode()) for n in names], np.uint64)[language]]
+    word = run.hashes[run.number]
+    found = [np.array([xxhash.xxh3_64_intdigest(n.encode()) for n in run.names], np.uint64)[run.language]]
     for ahead in range(3):
         mixed = (found[-1] ^ (found[-1] >> np.uint64(29)) ^ np.append(word[ahead:], np.zeros(ahead, np.uint64))[: len(word)]) * np.uint64(0x9E3779B97F4A7C15)
         found.append(mixed ^ (mixed >> np.uint64(32)))
@@ -88,8 +96,9 @@ def frequent_bits(texts: DataFrame, least: int, pairs: np.ndarray | None = None)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for number, language, _, hashes, names in Chunks().read(batches):
-            one, two, three = phrase_hashes(number, language, hashes, names)
+        for run in word_runs(batches):
+            number = run.number
+            one, two, three = phrase_hashes(run)
             pair = (number > 0) & ahead(number > 0, 1)
             if table is None:
                 keys = np.concatenate([one[number > 0], two[pair]])
@@ -120,9 +129,11 @@ def count_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
     columns = [f"w{i + 1}" for i in range(longest)]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, language, words, hashes, names in Chunks().read(batches):
-            one, two, three = phrase_hashes(number, language, hashes, names)
-            pairs, triples = shared.value
+        pairs, triples = shared.value
+        held = []
+        for run in word_runs(batches):
+            number = run.number
+            one, two, three = phrase_hashes(run)
             start = np.flatnonzero(number > 0)
             pair = (number > 0) & ahead(number > 0, 1) & has_bit(pairs, two)
             triple = pair & ahead(pair, 1) & has_bit(triples, three)
@@ -131,11 +142,14 @@ def count_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
             for i in range(1, longest):
                 alive = alive & (pair if i == 1 else ahead(triple, i - 2))
                 lead.append(np.where(alive, np.append(number[i:], np.zeros(i, np.int32))[: len(number)], 0)[start])
-            table = pa.table([pa.array(language[start]), *map(pa.array, lead)], names=["lang", *columns])
-            table = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
-            texts_of = pa.array([w.decode("utf-8", "replace") for w in words])
-            out = [pa.array(names, pa.string()).take(table["lang"].combine_chunks()), *(texts_of.take(table[c].combine_chunks()) for c in columns), table["count_all"].combine_chunks()]
-            yield from pa.table(out, names=["lang", *columns, "n"]).to_batches(max_chunksize=50_000)
+            table = pa.table([pa.array(run.language[start]), *map(pa.array, lead)], names=["lang", *columns])
+            held.append(table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")]))
+            if run.last or sum(t.num_rows for t in held) > CHUNK:
+                table = pa.concat_tables(held).group_by(["lang", *columns], use_threads=False).aggregate([("count_all", "sum")])
+                held = []
+                texts_of = pa.array([w.decode("utf-8", "replace") for w in run.words])
+                out = [pa.array(run.names, pa.string()).take(table["lang"]), *(texts_of.take(table[c]) for c in columns), table["count_all_sum"]]
+                yield from pa.table(out, names=["lang", *columns, "n"]).combine_chunks().to_batches(max_chunksize=50_000)
 
     counted = texts.mapInArrow(rows, ", ".join(["lang string", *(f"{c} string" for c in columns), "n long"]))
     return counted.groupBy("lang", *columns).agg(F.sum("n").alias("n"))
