@@ -3,18 +3,19 @@ descent, maximum likelihood (L-BFGS) with and without an L2 penalty, a
 scale-then-PCA pipeline, scoring with fixed weights, hold-out metrics, and
 saving/loading with metadata.
 
-Scoring is a JVM-side expression over the ``features`` array; each step of a fit is
-one job in which every partition adds up its own gradient with NumPy.
+Scoring is a JVM-side expression over the ``features`` array. Fits add up gradients of
+whole partitions with NumPy.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, StandardScaler
@@ -84,15 +85,17 @@ def require_two_classes(train: DataFrame) -> int:
 
 
 def descend(train: DataFrame, steps: int, step_size: float = 1.0, reg: float = 0.0, width: int = WIDTH,
-            left_out: Sequence[int] = (-1,)) -> Iterator[np.ndarray]:
+            left_out: Sequence[int] = (-1,), tasks: int | None = None) -> list[np.ndarray]:
     """Weights after each step of full-batch gradient descent from zero without intercept, step step_size/sqrt(t).
 
     w <- w*(1 - h*reg) - h * mean((sigmoid(w.x) - y) * x). Several fits share each pass over the
     rows: the one in column i leaves out the rows whose ``fold`` is ``left_out[i]``. Without rows the
-    weights stay zero. The rows are packed into blocks of bytes once and kept; every step is one job
-    that adds up the gradient of each partition.
+    weights stay zero.
+
+    The rows are packed once into at most ``tasks`` partitions, by default one for each core, and kept. Every
+    step is a small job without a shuffle that brings one gradient of each partition to the driver.
     """
-    fold = F.col("fold") if "fold" in train.columns else F.lit(0)
+    fold = F.col("fold") if "fold" in train.columns else F.lit(-2)
     rows = train.filter(F.col("label").isNotNull()).select("features", "label", fold.cast("int").alias("fold"))
     skipped = np.array(left_out)
 
@@ -102,33 +105,29 @@ def descend(train: DataFrame, steps: int, step_size: float = 1.0, reg: float = 0
                 yield pd.DataFrame({"x": [np.stack(pdf["features"]).astype(float).tobytes()], "y": [pdf["label"].to_numpy(float).tobytes()],
                                     "fold": [pdf["fold"].to_numpy(np.int32).tobytes()]})
 
-    blocks = rows.mapInPandas(pack, "x binary, y binary, fold binary").persist()
-    w = np.zeros((width, len(skipped)))
+    few = rows.coalesce(tasks or train.sparkSession.sparkContext.defaultParallelism)
+    blocks = few.mapInPandas(pack, "x binary, y binary, fold binary").rdd.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def gradients(batches):
-        sums = np.zeros((width + 1, len(skipped)))  # the last row counts the rows
-        for pdf in batches:
-            for x, y, fold in zip(pdf["x"], pdf["y"], pdf["fold"]):
-                x = np.frombuffer(x).reshape(-1, width)
-                used = np.frombuffer(fold, np.int32)[:, None] != skipped
+    def gradient(w):
+        def of_partition(packed):
+            sums = np.zeros((width + 1, len(skipped)))  # the last row counts the rows
+            for x, y, fold in packed:
+                x, used = np.frombuffer(x).reshape(-1, width), np.frombuffer(fold, np.int32)[:, None] != skipped
                 with np.errstate(over="ignore"):
                     error = 1.0 / (1.0 + np.exp(-(x @ w))) - np.frombuffer(y)[:, None]
                 sums += np.vstack([x.T @ (error * used), used.sum(0)])
-        yield pd.DataFrame({"sums": [sums.reshape(-1)]})
+            yield sums
+        return of_partition
 
+    found = [np.zeros((width, len(skipped)))]
     try:
-        empty = blocks.isEmpty()
         for t in range(1, steps + 1):
-            if empty:
-                yield w
-                continue
+            total = sum(blocks.mapPartitions(gradient(found[-1])).collect(), np.zeros((width + 1, len(skipped))))
             h = step_size / math.sqrt(t)
-            total = blocks.mapInPandas(gradients, "sums array<double>").agg(Summarizer.sum(array_to_vector("sums"))).first()[0]
-            total = total.toArray().reshape(width + 1, -1)
-            w = w * (1.0 - h * reg) - h * total[:-1] / np.maximum(total[-1], 1)
-            yield w
+            found.append(found[-1] * (1.0 - h * reg) - h * total[:-1] / np.maximum(total[-1], 1))
     finally:
         blocks.unpersist()
+    return found[1:]
 
 
 def fit_logistic_gd(train: DataFrame, steps: int = 100, step_size: float = 1.0, reg: float = 0.0,
@@ -167,6 +166,22 @@ def cross_validate_steps(train: DataFrame, steps: Sequence[int] = (1, 10, 100),
     return rated.select("steps", "fold", "fit_rows", "fold_rows", "accuracy", "log_loss", (F.col("steps") == best).alias("chosen"))
 
 
+def doubt_labels(rows: DataFrame, steps: int = 100, folds: int = 5) -> DataFrame:
+    """Judge each row by gradient-descent weights fitted on the other folds (``fold``, from 0).
+
+    Adds ``doubt``, the probability of the other class, and ``suspect`` where it is above 0.5; both are null for
+    rows without a label and where the other folds have no rows.
+    """
+    fits = descend(rows, steps, left_out=range(folds))[-1]
+    sizes = {r.fold: r["count"] for r in rows.filter(F.col("label").isNotNull()).groupBy("fold").count().collect()}
+    known = [k for k in range(folds) if sum(sizes.values()) > sizes.get(k, 0)]
+    weights = rows.sparkSession.createDataFrame([(k, fits[:, k].tolist()) for k in known], "fold int, weights array<double>")
+    margin = F.aggregate(F.zip_with("features", "weights", lambda x, w: x * w), F.lit(0.0), lambda total, x: total + x)
+    doubt = F.when(F.col("label") == 1.0, sigmoid(-margin)).when(F.col("label").isNotNull(), sigmoid(margin))
+    judged = rows.join(F.broadcast(weights), "fold", "left").withColumn("doubt", doubt).drop("weights")
+    return judged.withColumn("suspect", F.col("doubt") > 0.5)
+
+
 def fit_logistic_ml(train: DataFrame, fit_intercept: bool, reg_param: float = 0.0,
                     max_iter: int = 500, tol: float = 1e-10) -> tuple[list[float], float]:
     """Maximum-likelihood logistic regression with spark.ml (L-BFGS); returns (weights, intercept)."""
@@ -257,6 +272,29 @@ def holdout_metrics(test_scored: DataFrame) -> DataFrame:
                     (F.lit(1.0) - F.col("accuracy")).alias("error_rate"), "mse")
 
 
+def score_intervals(test: DataFrame, models: dict[str, Callable[[DataFrame], DataFrame]], draws: int = 100_000, seed: int = 7) -> DataFrame:
+    """95% bootstrap intervals of the accuracy of each model on ``test`` (rival 'none') and of all differences.
+
+    ``models`` add a ``prediction`` to rows. A row scores 1, 0 or -1, so how often each score occurs is all that
+    resampling needs: the rows are read once and counted, and the counts are drawn anew.
+    """
+    names = sorted(models)
+    rows = test.select("features", "label")
+    for name in names:
+        rows = models[name](rows).withColumn(f"right_{name}", (F.col("prediction") == F.col("label")).cast("int")).select(*rows.columns, f"right_{name}")
+    pairs = [(a, b) for a in names for b in ["none", *names] if b == "none" or a < b]
+    scores = [F.col(f"right_{a}") - (F.lit(0) if b == "none" else F.col(f"right_{b}")) for a, b in pairs]
+    counted = rows.agg(F.count(F.lit(1)), *(F.count_if(s == value) for s in scores for value in (1, -1))).first()
+    n, random, out = counted[0], np.random.default_rng(seed), []
+    for i, pair in enumerate(pairs):
+        up, down = counted[1 + 2 * i], counted[2 + 2 * i]
+        if n:
+            drawn = random.multinomial(n, [up / n, down / n, (n - up - down) / n], draws)
+            low, high = np.quantile((drawn[:, 0] - drawn[:, 1]) / n, [0.025, 0.975]).tolist()
+        out.append((*pair, n, *(((up - down) / n, low, high) if n else (None, None, None))))
+    return test.sparkSession.createDataFrame(out, "model string, rival string, test_rows long, difference double, low double, high double")
+
+
 def confusion_matrix(test_scored: DataFrame) -> DataFrame:
     """Counts for each (label, prediction) in {0,1}x{0,1}, zero when absent."""
     spark = test_scored.sparkSession
@@ -338,9 +376,18 @@ def fit_pca_model(train: DataFrame, k: int = 10) -> PipelineModel:
 
 
 def score_pipeline(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Margin and hard prediction (probability > 0.5) from a fitted pipeline."""
-    out = model.transform(with_vector(rows))
-    return out.withColumn("margin", F.get(vector_to_array("rawPrediction"), 1)).withColumn(
+    """Margin and hard prediction (probability > 0.5) from a fitted pipeline.
+
+    The last stage's weights are applied as an expression. Its own ``transform`` would ship the fitted model
+    with its training summary, which refers to the training rows.
+    """
+    *before, classifier = model.stages
+    out = with_vector(rows)
+    for stage in before:
+        out = stage.transform(out)
+    out = out.withColumn("_projected", vector_to_array(classifier.getFeaturesCol()))
+    margin = dot("_projected", classifier.coefficients.toArray()) + F.lit(float(classifier.intercept))
+    return out.withColumn("margin", margin).drop("_projected").withColumn(
         "prediction", F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 

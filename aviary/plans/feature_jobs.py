@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aviary.functions.paths import digest_split_value
 from aviary.operators import features as fe
 from aviary.operators import models as mo
-from aviary.session import new_scratch_path
+from aviary.session import new_scratch_path, stored_once
 from aviary.sources import files, writers
 from aviary.sources.tables import read_table
 
@@ -85,8 +88,8 @@ def standard_scale(spark: SparkSession, base: str) -> DataFrame:
 
 def pca_project(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Scaled rows projected on the top-k components of the scaled train rows. The
-    parsed rows are persisted once for the scaler fit, the covariance and the projection."""
-    scaled = _scaled(split_rows(spark, base).persist())
+    parsed rows are stored once for the scaler fit, the covariance and the projection."""
+    scaled = _scaled(stored_once(split_rows(spark, base), "histogram-rows"))
     pc = mo.fit_components(scaled.filter(F.col("split") == "train"), k)
     return scaled.select("file_name", "line_no", "split", mo.project("scaled", pc).alias("pca"))
 
@@ -116,7 +119,7 @@ def model_coefficients(spark: SparkSession, base: str) -> DataFrame:
 def train_logistic_lbfgs(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Maximum-likelihood weights without intercept; train and test quality. With
     ``model_path`` the weights are saved with their metadata (64 features, 2 classes)."""
-    rows = split_rows(spark, base).persist()
+    rows = stored_once(split_rows(spark, base), "histogram-rows")
     w, _ = mo.fit_logistic_ml(rows.filter(F.col("split") == "train"), fit_intercept=False)
     if model_path:
         mo.save_linear_model(spark, model_path, w, 0.0, 0.5)
@@ -150,7 +153,7 @@ def train_histogram_model(spark: SparkSession, base: str, model_path: str | None
 
     With ``model_path`` the weights and metadata are saved there.
     """
-    rows = split_rows(spark, base)
+    rows = stored_once(split_rows(spark, base), "histogram-rows")
     train = rows.filter(F.col("split") == "train")
     mo.require_two_classes(train)
     w = mo.fit_logistic_gd(train, steps=100)
@@ -179,34 +182,51 @@ def write_feature_matrix(spark: SparkSession, base: str, path: str | None = None
 
 def train_pca_model(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Scaler, ten-component projection and logistic model fitted on train rows as one pipeline."""
-    rows = split_rows(spark, base).persist()
+    rows = stored_once(split_rows(spark, base), "histogram-rows")
     model = mo.fit_pca_model(rows.filter(F.col("split") == "train"))
-    rows.unpersist()
     if model_path:
         model.write().save(model_path)
     scored = mo.score_pipeline(model, rows)
     return mo.split_metrics(scored).select("split", "rows", "accuracy", "mse")
 
 
-def compare_models(spark: SparkSession, base: str) -> DataFrame:
-    """Gradient descent (1 and 100 steps), L-BFGS and scale+PCA+L-BFGS on one shared split."""
-    rows = split_rows(spark, base).persist()
+def fitted_models(rows: DataFrame) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """Gradient descent (1 and 100 steps), L-BFGS and scale+PCA+L-BFGS fitted on the train split; each scores rows."""
     train = rows.filter(F.col("split") == "train")
+    steps = {1: None}
+    hundred = mo.fit_logistic_gd(train, steps=100, snapshots=steps)
+    likely, _ = mo.fit_logistic_ml(train, fit_intercept=False)
+    scaled = mo.fit_pca_model(train)
+    return {"gd_1": lambda df: mo.score(df, steps[1]), "gd_100": lambda df: mo.score(df, hundred),
+            "lbfgs": lambda df: mo.score(df, likely), "pca_lbfgs": lambda df: mo.score_pipeline(scaled, df)}
+
+
+def compare_models(spark: SparkSession, base: str) -> DataFrame:
+    """Hold-out quality of four models on one shared split."""
+    rows = stored_once(split_rows(spark, base), "histogram-rows")
     test = rows.filter(F.col("split") == "test")
-    results = []
-    snap = {1: None}
-    w100 = mo.fit_logistic_gd(train, steps=100, snapshots=snap)
-    results.append(("gd_1", mo.score(test, snap[1])))
-    results.append(("gd_100", mo.score(test, w100)))
-    w, _ = mo.fit_logistic_ml(train, fit_intercept=False)
-    results.append(("lbfgs", mo.score(test, w)))
-    results.append(("pca_lbfgs", mo.score_pipeline(mo.fit_pca_model(train), test)))
     train_rows = rows.select(F.count_if(F.col("split") == "train")).scalar()
     test_rows = rows.select(F.count_if(F.col("split") == "test")).scalar()
-    out = None
-    for name, scored in results:
-        m = mo.holdout_metrics(scored).select(
-            F.lit(name).alias("model"), train_rows.alias("train_rows"), test_rows.alias("test_rows"),
-            "accuracy", "error_rate", "mse")
-        out = m if out is None else out.unionByName(m)
-    return out
+    results = [mo.holdout_metrics(score(test)).select(F.lit(name).alias("model"), train_rows.alias("train_rows"), test_rows.alias("test_rows"),
+                                                      "accuracy", "error_rate", "mse") for name, score in fitted_models(rows).items()]
+    return reduce(DataFrame.unionByName, results)
+
+
+def model_score_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """95% intervals of each model's hold-out accuracy, and of the difference of each pair of models."""
+    rows = stored_once(split_rows(spark, base), "histogram-rows")
+    return mo.score_intervals(rows.filter(F.col("split") == "test"), fitted_models(rows))
+
+
+def suspect_labels(spark: SparkSession, base: str, review_path: str | None = None) -> DataFrame:
+    """How much each histogram row looks like the other class to a model that never saw its picture.
+
+    The suspect rows are also written as a list for review by hand, most doubtful first, to ``review_path``,
+    which must be new; by default to a fresh folder under the checkpoint folder.
+    """
+    fold = F.pmod(digest_split_value(SEED, F.col("key")), F.lit(5)).cast("int")
+    rows = stored_once(fe.valid_rows(parsed_lines(spark, base)).withColumn("fold", fold), "histogram-rows")
+    judged = stored_once(mo.doubt_labels(rows), "judged-labels").select("file_name", "line_no", "key", "label", "doubt", "suspect")
+    listed = judged.filter("suspect").orderBy(F.desc("doubt"), "file_name", "line_no")
+    listed.write.mode("errorifexists").option("header", True).csv(review_path or new_scratch_path(spark, "suspect-labels"))
+    return judged

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "aviary") -> SparkSession:
@@ -62,6 +62,16 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared checkpoint folder and read it from there.
+
+    For rows that several jobs read. The files outlive a lost executor and leave no cache to release.
+    """
+    path = new_scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -138,3 +138,40 @@ def test_training_jobs_save_reloadable_models(spark, sf001, tmp_path):
     feature_jobs.train_pca_model(spark, sf001, model_path=str(tmp_path / "pca"))
     stages = PipelineModel.load(str(tmp_path / "pca")).stages
     assert [type(s).__name__ for s in stages] == ["StandardScalerModel", "PCAModel", "LogisticRegressionModel"]
+
+
+def test_gradient_descent_with_empty_partitions(spark):
+    # made-up rows for the test; seven of eight tasks get none
+    rows = spark.createDataFrame([([1.0, 2.0], 1.0), ([2.0, 1.0], 0.0)], "features array<double>, label double")
+    some = rows.repartition(8).filter("label = 1")
+    assert np.allclose(mo.descend(some, 2, width=2)[0][:, 0], [0.5, 1.0])
+    assert [w.tolist() for w in mo.descend(rows.filter("label = 3"), 2, width=2)] == [[[0.0], [0.0]]] * 2
+
+
+def test_intervals_match_a_bootstrap(spark, sf001):
+    got = {(r.model, r.rival): r for r in feature_jobs.model_score_intervals(spark, sf001).collect()}
+    compared = {r.model: r.accuracy for r in feature_jobs.compare_models(spark, sf001).collect()}
+    assert len(got) == 10
+    for (model, rival), r in got.items():
+        assert abs(r.difference - (compared[model] - compared.get(rival, 0))) < 1e-12 and r.low <= r.high
+    r = got["gd_100", "none"]
+    right = np.arange(r.test_rows) < round(r.difference * r.test_rows)
+    means = np.random.default_rng(1).choice(right, (20_000, r.test_rows)).mean(axis=1)
+    low, high = np.quantile(means, [0.025, 0.975])
+    assert max(abs(r.low - low), abs(r.high - high)) <= (high - low) / 10 + 1 / r.test_rows
+    assert {(x.test_rows, x.low) for x in mo.score_intervals(spark.createDataFrame([], "features array<double>, label double"), {"a": lambda d: mo.score(d, [0.0])}).collect()} == {(0, None)}
+
+
+def test_doubts_come_from_the_other_folds(spark, sf001):
+    got = {(r.file_name, r.line_no): r for r in feature_jobs.suspect_labels(spark, sf001).collect()}
+    rows = feature_jobs.split_rows(spark, sf001).select("*", F.pmod(feature_jobs.digest_split_value(42, F.col("key")), F.lit(5)).alias("fold")).collect()
+    x, y, fold = np.array([r.features for r in rows]), np.array([r.label for r in rows]), np.array([r.fold for r in rows])
+    fits = []
+    for k in range(5):
+        w, other = np.zeros(64), fold != k
+        for t in range(1, 101):
+            w = w - (1 / np.sqrt(t)) * (x[other].T @ (_sigmoid(x[other] @ w) - y[other])) / other.sum()
+        fits.append(w)
+    for r, a, label, k in zip(rows, x, y, fold):
+        p = _sigmoid(a @ fits[k])
+        assert abs(got[r.file_name, r.line_no].doubt - (1 - p if label else p)) < 1e-9
