@@ -16,8 +16,10 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
 
     An input that already has that many partitions is returned unchanged, so on a
     large table no shuffle is added; a small table read as one split gets a
-    round-robin repartition so every core takes a share.
+    round-robin repartition so every core takes a share. A stream is left as it arrives.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
 
