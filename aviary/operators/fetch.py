@@ -13,10 +13,12 @@ import urllib.error
 import urllib.request
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from aviary.functions.partitioning import global_positions
 from aviary.session import ship_package
 from aviary.sources.writers import write_images
 
@@ -25,6 +27,15 @@ FETCHED = StructType([StructField("key", StringType()), StructField("url", Strin
                       StructField("length", LongType()), StructField("content", BinaryType())])
 
 
+SPACING = 1.5  # seconds between two requests to one host
+
+
+def brought_picture() -> Column:
+    """Whether a fetch (``status``, ``content``) is good: status 200, and bytes that start as a JPEG or PNG does."""
+    start = F.hex(F.substring("content", 1, 4))
+    return F.coalesce((F.col("status") == 200) & (start.startswith("FFD8FF") | (start == "89504E47")), F.lit(False))
+
+
 def fetch_one(url: str, timeout: float, retries: int, backoff: float) -> tuple[str, int | None, bytes | None]:
     """(status, http status, bytes) of one URL; status is 'ok' or the last error's class."""
     last = "error"
@@ -66,6 +77,54 @@ def fetch_urls(requests: DataFrame, fetchers: int | None = None, timeout: float
     return spread.mapInPandas(run, FETCHED)
 
 
+def host_of(url: Column) -> Column:
+    """The host and port of a URL in lower case; empty without '://'."""
+    return F.lower(F.regexp_extract(url, "://([^/?#]*)", 1))
+
+
+def schedule_requests(plan: DataFrame, fetches: DataFrame, spacing: float = SPACING) -> DataFrame:
+    """When to request each planned ``url`` that still lacks its picture, in seconds from the start of a pass.
+
+    A URL is done once a fetch brought a picture, and given up while its latest answer is 404. Every host gets
+    its URLs one after another, those with fewer attempts first. The URLs of all hosts are numbered in one
+    order, so no task has to hold all URLs of one host.
+    """
+    latest = F.max_by("status", F.struct("fetched_at", "fetch_id"))
+    tried = fetches.groupBy("url").agg(F.count(F.lit(1)).alias("attempts"), latest.alias("latest"), F.max(brought_picture()).alias("done"))
+    wanted = plan.groupBy("url").agg(F.count(F.lit(1)).alias("photos")).join(tried, "url", "left")
+    pending = wanted.filter(~F.coalesce("done", F.lit(False)) & F.coalesce(F.col("latest") != 404, F.lit(True)))
+    pending = pending.select("url", host_of(F.col("url")).alias("host"), "photos", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"))
+    placed = global_positions(pending, ["host", "attempts", "url"])
+    first = placed.groupBy("host").agg(F.min("position").alias("first"))
+    position = F.col("position") - F.col("first") + 1
+    return placed.join(first, "host").select("url", "host", "photos", "attempts", position.alias("position"), ((position - 1) * F.lit(float(spacing))).alias("start_after"))
+
+
+def fetch_scheduled(requests: DataFrame, spacing: float = SPACING, fetchers: int | None = None, timeout: float = 10.0) -> DataFrame:
+    """Fetch (url, host, start_after) rows on schedule; adds ``sent_at``, in epoch seconds, to what ``fetch_urls`` returns.
+
+    All requests to a host are sent by one task, never less than ``spacing`` seconds apart, however late the task
+    is. Spacing limits a host anyway, so more tasks would not speed it up. A task that Spark repeats waits first,
+    as the lost one may just have sent something. Keep speculative execution off.
+    """
+    ship_package(requests.sparkSession)
+    columns = [*(f.name for f in FETCHED.fields), "sent_at"]
+
+    def run(batches):
+        start, last = time.time() + (spacing if TaskContext.get().attemptNumber() else 0), {}
+        for pdf in batches:
+            for url, host, after in zip(pdf["url"], pdf["host"], pdf["start_after"]):
+                due = max(start + after, last.get(host, 0) + spacing)
+                while (wait := due - time.time()) > 0:
+                    time.sleep(wait)
+                last[host] = time.time()
+                status, code, body = fetch_one(url, timeout, 0, 0)
+                yield pd.DataFrame([(url, url, status, code, None if body is None else len(body), body, last[host])], columns=columns)
+
+    queues = requests.select("url", "host", "start_after").repartition(fetchers or requests.sparkSession.sparkContext.defaultParallelism, "host")
+    return queues.sortWithinPartitions("start_after").mapInPandas(run, StructType([*FETCHED.fields, StructField("sent_at", DoubleType())]))
+
+
 def store_fetched(fetched: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Store fetched images as a keyed binary table (failures keep their status, no bytes)."""
     w = fetched.write.mode("errorifexists")

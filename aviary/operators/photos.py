@@ -104,20 +104,22 @@ def photo_locations(catalog: DataFrame) -> DataFrame:
 FACET_FIELDS = ["media_type", "license", "capture_device", "upload_year"]
 
 
+def facet_pairs() -> Column:
+    """All (facet, value) pairs of a catalogue row; each distinct lower-cased tag is one.
+
+    The upload year is the UTC year, independent of the session time zone.
+    """
+    year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds("date_uploaded") / 86400).cast("int"))).cast("string")
+    values = {name: year if name == "upload_year" else F.col(name) for name in FACET_FIELDS}
+    scalar = F.array(*[F.struct(F.lit(name).alias("facet"), value.alias("value")) for name, value in values.items()])
+    tags = F.transform(F.array_distinct(F.transform(F.col("tags"), F.lower)), lambda t: F.struct(F.lit("tag").alias("facet"), t.alias("value")))
+    return F.concat(scalar, tags)
+
+
 def facet_counts(catalog: DataFrame) -> DataFrame:
     """Photo counts per (facet, value), one pass: each photo emits its facet pairs,
-    then a partially aggregated group-by counts them (hot values combine map-side).
-    The upload year is the UTC year, independent of the session time zone."""
-    year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds("date_uploaded") / 86400).cast("int"))).cast("string")
-    scalar = F.array(
-        F.struct(F.lit("media_type").alias("facet"), F.col("media_type").alias("value")),
-        F.struct(F.lit("license").alias("facet"), F.col("license").alias("value")),
-        F.struct(F.lit("capture_device").alias("facet"), F.col("capture_device").alias("value")),
-        F.struct(F.lit("upload_year").alias("facet"), year.alias("value")),
-    )
-    tag_pairs = F.transform(F.array_distinct(F.transform(F.col("tags"), F.lower)),
-                            lambda t: F.struct(F.lit("tag").alias("facet"), t.alias("value")))
-    pairs = catalog.select(F.explode(F.concat(scalar, tag_pairs)).alias("p")).select("p.facet", "p.value")
+    then a partially aggregated group-by counts them (hot values combine map-side)."""
+    pairs = catalog.select(F.explode(facet_pairs()).alias("p")).select("p.facet", "p.value")
     return pairs.groupBy("facet", "value").agg(F.count(F.lit(1)).alias("count"))
 
 

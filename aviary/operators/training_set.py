@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aviary.functions.paths import stem
 from aviary.operators.features import CLASS_LABELS, with_split
+from aviary.operators.fetch import brought_picture
 from aviary.sources.writers import write_images
 
 STAGES = ["planned", "stored", "featured", "usable"]
@@ -20,10 +21,8 @@ def download_log(plan: DataFrame, fetches: DataFrame) -> DataFrame:
     good one counts, whatever came later. ``fetch_id`` names it. Only digests of the pictures
     are moved, not the pictures.
     """
-    start = F.hex(F.substring("content", 1, 4))
-    good = F.coalesce((F.col("status") == 200) & (start.startswith("FFD8FF") | (start == "89504E47")), F.lit(False))
     picture = F.struct("fetched_at", "fetch_id", F.length("content").cast("bigint").alias("length"), F.md5("content").alias("md5"))
-    tried = fetches.groupBy("url").agg(F.count(F.lit(1)).alias("attempts"), F.max(F.when(good, picture)).alias("kept"))
+    tried = fetches.groupBy("url").agg(F.count(F.lit(1)).alias("attempts"), F.max(F.when(brought_picture(), picture)).alias("kept"))
     status = F.when(F.col("kept").isNotNull(), "stored").when(F.col("attempts").isNotNull(), "failed").otherwise("unfetched")
     return plan.select("photo_id", "category", "url").join(tried, "url", "left").select(
         "photo_id", "category", F.concat("category", F.lit("/"), F.col("photo_id").cast("string"), F.lit(".jpg")).alias("file_name"),

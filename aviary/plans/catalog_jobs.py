@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from aviary.operators import catalog as cat
-from aviary.operators import fetch, photos, relations
+from aviary.operators import fetch, mentions, photos, relations
 from aviary.session import new_scratch_path
 from aviary.sources.tables import read_table
 from aviary.sources.writers import write_images
@@ -169,3 +169,19 @@ def fetch_tagged_images(spark: SparkSession, base: str, folder: str | None = Non
 def dump_revisions(spark: SparkSession, base: str) -> DataFrame:
     """Photo ids repeated in the dump, with line and version counts, files, and whether the record changed."""
     return cat.dump_revisions(cat.split_dump(read_table(spark, base, "photo_dump")))
+
+
+def name_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Every bird and park name in photo titles, descriptions and tags."""
+    return mentions.name_mentions(load_catalog(spark, base), read_table(spark, base, "vocab_terms"))
+
+
+def facet_search_results(spark: SparkSession, base: str, **predicates) -> DataFrame:
+    """Facet counts of the photos that mention each bird or park name, among those that meet the search ``predicates``."""
+    found = load_catalog(spark, base, photos.matches_search(**predicates) if predicates else None)
+    return mentions.facet_search_results(found, read_table(spark, base, "vocab_terms"))
+
+
+def schedule_downloads(spark: SparkSession, base: str) -> DataFrame:
+    """When to request each planned picture that is still missing, so that no host gets requests too fast."""
+    return fetch.schedule_requests(download_plan(spark, base), read_table(spark, base, "url_fetches"))

@@ -37,6 +37,16 @@ DOWNLOAD_LOG_CTE = PHOTO_CATALOG_CTE + """, planned AS (
 
 DOWNLOAD_LOG_SQL = DOWNLOAD_LOG_CTE + "SELECT * FROM download_log"
 
+PENDING_DOWNLOADS_SQL = DOWNLOAD_LOG_CTE + """, tried AS (
+  SELECT url, count(*) AS attempts, bool_or(good) AS done, arg_max(coalesce(status, 0), (fetched_at, fetch_id)) AS latest FROM answers GROUP BY url
+), pending AS (
+  SELECT url, lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host, count(*) AS photos, coalesce(any_value(attempts), 0) AS attempts
+  FROM planned LEFT JOIN tried USING (url) WHERE coalesce(NOT done AND latest <> 404, true) GROUP BY url
+)
+SELECT url, host, photos, attempts, position, 1.5 * (position - 1) AS start_after
+FROM (SELECT *, row_number() OVER (PARTITION BY host ORDER BY attempts, url) AS position FROM pending)
+"""
+
 CORPUS_FUNNEL_SQL = DOWNLOAD_LOG_CTE + TRAINING_EXAMPLES_CTE.replace("WITH parsed", ", parsed", 1) + """, reached AS (
   SELECT d.category, true AS planned, d.status = 'stored' AS stored, stored AND e.key IS NOT NULL AS featured,
          featured AND e.outcome = 'used' AND e.label = CASE d.category WHEN 'bird' THEN 1 ELSE 0 END AS usable

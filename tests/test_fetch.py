@@ -1,6 +1,11 @@
 """The fetcher against local files: one row per URL, bytes kept, failures reported."""
 
-from aviary.operators.fetch import fetch_urls, store_fetched
+import pytest
+
+from aviary.compare import diff_rows
+from aviary.operators.fetch import fetch_scheduled, fetch_urls, schedule_requests, store_fetched
+from aviary.plans import catalog_jobs, picture_sql
+from tests.conftest import duck
 
 
 def test_fetch_local_files(spark, tmp_path):
@@ -15,3 +20,25 @@ def test_fetch_local_files(spark, tmp_path):
     assert got["c.jpg"].status != "ok"
     store_fetched(fetch_urls(req, fetchers=1, backoff=0.0), str(tmp_path / "store"))
     assert spark.read.parquet(str(tmp_path / "store")).count() == 3
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_schedule_matches_restatement(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = catalog_jobs.schedule_downloads(spark, base).collect()
+    assert got and diff_rows(got, duck(base).execute(picture_sql.PENDING_DOWNLOADS_SQL).fetchall()) is None
+
+
+def test_hosts_get_spaced_requests(spark, tmp_path):
+    """One large host and some small ones, all made up; a schedule that starts everything at once is spaced too."""
+    picture = tmp_path / "a.jpg"
+    picture.write_bytes(b"\x89PNG made-up bytes for the test")
+    plan = spark.createDataFrame([(f"{picture.as_uri()}?{i}",) for i in range(12)], "url string")
+    none = spark.createDataFrame([], "url string, fetch_id long, fetched_at timestamp, status int, content binary")
+    planned = schedule_requests(plan, none, 0.2)
+    assert sorted(r.start_after for r in planned.collect()) == pytest.approx([0.2 * i for i in range(12)])
+    rows = [(picture.as_uri(), "large" if i % 2 else f"small-{i % 3}", 0.0) for i in range(24)]
+    sent = fetch_scheduled(spark.createDataFrame(rows, "url string, host string, start_after double"), 0.2, fetchers=4).collect()
+    assert {r.status for r in sent} == {"ok"} and len(sent) == 24
+    times = sorted(r.sent_at for r in fetch_scheduled(planned, 0.2, fetchers=4).collect())
+    assert all(b - a >= 0.199 for a, b in zip(times, times[1:]))
