@@ -97,8 +97,8 @@ def first_lines(split: DataFrame) -> DataFrame:
     return keep_first(split, acc)
 
 
-def project_catalog(first: DataFrame) -> DataFrame:
-    """Typed catalogue columns from the split fields of each line, keys kept."""
+def project_catalog(first: DataFrame, **more: Column) -> DataFrame:
+    """Typed catalogue columns from the split fields of each line, keys kept, and ``more`` columns."""
     raw_tags = F.get(F.col("f"), 8)
     tags = F.filter(F.transform(F.split(F.coalesce(raw_tags, F.lit("")), ",", -1), percent_decode),
                     lambda t: t != "")
@@ -121,6 +121,7 @@ def project_catalog(first: DataFrame) -> DataFrame:
         _field(15).alias("license"),
         F.when(F.trim(F.get(F.col("f"), 22)) == "0", F.lit("photo")).otherwise(F.lit("video")).alias("media_type"),
         F.col("file_name").alias("source_file"),
+        *(column.alias(name) for name, column in more.items()),
     )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aviary.functions.paths import stem
+from aviary.functions.text import empty_to_null
+from aviary.operators.catalog import keep_first, project_catalog
 from aviary.operators.features import CLASS_LABELS, with_split
 from aviary.operators.fetch import brought_picture
 from aviary.sources.writers import write_images
@@ -36,6 +38,19 @@ def store_pictures(log: DataFrame, fetches: DataFrame, directory: str) -> None:
     write_images(fetches.select("fetch_id", "content").join(names, "fetch_id"), directory, folder_col="category")
 
 
+def picture_credits(stored: DataFrame, split: DataFrame) -> DataFrame:
+    """What has to be named with each stored photo, and whether its licence allows its use.
+
+    ``split`` are the fields of all dump lines. Allowed are licences whose name starts with 'Attribution',
+    as all Creative Commons licences do.
+    """
+    lines = project_catalog(split.filter(F.col("reason").isNull()), license_url=empty_to_null(F.get("f", 16)))
+    allowed = F.coalesce(F.lower(F.trim("license")).startswith("attribution"), F.lit(False)).alias("allowed")
+    photos = keep_first(split, lines).join(stored.select("photo_id", F.col("file_name").alias("stored_as")), "photo_id")
+    return photos.select("photo_id", F.col("stored_as").alias("file_name"), allowed, F.coalesce("user_nick", "user_id").alias("author"),
+                         "title", "license", "license_url", "page_url")
+
+
 def training_examples(valid: DataFrame, reviews: DataFrame, seed: int = 42, train_percent: int = 70) -> DataFrame:
     """One row per picture key of the valid histogram rows, with its outcome.
 

@@ -1,7 +1,7 @@
 """Jobs that follow pictures from the download plan to the training set, and out of the tables again.
 
-Those that store files write to ``folder``, which must be new; by default it is a fresh folder
-under the shared checkpoint folder.
+Those that store files write to ``folder``, which must be new unless the job says otherwise; by default it is a
+fresh folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from aviary.operators import models as mo
 from aviary.operators import raw_images as raw
 from aviary.operators import takedowns as td
 from aviary.operators import training_set as ts
+from aviary.functions.paths import parent_dir
+from aviary.operators.catalog import split_dump
 from aviary.plans.catalog_jobs import download_plan, load_catalog
 from aviary.plans.feature_jobs import SEED, TRAIN_PERCENT, parsed_lines
 from aviary.operators.features import valid_rows
-from aviary.session import new_scratch_path
+from aviary.session import new_scratch_path, stored_once
+from aviary.sources import archives
 from aviary.sources.tables import read_table
-from aviary.sources.writers import write_images
+from aviary.sources.writers import write_images, write_once
 
 
 def build_training_set(spark: SparkSession, base: str) -> DataFrame:
@@ -27,10 +30,13 @@ def build_training_set(spark: SparkSession, base: str) -> DataFrame:
 
 
 def collect_class_images(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Store the fetched picture of every planned photo under its class, and log how each photo fared."""
+    """Store the fetched picture of every planned photo under its class, and log how each photo fared.
+
+    Run again into the same ``folder``, it keeps the log and all files, and stores what is missing.
+    """
     folder = folder or new_scratch_path(spark, "class-images")
     fetches = read_table(spark, base, "url_fetches")
-    ts.download_log(download_plan(spark, base), fetches).write.parquet(f"{folder}/log")
+    write_once(ts.download_log(download_plan(spark, base), fetches), f"{folder}/log")
     log = spark.read.parquet(f"{folder}/log")
     ts.store_pictures(log, fetches, f"{folder}/images")
     return log.drop("fetch_id")
@@ -67,3 +73,24 @@ def predict_image_files(spark: SparkSession, base: str, folder: str | None = Non
     named = latest.join(scores.withColumn("fetch_id", F.col("key").cast("bigint")).drop("key"), "fetch_id")
     answer = F.when(F.col("probability") > F.col("threshold"), "IT'S A BIRD!").when(F.col("probability").isNotNull(), "IT'S A PARK!")
     return named.select("url", "method", F.substring_index("url", "/", -1).alias("key"), "probability", answer.alias("answer"), "error")
+
+
+def pack_image_archives(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Pack all picture files into few archives per class, and list what can be read back from them."""
+    folder = folder or new_scratch_path(spark, "archives")
+    archives.write_archives(read_table(spark, base, "image_files").select("path", parent_dir(F.col("path")).alias("class"), "content"), folder)
+    return archives.read_archives(spark, folder).select(
+        "path", "class", "archive", F.length("content").cast("long").alias("length"), F.md5("content").alias("md5"), "error")
+
+
+def credit_licensed_images(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The credit that each stored picture needs; those under a Creative Commons licence are written with their credits."""
+    folder = folder or new_scratch_path(spark, "licensed-images")
+    fetches = read_table(spark, base, "url_fetches")
+    log = stored_once(ts.download_log(download_plan(spark, base), fetches).filter(F.col("status") == "stored"), "stored-pictures")
+    split = split_dump(read_table(spark, base, "photo_dump"))
+    credits = stored_once(ts.picture_credits(log, split), "credits")
+    allowed = credits.filter("allowed")
+    allowed.write.mode("errorifexists").parquet(f"{folder}/credits")
+    ts.store_pictures(log.join(allowed.select("photo_id"), "photo_id", "left_semi"), fetches, f"{folder}/images")
+    return credits

@@ -47,6 +47,12 @@ SELECT url, host, photos, attempts, position, 1.5 * (position - 1) AS start_afte
 FROM (SELECT *, row_number() OVER (PARTITION BY host ORDER BY attempts, url) AS position FROM pending)
 """
 
+PICTURE_CREDITS_SQL = DOWNLOAD_LOG_CTE + """
+SELECT photo_id, d.file_name, coalesce(lower(trim(c.license)) LIKE 'attribution%', false) AS allowed, coalesce(c.user_nick, c.user_id) AS author,
+       c.title, c.license, nullif(c.f[17], '') AS license_url, c.page_url
+FROM download_log d JOIN catalog c USING (photo_id) WHERE d.status = 'stored'
+"""
+
 CORPUS_FUNNEL_SQL = DOWNLOAD_LOG_CTE + TRAINING_EXAMPLES_CTE.replace("WITH parsed", ", parsed", 1) + """, reached AS (
   SELECT d.category, true AS planned, d.status = 'stored' AS stored, stored AND e.key IS NOT NULL AS featured,
          featured AND e.outcome = 'used' AND e.label = CASE d.category WHEN 'bird' THEN 1 ELSE 0 END AS usable
@@ -80,5 +86,6 @@ ORACLE_SQL = {
     "build_training_set": TRAINING_EXAMPLES_SQL,
     "collect_class_images": DOWNLOAD_LOG_SQL,
     "corpus_funnel": CORPUS_FUNNEL_SQL,
+    "credit_licensed_images": PICTURE_CREDITS_SQL,
     "purge_removed_photos": REMOVED_PHOTO_ROWS_SQL,
 }

@@ -24,15 +24,15 @@ def write_feature_matrix(rows: DataFrame, path: str, sep: str = " ", partition_b
     w.text(path)
 
 
-def write_epoch(rows: DataFrame, path: str, epoch: int) -> None:
-    """Add the rows of one micro-batch to the Parquet table at ``path``, once.
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as the Parquet table ``path``, unless it exists already.
 
-    They are written aside and appear as the partition ``epoch=<number>`` by one rename. A batch that is
-    repeated after a failure finds its partition there and changes nothing. No earlier rows are read.
+    They are written aside and get their name by one rename, so a table is there as a whole or not at all.
     """
     spark = rows.sparkSession
     jvm = spark.sparkContext._jvm
-    final, aside = (jvm.org.apache.hadoop.fs.Path(f"{path}/{name}") for name in (f"epoch={epoch}", f"_unfinished-{uuid.uuid4().hex}"))
+    parent, _, name = path.rstrip("/").rpartition("/")
+    final, aside = (jvm.org.apache.hadoop.fs.Path(f"{parent}/{n}") for n in (name, f"_unfinished-{uuid.uuid4().hex}"))
     files = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.exists(final):
         return
@@ -41,6 +41,15 @@ def write_epoch(rows: DataFrame, path: str, epoch: int) -> None:
         raise OSError(f"could not rename {aside} to {final}")
 
 
+def write_epoch(rows: DataFrame, path: str, epoch: int) -> None:
+    """Add the rows of one micro-batch to the Parquet table at ``path``, once.
+
+    They appear as the partition ``epoch=<number>``. A batch that is repeated after a failure finds its
+    partition there and changes nothing. No earlier rows are read.
+    """
+    write_once(rows, f"{path}/epoch={epoch}")
+
+
 def write_images(images: DataFrame, directory: str, prefix: str = "", key_col: str = "key",
                  content_col: str = "content", folder_col: str | None = None) -> None:
     """Store each row's bytes as its own file ``<directory>/<prefix><key>``, or in the subfolder that ``folder_col`` names.

@@ -24,6 +24,7 @@ def test_stored_pictures_are_the_logged_ones(spark, sf001, tmp_path):
     for name, r in stored.items():
         body = files[name].read_bytes()
         assert (len(body), hashlib.md5(body).hexdigest()) == (r.length, r.md5)
+    assert set(picture_jobs.collect_class_images(spark, sf001, str(tmp_path / "a")).collect()) == set(log)
     again = spark.read.parquet(str(tmp_path / "a/log"))
     ts.store_pictures(again, read_table(spark, sf001, "url_fetches"), str(tmp_path / "a/images"))
     assert {p for p in (tmp_path / "a/images").rglob("*") if p.is_file() and p.suffix == ".jpg"} == set(files.values())
@@ -105,3 +106,10 @@ def test_descent_of_one_class_and_of_no_rows(spark):
     rows = spark.createDataFrame([([1.0, 2.0], 1.0), ([0.5, 0.0], 1.0)], "features array<double>, label double")
     assert mo.fit_logistic_gd(rows, steps=1, width=2) == [0.375, 0.5]
     assert mo.fit_logistic_gd(rows.limit(0), steps=2, width=2) == [0.0, 0.0]
+
+
+def test_licensed_pictures_have_credits(spark, sf001, tmp_path):
+    rows = picture_jobs.credit_licensed_images(spark, sf001, str(tmp_path / "out")).collect()
+    files = {str(p.relative_to(tmp_path / "out/images")) for p in (tmp_path / "out/images").rglob("*.jpg")}
+    assert files == {r.file_name for r in rows if r.allowed} == {r.file_name for r in spark.read.parquet(str(tmp_path / "out/credits")).collect()}
+    assert 0 < len(files) < len(rows)
