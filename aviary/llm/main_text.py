@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -32,6 +32,14 @@ DROPPED_NAMES = set(
     "navbar navigation newsletter notice notices popup promo promoted promotion related replies reply respond share sharing sidebar social sponsor "
     "sponsored subscribe subscription toolbar widget".split()
 )
+#: Within an article a name marks an element only if its other words are among these: ``related-posts`` isn't
+#: part of the article, ``related-work`` is.
+LAYOUT_NAMES = set(
+    "above area article articles aside bar below block body bottom box btn button buttons card cards center col column container content count desktop "
+    "fixed follow form global group grid head header holder icon icons inline inner item items label large left link links list main media mobile module "
+    "network networks news outer page panel placeholder policy post posts primary product products region right row secondary section sections signup site slot "
+    "small stories story strip text thread title tool tools top unit wrap wrapper zone".split()
+)
 #: Marks of parts that often outgrow the article.
 LONG_NAMES = set("comment comments consent cookie cookies disqus gdpr replies reply respond".split())
 #: A mark is wrong if its elements have so many times the text that no mark covers; the second number is for
@@ -47,7 +55,7 @@ NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NEVER = ("never",)
 
 
-def marks(tag: str, attributes: list) -> frozenset:
+def marks(tag: str, attributes: list, in_article: bool = False) -> frozenset:
     """What speaks against an element: each class or id with a word of DROPPED_NAMES, as its words, a role, ``hidden``, or a form."""
     if tag in KEPT:
         return frozenset()
@@ -58,7 +66,7 @@ def marks(tag: str, attributes: list) -> frozenset:
         elif name in ("class", "id") and value:
             for one in value.split():
                 words = tuple(w.lower() for w in NAME.findall(one))
-                if not DROPPED_NAMES.isdisjoint(words):
+                if not DROPPED_NAMES.isdisjoint(words) and not (in_article and set(words) - DROPPED_NAMES - LAYOUT_NAMES):
                     found.append(words)
     return frozenset(found)
 
@@ -77,18 +85,24 @@ class Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        self.open = Counter()  # elements round the current place, by tag
+
+    def leave(self, node: Node) -> None:
+        """Close all elements from the current one up to ``node``."""
+        while True:
+            left, self.at = self.at, self.at.parent
+            self.open[left.tag] -= 1
+            if left is node:
+                return
 
     def dropped(self, tag: str) -> bool:
         if tag == "header":  # a page's header, not that of an article
-            node = self.at
-            while node and node.tag != "article":
-                node = node.parent
-            return node is None
+            return not self.open["article"]
         return tag in DROPPED
 
     def handle_starttag(self, tag, attrs):
         if self.at.tag == "head" and tag not in HEAD:
-            self.at = self.at.parent
+            self.leave(self.at)
         if tag in BLOCKS:
             self.end({"p"}, {"button", "td", "th", "table"})
         if tag in ENDS:
@@ -96,9 +110,11 @@ class Page(HTMLParser):
         if tag in VOID:
             self.at.items.append("\n" if tag == "hr" else " " if tag in ("br", "input") else "")
         elif tag not in ("html", "body") or tag == "body" and self.at is self.root:
-            node = Node(tag, self.at, frozenset({NEVER}) if self.dropped(tag) else marks(tag, attrs))
+            in_article = self.open["article"] > 0 or self.open["main"] > 0
+            node = Node(tag, self.at, frozenset({NEVER}) if self.dropped(tag) else marks(tag, attrs, in_article))
             self.at.items.append(node)
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -109,17 +125,18 @@ class Page(HTMLParser):
 
     def end(self, tags: set[str], within: set[str]) -> None:
         """Close the nearest open element of ``tags``, unless one of ``within`` holds it."""
+        if not any(self.open[t] > 0 for t in tags):
+            return
         node = self.at
-        while node.parent and node.tag not in tags:
+        while node.tag not in tags:
             if node.tag in within:
                 return
             node = node.parent
-        if node.parent:
-            self.at = node.parent
+        self.leave(node)
 
     def handle_data(self, data):
         if self.at.tag == "head" and data.strip():
-            self.at = self.at.parent
+            self.leave(self.at)
         self.at.items.append(data.replace("\n", " "))
 
 
@@ -230,7 +247,24 @@ def main_text(html: str | None) -> str:
         for inner, node in zip(path, path[1:]):
             if any(isinstance(x, Node) and x is not inner and x.chars and x.density >= threshold for x in node.items):
                 chosen = node
-    return "\n".join(blocks(chosen))
+    return "\n".join(blocks(headline_part(nodes, chosen)) + blocks(chosen))
+
+
+def headline_part(nodes: list[Node], chosen: Node) -> Node:
+    """What stands before ``chosen`` round the page's only <h1>, or an empty node. Headlines in links name the site."""
+    none = Node("html", None)
+    titles = [n for n in nodes if n.tag == "h1" and n.chars > n.link_chars]
+    if len(titles) != 1:
+        return none
+    around, part = {}, chosen
+    while part.parent:
+        around[part.parent] = part
+        part = part.parent
+    part = titles[0]
+    while part.parent and part.parent not in around:
+        part = part.parent
+    beside = part.parent and part is not around[part.parent] and part.parent.items.index(part) < part.parent.items.index(around[part.parent])
+    return part if beside and 2 * part.link_chars < part.chars else none
 
 
 def extract_main_texts(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
