@@ -5,9 +5,10 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Callable
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,23 +25,27 @@ def write_feature_matrix(rows: DataFrame, path: str, sep: str = " ", partition_b
     w.text(path)
 
 
-def write_once(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as the Parquet table ``path``, unless it exists already.
+def once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` make the folder ``path``, unless it exists already.
 
-    They are written aside and get their name by one rename, so a table is there as a whole or not at all.
+    It writes aside and the folder gets its name by one rename, so it is there as a whole or not at all.
     """
-    spark = rows.sparkSession
     jvm = spark.sparkContext._jvm
     parent, _, name = path.rstrip("/").rpartition("/")
     final, aside = (jvm.org.apache.hadoop.fs.Path(f"{parent}/{n}") for n in (name, f"_unfinished-{uuid.uuid4().hex}"))
     files = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.exists(final):
         return
-    rows.write.parquet(aside.toString())
+    write(aside.toString())
     if not files.rename(aside, final):
         raise OSError(f"could not rename {aside} to {final}")
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as the Parquet table ``path``, unless it exists already."""
+    once(rows.sparkSession, path, lambda aside: rows.write.parquet(aside))
+
+
 def write_epoch(rows: DataFrame, path: str, epoch: int) -> None:
     """Add the rows of one micro-batch to the Parquet table at ``path``, once.
 
