@@ -2,6 +2,7 @@
 
     python -m aviary JOB INPUT_FOLDER OUTPUT_PATH [--master local[8]] [--show N]
     python -m aviary predict_files IMAGE_OR_FOLDER OUTPUT_PATH --model-path MODEL [--method pixels]
+    python -m aviary ingest_photo_dump INPUT_FOLDER OUTPUT_PATH --folder CATALOGUE_FOLDER
     python -m aviary --list
 """
 
@@ -10,9 +11,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from aviary.plans import catalog_jobs, feature_jobs, image_jobs, picture_jobs, response_jobs, vocabulary_jobs
+from aviary.plans import catalog_jobs, feature_jobs, image_jobs, picture_jobs, response_jobs, stored_jobs, vocabulary_jobs
 
-MODULES = (catalog_jobs, vocabulary_jobs, response_jobs, feature_jobs, image_jobs, picture_jobs)
+MODULES = (catalog_jobs, vocabulary_jobs, response_jobs, feature_jobs, image_jobs, picture_jobs, stored_jobs)
 
 
 def jobs() -> dict:
@@ -37,6 +38,7 @@ def main(argv=None) -> None:
     parser.add_argument("--show", type=int, default=0, help="also print the first N rows")
     parser.add_argument("--model-path", help="where a training job saves its model, or predict_files finds it")
     parser.add_argument("--method", help="features that a model uses: histogram or pixels")
+    parser.add_argument("--folder", help="where a job that writes files keeps them")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -47,7 +49,7 @@ def main(argv=None) -> None:
         return
     if args.job not in registry or not args.input or not args.output:
         parser.error("need a known job, an input folder and an output path (see --list)")
-    options = {k: v for k, v in (("model_path", args.model_path), ("method", args.method)) if v is not None}
+    options = {k: v for k, v in (("model_path", args.model_path), ("method", args.method), ("folder", args.folder)) if v is not None}
     try:
         inspect.signature(registry[args.job]).bind(None, args.input, **options)
     except TypeError as exc:
