@@ -28,6 +28,11 @@ def features(data: bytes, height: int, width: int, channels: int, method: str) -
     return imaging.resize_antialias(rgb, *PIXEL_SIZE).reshape(-1).astype(float)
 
 
+def read_pictures(spark: SparkSession, path: str) -> DataFrame:
+    """The decoded ``image`` of the file at ``path``, or of each file in the folder and those below it."""
+    return spark.read.format("image").option("recursiveFileLookup", True).load(path)
+
+
 def file_features(spark: SparkSession, path: str, method: str) -> DataFrame:
     """(path, key, features, error) for the image file or folder of them at ``path``.
 
@@ -45,7 +50,7 @@ def file_features(spark: SparkSession, path: str, method: str) -> DataFrame:
                 rows.append((None, str(exc)))
         return pd.DataFrame(rows, columns=["features", "error"])
 
-    files = spark.read.format("image").load(path)
+    files = read_pictures(spark, path)
     found = files.select(F.col("image.origin").alias("path"), of_image("image").alias("found"))
     return found.select("path", base_name(F.col("path")).alias("key"), "found.*")
 
@@ -80,6 +85,6 @@ def score_files(spark: SparkSession, path: str, models: dict[int, tuple[list[flo
         rows = zip(*(images[c] for c in ("data", "height", "width", "nChannels")))
         return pd.Series([[score(image, method) for method in known] for image in rows], dtype=object)
 
-    files = spark.read.format("image").load(path)
+    files = read_pictures(spark, path)
     scored = files.select(F.col("image.origin").alias("path"), F.explode(of_image("image")).alias("s"))
     return scored.select("path", base_name(F.col("path")).alias("key"), "s.*")

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aviary.functions.paths import digest_split_value
+from aviary.operators import breakdown
 from aviary.operators import features as fe
 from aviary.operators import models as mo
+from aviary.plans.catalog_jobs import load_catalog
 from aviary.session import new_scratch_path, stored_once
 from aviary.sources import files, writers
 from aviary.sources.tables import read_table
@@ -162,6 +164,15 @@ def train_histogram_model(spark: SparkSession, base: str, model_path: str | None
     return mo.split_metrics(mo.score(rows, w)).select("split", "rows", "accuracy")
 
 
+def error_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Hold-out errors of the histogram model of 100 gradient steps by bird or park name, owner and camera."""
+    rows = stored_once(split_rows(spark, base), "histogram-rows")
+    train = rows.filter(F.col("split") == "train")
+    mo.require_two_classes(train)
+    scored = mo.score(rows.filter(F.col("split") == "test"), mo.fit_logistic_gd(train, steps=100))
+    return breakdown.error_breakdown(scored.select("key", "label", "prediction"), load_catalog(spark, base), read_table(spark, base, "vocab_terms"))
+
+
 def read_model_metadata(spark: SparkSession, base: str) -> DataFrame:
     """What each saved model says of itself, and whether its weights agree."""
     return mo.check_models(read_table(spark, base, "saved_models"))

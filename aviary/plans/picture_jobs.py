@@ -6,22 +6,26 @@ fresh folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aviary.operators import images as im
 from aviary.operators import models as mo
 from aviary.operators import raw_images as raw
+from aviary.operators import release
 from aviary.operators import takedowns as td
 from aviary.operators import training_set as ts
-from aviary.functions.paths import parent_dir
+from aviary.functions.paths import base_name, parent_dir
 from aviary.operators.catalog import split_dump
 from aviary.plans.catalog_jobs import download_plan, load_catalog
 from aviary.plans.feature_jobs import SEED, TRAIN_PERCENT, parsed_lines
-from aviary.operators.features import valid_rows
+from aviary.operators.features import CLASS_LABELS, valid_rows, with_split
 from aviary.session import new_scratch_path, stored_once
 from aviary.sources import archives
 from aviary.sources.tables import read_table
-from aviary.sources.writers import write_images, write_once
+from aviary.sources.writers import once, write_images, write_once
 
 
 def build_training_set(spark: SparkSession, base: str) -> DataFrame:
@@ -94,3 +98,35 @@ def credit_licensed_images(spark: SparkSession, base: str, folder: str | None =
     allowed.write.mode("errorifexists").parquet(f"{folder}/credits")
     ts.store_pictures(log.join(allowed.select("photo_id"), "photo_id", "left_semi"), fetches, f"{folder}/images")
     return credits
+
+
+def release_best_model(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Train a histogram model on the stored pictures, and release the best of it and all saved models.
+
+    ``folder`` gets the pictures, their features as text by class, the new model, the comparison, and the released
+    model as ``released``, from which ``predict_files`` can load it.
+    """
+    folder = folder or new_scratch_path(spark, "release")
+    collect_class_images(spark, base, f"{folder}/pictures")
+    pictures = f"{folder}/pictures/images"
+    label = lambda path: F.coalesce(*[F.when(parent_dir(path) == name, F.lit(value)) for name, value in CLASS_LABELS.items()])
+    found = raw.file_features(spark, pictures, "histogram").filter("error is null")
+    found = stored_once(with_split(found.withColumns({"class": parent_dir(F.col("path")), "label": label(F.col("path"))}), SEED, TRAIN_PERCENT), "picture-features")
+    once(spark, f"{folder}/features", lambda path: im.write_keyed_features(found.withColumnRenamed("features", "hist"), path))
+
+    new, train = [], found.filter("split = 'train'")
+    if train.select("label").distinct().count() == 2:
+        once(spark, f"{folder}/new_model", lambda path: mo.save_linear_model(spark, path, mo.fit_logistic_gd(train, steps=100)))
+        new = [(release.NEW, *mo.load_linear_model(spark, f"{folder}/new_model"))]
+    saved = release.usable_models(read_table(spark, base, "saved_models"))
+    named = saved.select(F.col("model_id").cast("string"), "weights", "intercept", "threshold")
+    images = raw.read_pictures(spark, pictures).filter(F.col("image.nChannels").isin(3, 4))
+    images = with_split(images.select("image", label(F.col("image.origin")).alias("label"), base_name(F.col("image.origin")).alias("key")), SEED, TRAIN_PERCENT)
+    right = release.count_right(images.filter("split = 'test'"), chain(new, map(tuple, named.toLocalIterator())))
+    write_once(release.choose(right, found.filter("split = 'test'").count(), saved), f"{folder}/candidates")
+
+    candidates = spark.read.parquet(f"{folder}/candidates")
+    if best := candidates.filter("released").first():
+        model = new[0] if best["model"] == release.NEW else named.filter(F.col("model_id") == best["model"]).first()
+        once(spark, f"{folder}/released", lambda path: mo.save_linear_model(spark, path, *model[1:]))
+    return candidates

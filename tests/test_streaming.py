@@ -1,7 +1,14 @@
 """Rows that a stream writes once, and keys that it remembers."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from aviary.operators.models import newest_model
+from aviary.plans import catalog_jobs, picture_jobs
 from aviary.session import new_scratch_path
+from aviary.sources.tables import read_table
 from aviary.sources.writers import write_epoch
+from aviary.streaming import jobs
 from aviary.streaming.first_rows import STATE_STORE, first_rows
 
 
@@ -27,3 +34,32 @@ def test_first_rows_survive_a_restart(spark):
     finally:
         spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     assert found == {"a": ["y"], "b": ["z"], "c": ["v"], None: ["n"]}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_tag_checks_equal_the_stored_pictures_after_a_restart(spark, request, which):
+    """Half of the pictures come before any photo; all streams stop in between."""
+    base, run = request.getfixturevalue(which), new_scratch_path(spark, "tag-checks")
+    dump, fetches, vocabulary, saved = (read_table(spark, base, t) for t in ("photo_dump", "url_fetches", "vocab_terms", "saved_models"))
+    model = newest_model(saved, 64)
+    names = sorted(r[0] for r in dump.select("file_name").distinct().collect())
+    middle = names[len(names) // 2]
+
+    def go_on():
+        jobs.answer_stream(spark, f"{run}/fetches", model, f"{run}/pictures", f"{run}/answers", f"{run}/checkpoint/answers").awaitTermination()
+        jobs.plan_stream(spark, f"{run}/dump", vocabulary, f"{run}/plan", f"{run}/checkpoint/plan").awaitTermination()
+        jobs.check_tags_stream(spark, f"{run}/plan", f"{run}/answers", f"{run}/checks", f"{run}/checkpoint/checks").awaitTermination()
+
+    for lines, some in (("file_name < '{}'", "fetch_id % 2 = 0"), ("file_name >= '{}'", "fetch_id % 2 = 1")):
+        fetches.filter(some).select(jobs.FETCH_SCHEMA.names).write.mode("append").parquet(f"{run}/fetches")
+        dump.filter(lines.format(middle)).coalesce(1).write.mode("append").parquet(f"{run}/dump")
+        go_on()
+    got = jobs.read_tag_checks(spark, f"{run}/checks")
+
+    log = picture_jobs.collect_class_images(spark, base).filter("status = 'stored'").select("photo_id", "category", "md5").collect()
+    assert log and sorted(got.select("photo_id", "category", "md5").collect()) == sorted(log)
+    url = catalog_jobs.download_plan(spark, base).select("photo_id", "url")
+    answers = picture_jobs.predict_image_files(spark, base).filter("method = 2").select("url", F.col("answer").alias("other"), "key")
+    content = fetches.filter("status = 200 and length(content) > 0").groupBy("url").agg(F.max_by(F.md5("content"), F.struct("fetched_at", "fetch_id")).alias("latest"))
+    both = got.join(url, "photo_id").join(answers, "url").join(content, "url").filter("latest = md5").collect()
+    assert both and all(r.answer == r.other and r.agrees == (r.answer and r.category.upper() in r.answer) for r in both)
