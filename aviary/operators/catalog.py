@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aviary.functions.text import empty_to_null, percent_decode, plus_to_space
+from aviary.sources.keyed_tables import append_new_keys
 
 DUMP_FIELD_COUNT = 23
 TAKEN_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?)$"
@@ -159,8 +160,11 @@ def append_new(rows: DataFrame, path: str, keys: list[str]) -> int:
 
 
 def append_new_photos(catalog_rows: DataFrame, catalog_path: str) -> int:
-    """Append to the catalogue only photo ids that it does not hold; returns how many."""
-    return append_new(catalog_rows, catalog_path, ["photo_id"])
+    """Append to the catalogue only photo ids that it does not hold; returns how many.
+
+    The catalogue is laid out by photo id, so only the new rows are shuffled.
+    """
+    return append_new_keys(catalog_rows, catalog_path, "photo_id")
 
 
 def append_rejects(rejects: DataFrame, quarantine_path: str) -> int:
