@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from aviary.operators import catalog as cat
-from aviary.operators import fetch, mentions, photos, relations
+from aviary.operators import fetch, mentions, photos, relations, text_index
 from aviary.session import new_scratch_path
 from aviary.sources.tables import read_table
-from aviary.sources.writers import write_images
+from aviary.sources.writers import write_images, write_once
 
 
 def load_catalog(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
@@ -44,6 +44,18 @@ def search_photos(spark: SparkSession, base: str) -> DataFrame:
     return photos.search_photos(load_catalog(spark, base, photos.matches_search(**wanted)), **wanted)
 
 
+def search_photo_texts(spark: SparkSession, base: str, text: str = "feather", folder: str | None = None) -> DataFrame:
+    """Photos whose title, description or tags hold ``text`` in any case, found by an index of character triples.
+
+    The catalogue and its index are kept in ``folder``, where the next search finds them.
+    """
+    folder = folder or new_scratch_path(spark, "text-search")
+    write_once(load_catalog(spark, base), f"{folder}/catalog")
+    catalog = spark.read.parquet(f"{folder}/catalog")
+    text_index.write_text_index(catalog, f"{folder}/triples")
+    return text_index.search_texts(catalog, text_index.read_text_index(spark, f"{folder}/triples"), text)
+
+
 def photo_locations(spark: SparkSession, base: str) -> DataFrame:
     """Each photo's latitude, longitude and accuracy when the coordinates are present and valid."""
     return photos.photo_locations(load_catalog(spark, base))

@@ -75,6 +75,11 @@ WHERE media_type = 'photo'
   AND list_has_any(list_transform(tags, lambda x: lower(x)), ['bird', 'sky'])
 """
 
+PHOTOS_NAMING_FEATHERS_SQL = PHOTO_CATALOG_CTE + """
+SELECT photo_id, user_id, date_uploaded, title FROM catalog
+WHERE contains(lower(title), 'feather') OR contains(lower(description), 'feather') OR contains(lower(user_tags), 'feather')
+"""
+
 FACET_COUNTS_SQL = PHOTO_CATALOG_CTE + """
 SELECT facet, value, count(*) AS count FROM (
   SELECT 'media_type' AS facet, media_type AS value FROM catalog
@@ -226,6 +231,7 @@ ORACLE_SQL = {
     "photo_locations": PHOTO_LOCATIONS_SQL,
     "filter_photos_by_tag": TAGGED_BIRD_PHOTOS_SQL,
     "search_photos": BIRD_OR_SKY_2010_2011_SQL,
+    "search_photo_texts": PHOTOS_NAMING_FEATHERS_SQL,
     "facet_counts": FACET_COUNTS_SQL,
     "user_tag_counts": USER_TAG_COUNTS_SQL,
     "related_tags": RELATED_TAGS_SQL,
