@@ -42,6 +42,12 @@ def matrix(values) -> np.ndarray:
     return np.frombuffer(b"".join(values)).reshape(len(values), -1)
 
 
+def unit_rows(m: np.ndarray) -> np.ndarray:
+    """Rows of length 1. A power of two first brings each row near 1, as squares of extreme components have no place in 64 bits."""
+    near = np.ldexp(m, -np.frexp(np.abs(m).max(1, keepdims=True))[1])
+    return near / np.linalg.norm(near, axis=1, keepdims=True)
+
+
 def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Int8 codes of unit vectors, their scales, and the length of what each loses by them."""
     scale = np.abs(unit).max(1) / 127
@@ -55,7 +61,7 @@ def similar(a: np.ndarray, b: np.ndarray, least: float) -> Iterator[tuple[np.nda
     With x = x' + e and y = y' + f, of which x' and y' are the scaled codes, the product xy
     differs from x'y' by at most |e||y'| + |f|. Only pairs that this leaves open are computed in full.
     """
-    a, b = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (a, b))
+    a, b = unit_rows(a), unit_rows(b)
     (p, s, e), (q, t, f) = quantised(a), quantised(b)
     q = q.astype(np.float32).T  # sums of up to 1,040 products of codes are exact in 32 bits
     most, widest = f.max(), t.max()

@@ -41,3 +41,9 @@ def test_top_products_match_all_pairs(table):
             scores = [(-int(whole[q] @ v), i) for i, v in enumerate(whole) if i != q and v is not None and len(v) == len(whole[q])]
             want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(sorted(scores)[:10])}
     assert {tuple(r) for r in vectors.top_products(df, lambda id: id % 50 == 0).collect()} == want
+
+
+def test_directions_of_very_long_and_short_vectors(spark):
+    rows = [(i, [x * size for x in v]) for i, (v, size) in enumerate([([1.0, 2.0], 1e200), ([1.0, 2.0], 1.0), ([1.0, 2.1], 1e-200), ([2.0, -1.0], 1e300), ([2.0, -1.1], 1e-310)])]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3)}
