@@ -350,12 +350,27 @@ def resized_pixel_features(files: DataFrame, width: int = 96, height: int = 80)
     return p.select("path", "key", "class", "p.n", "p.features", "p.error")
 
 
-def image_variants(files: DataFrame, width: int = 96, height: int = 80, radius: float = 2.0) -> DataFrame:
-    """One resize per image, four variants: raw, grey, raw blurred, grey blurred."""
+def variants_or_errors(files: DataFrame, width: int = 96, height: int = 80, radius: float = 2.0) -> DataFrame:
+    """One resize per image, four variants: raw, grey, raw blurred, grey blurred. A file that doesn't decode has one row with its error."""
     v = with_keys(files).select("path", "key", "class",
                                 _variants("content", F.lit(width), F.lit(height), F.lit(radius)).alias("v"))
-    ok = v.filter(F.col("v.error").isNull())
-    return ok.select("path", "key", "class", F.inline("v.variants"))
+    return v.select("path", "key", "class", "v.error", F.inline_outer("v.variants"))
+
+
+def image_variants(files: DataFrame, width: int = 96, height: int = 80, radius: float = 2.0) -> DataFrame:
+    """The variants of all images that decode, see ``variants_or_errors``."""
+    return variants_or_errors(files, width, height, radius).filter("error is null").drop("error")
+
+
+def variant_files(variants: DataFrame) -> DataFrame:
+    """What ``write_files`` stores of ``variants_or_errors``: ``<variant>/<class>/<key>.pgm``, ``.ppm`` in colour, ``.pam`` with alpha."""
+    size = F.concat_ws(" ", "width", "height")
+    alpha = F.format_string("P7\nWIDTH %d\nHEIGHT %d\nDEPTH 4\nMAXVAL 255\nTUPLTYPE RGB_ALPHA\nENDHDR\n", "width", "height")
+    plain = lambda magic: F.concat(F.lit(f"{magic}\n"), size, F.lit("\n255\n"))
+    head = F.when(F.col("channels") == 1, plain("P5")).when(F.col("channels") == 3, plain("P6")).otherwise(alpha)
+    ending = F.when(F.col("channels") == 1, ".pgm").when(F.col("channels") == 3, ".ppm").otherwise(".pam")
+    return variants.select(F.concat(F.concat_ws("/", "variant", "class", "key"), ending).alias("file"),
+                           F.concat(head.cast("binary"), "data").alias("content"), "path", F.lit("variants").alias("stage"), "error")
 
 
 def keypoints(files: DataFrame, threshold: int = 20, describe: bool = False) -> DataFrame:
