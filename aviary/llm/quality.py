@@ -3,11 +3,13 @@
 Simple rules vote on each document: good, bad or no opinion. How often they agree shows
 how far each can be trusted, which expectation-maximisation works out from the counts of
 vote patterns alone. The resulting probabilities label a sample, on which a linear scorer
-over hashed features of the text's make-up is fitted. It judges also what no rule covers.
+over hashed features of the text's make-up and its words is fitted. It judges also what no rule
+covers: a text in good form whose words are those of bad ones.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from operator import eq
@@ -20,7 +22,10 @@ from pyspark.sql import functions as F
 from aviary.llm.storage import stored, unused_name
 from aviary.session import ship_package
 
-BUCKETS = 1024
+BUCKETS = 1024  # for kinds of characters and the rules' measures
+WORD_BUCKETS = 2048
+WIDTH = BUCKETS + WORD_BUCKETS
+WORD_WEIGHT = 0.5
 RULES = ("symbols", "capitals", "repeated_words", "frequent_word", "marked_words", "stutter")
 FALSE_ALARMS = 0.002  # the rules' limits are set so that at most this share of good documents is called bad by one
 TRAIN_ROWS = 10_000
@@ -35,12 +40,13 @@ def _character_kinds() -> np.ndarray:
 
 
 KINDS = _character_kinds()
+MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
 
 def measures(text: str | None) -> tuple[int, np.ndarray]:
     """The rules' votes, as a number of base-3 digits (0 no opinion, 1 bad, 2 good), and the hashed features."""
     raw = (text or "").encode("utf-8", "replace")
-    features = np.zeros(BUCKETS, np.float32)
+    features = np.zeros(WIDTH, np.float32)
     words = raw.split()
     if not words:
         return sum(3**i for i in range(len(RULES))), features
@@ -60,8 +66,11 @@ def measures(text: str | None) -> tuple[int, np.ndarray]:
     )
     votes = sum((0 if s is None else 1 if s >= bad else 2 if s <= good else 0) * 3**i for i, (s, bad, good) in enumerate(shares))
     triples = (kinds[:-2] * 256 + kinds[1:-1] * 16 + kinds[2:]) if len(kinds) > 2 else kinds
-    features += np.bincount(triples * 40503 % 65521 % BUCKETS, minlength=BUCKETS)
-    features = np.sqrt(features / max(1, len(triples)))
+    features[:BUCKETS] = np.sqrt(np.bincount(triples * 40503 % 65521 % BUCKETS, minlength=BUCKETS) / max(1, len(triples)))
+    plain = set(raw.lower().translate(None, MARKS).split())
+    if plain:
+        hashed = np.fromiter(map(zlib.crc32, plain), np.int64, len(plain))
+        features[BUCKETS:] = WORD_WEIGHT * np.sqrt(np.bincount(hashed % WORD_BUCKETS, minlength=WORD_BUCKETS) / len(plain))
     for i, (s, _, _) in enumerate(shares):  # the shares themselves, in steps of a tenth
         if s is not None:
             features[(i * 16 + min(15, int(s * 10)) + 1) * 52711 % 65521 % BUCKETS] += 0.5
@@ -101,11 +110,11 @@ def fit_scorer(features: np.ndarray, target: np.ndarray, steps: int = 300, penal
     x = np.column_stack([features, np.ones(len(features), np.float32)])
     weight = np.where(target >= 0.5, 0.5 / max(1, (target >= 0.5).sum()), 0.5 / max(1, (target < 0.5).sum()))
     w = speed = np.zeros(x.shape[1])
-    rate = 4 / max(1e-9, float((weight * (x * x).sum(1)).sum()))
+    rate = 4 / max(1e-9, float(weight @ np.einsum("ij,ij->i", x, x)))
     for _ in range(steps):
         ahead = w + 0.9 * speed
-        p = 1 / (1 + np.exp(-np.clip(x @ ahead, -50, 50)))
-        speed = 0.9 * speed - rate * (x.T @ ((p - target) * weight) + penalty * ahead)
+        p = 1 / (1 + np.exp(-np.clip(x @ ahead.astype(np.float32), -50, 50)))  # of the type of x, which would be copied otherwise
+        speed = 0.9 * speed - rate * (((p - target) * weight).astype(np.float32) @ x + penalty * ahead)
         w = w + speed
     return w
 
@@ -126,17 +135,17 @@ def score_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", train
     def vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             found = [measures(t) for t in f["text"]]
-            yield pd.DataFrame({"votes": [v for v, _ in found], "features": [x.tobytes() if d else None for d, (_, x) in zip(f["drawn"], found)]})
+            yield pd.DataFrame({"votes": [v for v, _ in found], "features": [x.astype(np.float16).tobytes() if d else None for d, (_, x) in zip(f["drawn"], found)]})
 
     votes = stored(docs.select(F.col(text).cast("string").alias("text"), drawn.alias("drawn")).mapInPandas(vote, "votes int, features binary"), "votes")
     counts = votes.groupBy("votes").count().toPandas()  # at most 3 to the number of rules
-    weights = np.zeros(BUCKETS + 1)
+    weights = np.zeros(WIDTH + 1)
     if len(counts):
         digits = lambda v: np.asarray(v)[:, None] // 3 ** np.arange(len(RULES)) % 3
         chance, good = reliability(digits(counts["votes"]), counts["count"].to_numpy(float))
         sample = votes.where("features is not null").toPandas()
         if len(sample):
-            features = np.frombuffer(b"".join(sample["features"]), np.float32).reshape(-1, BUCKETS)
+            features = np.frombuffer(b"".join(sample["features"]), np.float16).reshape(-1, WIDTH).astype(np.float32)
             weights = fit_scorer(features, posterior(digits(sample["votes"]), chance, good))
     fitted = spark.sparkContext.broadcast(weights)
 
