@@ -144,12 +144,11 @@ def best_of(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
 
     Each component of a row lies in one of 256 cells. The cells' middles give a score that
     is off by at most half a cell for each unit of the query, so the best score a row can
-    have is known without its exact vector. Those are read in the order of that bound, first
-    enough for k scores and then as long as a row may still reach the kth.
+    have is known without its exact vector. ``read_in_order`` reads these.
     """
     q, x = matrix(queries["value"]), matrix(rows["value"])
     ids = rows["item"].to_numpy()
-    wide = np.abs(q).max(initial=0) * np.abs(x).max(initial=0) * max(1, x.shape[1]) > 2**52
+    largest = np.abs(q).max(initial=0) * max(1, x.shape[1]) * np.abs(x).max(initial=0)
     low, high = x.min(initial=0), x.max(initial=0)
     width = max((high - low) / 255, 1e-300)
     cells = np.minimum((x - low) / width, 255).astype(np.uint8)
@@ -158,31 +157,50 @@ def best_of(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     slack = weight * (width + (x.shape[1] + 4) * 2.0**-22 * max(abs(low), abs(high), width))
     out = []
     for i in range(0, len(q), ROWS):
-        bounds = (q[i : i + ROWS].astype(np.float32) @ middles).astype(np.float64) + slack[i : i + ROWS, None]
-        for query, own, bound in zip(q[i : i + ROWS], queries["item"].iloc[i : i + ROWS], bounds):
+        part = q[i : i + ROWS]
+        if largest < 1e37:
+            bounds = (part.astype(np.float32) @ middles).astype(np.float64) + slack[i : i + ROWS, None]
+        else:  # no place in 32-bit floats
+            bounds = np.full((len(part), len(x)), np.inf)
+        for query, own, bound in zip(part, queries["item"].iloc[i : i + ROWS], bounds):
             bound[ids == own] = -np.inf
-            exact = lambda at: np.array([sum(int(a) * int(b) for a, b in zip(query, x[r])) for r in at], object) if wide else x[at] @ query
-            first = np.argpartition(-bound, min(4 * k, len(bound) - 1))[: 4 * k]
-            first = first[ids[first] != own]
-            scores = exact(first)
-            kth = np.sort(scores)[-k] if len(scores) >= k else -np.inf
-            at = np.flatnonzero((bound >= kth) & (ids != own))
-            scores = exact(at)
-            best = np.lexsort((ids[at], -scores))[:k]
-            out += [(own, int(ids[at[b]]), int(scores[b])) for b in best]
+            out += [(own, *found) for found in read_in_order(query, x, ids, bound, k, largest > 2**52)]
     return pd.DataFrame(out, columns=["query_id", "item", "score"])
 
 
+def read_in_order(query: np.ndarray, x: np.ndarray, ids: np.ndarray, bound: np.ndarray, k: int, wide: bool) -> list[tuple[int, int]]:
+    """The k best (id, score), from exact vectors read by falling ``bound`` until no other row can reach the kth score.
+
+    ``wide`` products are summed as whole numbers of any size.
+    """
+    at, scores, kth, step = np.zeros(0, np.int64), np.zeros(0, np.int64), -np.inf, 4 * k
+    while len(near := np.flatnonzero((bound >= kth) & (bound > -np.inf))):
+        if len(near) > step:
+            near = near[np.argpartition(-bound[near], step)[:step]]
+        bound[near] = -np.inf
+        if wide:
+            exact = np.array([max(-(2**63), min(2**63 - 1, sum(int(a) * int(b) for a, b in zip(query, x[r])))) for r in near], np.int64)
+        else:
+            exact = (x[near] @ query).astype(np.int64)
+        at, scores = np.concatenate([at, near]), np.concatenate([scores, exact])
+        best = np.lexsort((ids[at], ~scores))[:k]  # ~ turns the order round, also for the smallest number
+        at, scores, step = at[best], scores[best], 4 * step
+        if len(at) == k and scores[-1] > -(2**63):
+            kth = float(scores[-1])
+    return list(zip(ids[at].tolist(), scores.tolist()))
+
+
 def top_products(vectors: DataFrame, is_query, id: str = "vec_id", vector: str = "embedding", k: int = 10, scale: int = 1024) -> DataFrame:
     """(query_id, rank, id, score): for each row for which ``is_query`` holds, the ``k`` other rows with
     the highest inner product of components floor(``scale`` * x); equal scores go to the smaller id.
 
     All rows are searched, in blocks. Vectors that are null or hold null or non-finite components take
     no part, and vectors of different lengths have no product. A query with fewer other rows has fewer results.
+    A score beyond 64 bits counts as the largest or smallest number of 64 bits.
     """
     def whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            yield f.assign(value=[np.floor(np.frombuffer(v) * scale).tobytes() for v in f["value"]])
+            yield f.assign(value=[np.floor(np.clip(np.frombuffer(v), -1e300, 1e300) * scale).tobytes() for v in f["value"]])
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         asks = block["asks"].to_numpy()

@@ -47,3 +47,14 @@ def test_directions_of_very_long_and_short_vectors(spark):
     rows = [(i, [x * size for x in v]) for i, (v, size) in enumerate([([1.0, 2.0], 1e200), ([1.0, 2.0], 1.0), ([1.0, 2.1], 1e-200), ([2.0, -1.0], 1e300), ([2.0, -1.1], 1e-310)])]
     found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3)}
+
+
+def test_products_beyond_64_bits(spark):
+    sizes = [1.0, 5e6, 4e9, -4e9, 1.5e308, 5e6 + 1]
+    df = spark.createDataFrame([(i, [v, 1.0]) for i, v in enumerate(sizes)], "vec_id long, embedding array<double>")
+    whole = [(int(min(v, 1e300) * 1024), 1024) for v in sizes]
+    want = set()
+    for q in range(len(sizes)):
+        scores = [(max(-(2**63), min(2**63 - 1, whole[q][0] * a + whole[q][1] * b)), i) for i, (a, b) in enumerate(whole) if i != q]
+        want |= {(q, k + 1, i, s) for k, (s, i) in enumerate(sorted(scores, key=lambda x: (-x[0], x[1]))[:3])}
+    assert {tuple(r) for r in vectors.top_products(df, lambda id: id >= 0, k=3).collect()} == want
