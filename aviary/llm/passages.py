@@ -177,7 +177,8 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", len
 
     every = stored(docs.mapInPandas(find, f"id {kind}, text_hash long, anchor long, content long, start int, windows int"), "zones")
     anchors = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
-    shared = stored(every.join(anchors.where("n > 1"), "anchor").drop("n"), "shared")
+    anchors = stored(anchors.where("n > 1"), "anchors")  # from files, so that adaptive execution may split the join at an anchor that many places share
+    shared = stored(every.join(anchors, "anchor").drop("n"), "shared")
     contents = stored(shared.where("mixed").groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "text_hash", "start", "windows")).alias("of")), "contents")
 
     # one text of each zone content, fetched from one of the documents that hold it
