@@ -9,6 +9,8 @@ split is first spread over the cores). A file that fails to decode gets an
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -44,6 +46,28 @@ KEYPOINT = _struct(("x", IntegerType()), ("y", IntegerType()), ("response", Doub
 KEYPOINTS = _struct(("keypoints", ArrayType(KEYPOINT)), ("error", StringType()))
 
 
+#: Results that a Python worker gathers before it hands them over.
+PIECE_BYTES = 8 << 20
+
+
+def _in_pieces(batches: Iterable, result: Callable, size: Callable) -> Iterator[list]:
+    """``result`` of every row of the column batches, in lists whose ``size`` in bytes adds up to about ``PIECE_BYTES``.
+
+    A batch holds thousands of small files whose pixels can be a hundred times larger, so its results
+    are never held as a whole.
+    """
+    for columns in batches:
+        piece, held = [], 0
+        for row in zip(*columns):
+            piece.append(result(*row))
+            held += size(piece[-1])
+            if held >= PIECE_BYTES:
+                yield piece
+                piece, held = [], 0
+        if piece:
+            yield piece
+
+
 def _decoded(content):
     try:
         return im.decode(None if content is None else bytes(content)), None
@@ -132,37 +156,30 @@ def _blur(content: pd.Series, radius: pd.Series) -> pd.DataFrame:
     return _apply(lambda img, r: im.gaussian_blur(img, float(r)), content, radius)
 
 
-@arrow_udf(PIXELS)
-def _pixels(content: pa.Array, w: pa.Array, h: pa.Array) -> pa.Array:
-    """Raw samples; with a target size (> 0) after a Lanczos resize, colour images only.
+def _list_array(lists: list[np.ndarray | None]) -> pa.ListArray:
+    """Integer lists from one flat buffer and its offsets, so wide rows (23,040 values at 96x80) make no per-value Python objects."""
+    flat = [np.zeros(0, np.int32) if v is None else v for v in lists]
+    offsets = np.cumsum([0, *(v.size for v in flat)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(flat)), mask=pa.array([v is None for v in lists]))
 
-    The list column is assembled from one flat buffer and its offsets, so wide rows
-    (23,040 values at 96x80) cross into Arrow without per-value Python objects.
-    """
-    flats, ns, errs = [], [], []
-    for b, tw, th in zip(content.to_pylist(), w.to_pylist(), h.to_pylist()):
-        img, err = _decoded(b)
-        if img is not None and tw > 0:
-            if img.shape[2] not in (3, 4):
-                img, err = None, "one channel image has no colour pixels"
-            else:
-                img = im.resize_antialias(img[:, :, :3], int(tw), int(th))
-        if img is None:
-            flats.append(np.zeros(0, dtype=np.int32))
-            ns.append(None)
-            errs.append(err)
-        else:
-            flat = img.reshape(-1).astype(np.int32)
-            flats.append(flat)
-            ns.append(int(flat.size))
-            errs.append(None)
-    offsets = np.zeros(len(flats) + 1, dtype=np.int32)
-    offsets[1:] = np.cumsum([f.size for f in flats])
-    values = np.concatenate(flats) if flats else np.zeros(0, dtype=np.int32)
-    missing = pa.array([n is None for n in ns])
-    feats = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=missing)
-    return pa.StructArray.from_arrays([pa.array(ns, pa.int32()), feats, pa.array(errs, pa.string())],
-                                      names=["n", "features", "error"])
+
+def _samples(content: bytes | None, width: int, height: int) -> tuple[np.ndarray | None, str | None]:
+    img, err = _decoded(content)
+    if img is not None and width > 0:
+        if img.shape[2] not in (3, 4):
+            return None, "one channel image has no colour pixels"
+        img = im.resize_antialias(img[:, :, :3], width, height)
+    return (None, err) if img is None else (img.reshape(-1).astype(np.int32), None)
+
+
+@arrow_udf(PIXELS)
+def _pixels(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """Raw samples of (content, width, height); with a target size (> 0) after a Lanczos resize, colour images only."""
+    rows = ([c.to_pylist() for c in columns] for columns in batches)
+    for piece in _in_pieces(rows, _samples, lambda r: 0 if r[0] is None else r[0].nbytes):
+        flats, errs = zip(*piece)
+        sizes = pa.array([None if v is None else v.size for v in flats], pa.int32())
+        yield pa.StructArray.from_arrays([sizes, _list_array(flats), pa.array(errs, pa.string())], names=["n", "features", "error"])
 
 
 @pandas_udf(VARIANTS)

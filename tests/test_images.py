@@ -6,6 +6,8 @@ import zlib
 
 import duckdb
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from aviary.functions import imaging as im
@@ -344,3 +346,23 @@ def test_clean_set_holds_kept_files_with_bytes(spark, sf001, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "clean"))
     assert {r.path for r in stored.select("path").collect()} == {r.path for r in kept.filter("keep").collect()}
     assert stored.filter("content IS NULL").count() == 0
+
+
+def _results_at_once(udf, files: int, *settings) -> list[int]:
+    """How many results come at a time when ``files`` small files arrive in one batch."""
+    content = png_bytes(np.full((4, 5, 3), 90, np.uint8))
+    columns = tuple(pd.Series([value] * files) for value in (content, *settings))
+    sizes = [len(piece) for piece in udf.func(iter([columns if settings else columns[0]]))]
+    assert sum(sizes) == files
+    return sizes
+
+
+def test_pixel_lists_are_handed_over_in_pieces():
+    """A list of 96x80 colour pixels takes 92,160 bytes."""
+    content = png_bytes(np.full((4, 5, 3), 90, np.uint8))
+    batch = pa.array([content, b"", None] * 200), pa.array([96] * 600), pa.array([80] * 600)
+    pieces = list(im_ops._pixels.func(iter([batch])))
+    assert sum(map(len, pieces)) == 600 and all(p.nbytes < 2 * im_ops.PIECE_BYTES for p in pieces) and len(pieces) > 1
+    rows = [r for p in pieces for r in p.to_pylist()]
+    assert rows[0] == {"n": 23040, "features": [90] * 23040, "error": None} == rows[-3]
+    assert rows[1] == rows[2] == {"n": None, "features": None, "error": "empty file"}
