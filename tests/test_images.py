@@ -366,3 +366,8 @@ def test_pixel_lists_are_handed_over_in_pieces():
     rows = [r for p in pieces for r in p.to_pylist()]
     assert rows[0] == {"n": 23040, "features": [90] * 23040, "error": None} == rows[-3]
     assert rows[1] == rows[2] == {"n": None, "features": None, "error": "empty file"}
+
+
+def test_variants_are_handed_over_in_pieces():
+    """The four variants of a 96x80 picture take 61,440 bytes."""
+    assert max(_results_at_once(im_ops._variants, 400, 96, 80, 2.0)) < 150
