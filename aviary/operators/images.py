@@ -98,9 +98,24 @@ def _decode_info(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["format", "width", "height", "channels", "samples", "peak", "error"])
 
 
+def _rasters(batches: Iterable, kernel: Callable | None = None) -> Iterator[pd.DataFrame]:
+    """The decoded pictures of (content, ...) batches after ``kernel(picture, ...)``."""
+    def result(content, *settings):
+        img, err = _decoded(content)
+        if img is not None and kernel:
+            try:
+                img = kernel(img, *settings)
+            except im.DecodeError as exc:
+                img, err = None, str(exc)
+        return _raster_row(img, err)
+
+    for piece in _in_pieces(batches, result, lambda row: len(row["data"] or b"")):
+        yield pd.DataFrame(piece, columns=RASTER_COLS)
+
+
 @pandas_udf(RASTER)
-def _decode_raster(content: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_raster_row(*_decoded(b)) for b in content], columns=RASTER_COLS)
+def _decode_raster(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    return _rasters(([content] for content in batches))
 
 
 @pandas_udf(HISTOGRAM)
@@ -118,42 +133,29 @@ def _histogram(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["hist", "error"])
 
 
-def _apply(kernel, content, *params):
-    out = []
-    for i, b in enumerate(content):
-        img, err = _decoded(b)
-        if img is not None:
-            try:
-                img = kernel(img, *[p.iloc[i] for p in params])
-            except im.DecodeError as exc:
-                img, err = None, str(exc)
-        out.append(_raster_row(img, err))
-    return pd.DataFrame(out, columns=RASTER_COLS)
-
-
 @pandas_udf(RASTER)
-def _resize_nearest(content: pd.Series, w: pd.Series, h: pd.Series) -> pd.DataFrame:
-    return _apply(lambda img, a, b: im.resize_nearest(img, int(a), int(b)), content, w, h)
+def _resize_nearest(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    return _rasters(batches, im.resize_nearest)
 
 
 @pandas_udf(RASTER)
-def _resize_antialias(content: pd.Series, w: pd.Series, h: pd.Series) -> pd.DataFrame:
-    return _apply(lambda img, a, b: im.resize_antialias(img, int(a), int(b)), content, w, h)
+def _resize_antialias(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    return _rasters(batches, im.resize_antialias)
 
 
 @pandas_udf(RASTER)
-def _seam_carve(content: pd.Series, w: pd.Series, h: pd.Series) -> pd.DataFrame:
-    return _apply(lambda img, a, b: im.seam_carve(img, int(a), int(b)), content, w, h)
+def _seam_carve(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    return _rasters(batches, im.seam_carve)
 
 
 @pandas_udf(RASTER)
-def _grey(content: pd.Series) -> pd.DataFrame:
-    return _apply(im.to_grey, content)
+def _grey(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    return _rasters(([content] for content in batches), im.to_grey)
 
 
 @pandas_udf(RASTER)
-def _blur(content: pd.Series, radius: pd.Series) -> pd.DataFrame:
-    return _apply(lambda img, r: im.gaussian_blur(img, float(r)), content, radius)
+def _blur(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    return _rasters(batches, im.gaussian_blur)
 
 
 def _list_array(lists: list[np.ndarray | None]) -> pa.ListArray:

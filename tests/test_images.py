@@ -371,3 +371,8 @@ def test_pixel_lists_are_handed_over_in_pieces():
 def test_variants_are_handed_over_in_pieces():
     """The four variants of a 96x80 picture take 61,440 bytes."""
     assert max(_results_at_once(im_ops._variants, 400, 96, 80, 2.0)) < 150
+
+
+def test_smoothly_resized_pictures_are_handed_over_in_pieces():
+    """A 96x80 colour picture takes 23,040 bytes."""
+    assert max(_results_at_once(im_ops._resize_antialias, 800, 96, 80)) < 400
