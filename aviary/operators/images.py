@@ -145,7 +145,11 @@ def _resize_antialias(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.D
 
 @pandas_udf(RASTER)
 def _seam_carve(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-    return _rasters(batches, im.seam_carve)
+    decoded = lambda content, width, height: (*_decoded(content), (width, height))
+    for piece in _in_pieces(batches, decoded, lambda row: 0 if row[0] is None else row[0].nbytes):
+        whole = [(img, size) for img, _, size in piece if img is not None]
+        carved = iter(im.seam_carve_all([img for img, _ in whole], [size for _, size in whole]))
+        yield pd.DataFrame([_raster_row(None if img is None else next(carved), err) for img, err, _ in piece], columns=RASTER_COLS)
 
 
 @pandas_udf(RASTER)

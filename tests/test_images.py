@@ -376,3 +376,14 @@ def test_variants_are_handed_over_in_pieces():
 def test_smoothly_resized_pictures_are_handed_over_in_pieces():
     """A 96x80 colour picture takes 23,040 bytes."""
     assert max(_results_at_once(im_ops._resize_antialias, 800, 96, 80)) < 400
+
+
+def test_seams_of_many_pictures_are_found_together():
+    """Pictures of different sizes, targets and channels get the same result as alone, and the cheapest seam goes."""
+    pictures = [RNG.integers(0, 256, (h, w, c)).astype(np.uint8) for h, w, c in [(9, 12, 3), (5, 4, 1), (12, 7, 4), (1, 6, 3), (8, 8, 3)]]
+    sizes = [(7, 6), (9, 9), (3, 12), (2, 1), (8, 3)]
+    carved = im.seam_carve_all(pictures, sizes)
+    assert [p.shape for p in carved] == [(6, 7, 3), (5, 4, 1), (12, 3, 4), (1, 2, 3), (3, 8, 3)]
+    assert all(np.array_equal(a, im.seam_carve(p, *size)) for a, p, size in zip(carved, pictures, sizes))
+    flat_column = np.array([[0, 90, 7, 7, 200]] * 4, np.uint8)[:, :, None]
+    assert im.seam_carve(flat_column, 4, 4)[0, :, 0].tolist() == [0, 90, 7, 200]
