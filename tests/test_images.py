@@ -387,3 +387,8 @@ def test_seams_of_many_pictures_are_found_together():
     assert all(np.array_equal(a, im.seam_carve(p, *size)) for a, p, size in zip(carved, pictures, sizes))
     flat_column = np.array([[0, 90, 7, 7, 200]] * 4, np.uint8)[:, :, None]
     assert im.seam_carve(flat_column, 4, 4)[0, :, 0].tolist() == [0, 90, 7, 200]
+
+
+def test_blurred_pictures_are_handed_over_in_pieces(monkeypatch):
+    monkeypatch.setattr(im_ops, "PIECE_BYTES", 600)
+    assert _results_at_once(im_ops._blur, 25, 2.0) == [10, 10, 5]
