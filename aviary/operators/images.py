@@ -205,19 +205,23 @@ def _variants(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame
         yield pd.DataFrame(piece, columns=["variants", "error"])
 
 
+#: Roughly what one keypoint takes in a Python worker.
+KEYPOINT_BYTES = 1000
+
+
+def _found_keypoints(content: bytes | None, threshold: int, describe: bool) -> dict:
+    img, err = _decoded(content)
+    if img is None:
+        return {"keypoints": None, "error": err}
+    kps = im.detect_keypoints(img, threshold)
+    descs = im.describe_keypoints(img, kps) if describe else [None] * len(kps)
+    return {"keypoints": [{"x": x, "y": y, "response": r, "angle": a, "descriptor": d} for (x, y, r, a), d in zip(kps, descs)], "error": None}
+
+
 @pandas_udf(KEYPOINTS)
-def _keypoints(content: pd.Series, threshold: pd.Series, describe: pd.Series) -> pd.DataFrame:
-    rows = []
-    for i, b in enumerate(content):
-        img, err = _decoded(b)
-        if img is None:
-            rows.append({"keypoints": None, "error": err})
-            continue
-        kps = im.detect_keypoints(img, int(threshold.iloc[i]))
-        descs = im.describe_keypoints(img, kps) if bool(describe.iloc[i]) else [None] * len(kps)
-        rows.append({"keypoints": [{"x": x, "y": y, "response": r, "angle": a, "descriptor": d}
-                                   for (x, y, r, a), d in zip(kps, descs)], "error": None})
-    return pd.DataFrame(rows, columns=["keypoints", "error"])
+def _keypoints(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    for piece in _in_pieces(batches, _found_keypoints, lambda row: KEYPOINT_BYTES * len(row["keypoints"] or [])):
+        yield pd.DataFrame(piece, columns=["keypoints", "error"])
 
 
 def with_keys(files: DataFrame) -> DataFrame:

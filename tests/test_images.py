@@ -392,3 +392,12 @@ def test_seams_of_many_pictures_are_found_together():
 def test_blurred_pictures_are_handed_over_in_pieces(monkeypatch):
     monkeypatch.setattr(im_ops, "PIECE_BYTES", 600)
     assert _results_at_once(im_ops._blur, 25, 2.0) == [10, 10, 5]
+
+
+@pytest.mark.parametrize("describe", [True, False])
+def test_keypoints_are_handed_over_in_pieces(monkeypatch, describe):
+    monkeypatch.setattr(im_ops, "PIECE_BYTES", im_ops.KEYPOINT_BYTES)
+    content = png_bytes(np.repeat(_squares()[:, :, None], 3, axis=2) if _squares().ndim == 2 else _squares())
+    pieces = list(im_ops._keypoints.func(iter([(pd.Series([content] * 3), pd.Series([20] * 3), pd.Series([describe] * 3))])))
+    assert [len(p) for p in pieces] == [1, 1, 1]
+    assert all((k["descriptor"] is not None) == describe for p in pieces for k in p["keypoints"][0])
