@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -251,6 +252,109 @@ def _newton_sums(data: DataFrame, theta: np.ndarray) -> tuple[np.ndarray, np.nda
     return sums["g"].toArray(), sums["h"].toArray().reshape(d, d)
 
 
+def minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, max_iter: int = 50, tol: float = 1e-6,
+             memory: int = 10) -> np.ndarray:
+    """Where a smooth convex ``function``, which returns its value and gradient, is least, by L-BFGS."""
+    x, (f, g), pairs = start, function(start), []
+    for _ in range(max_iter):
+        d, used = -g, []
+        for s, y in reversed(pairs):
+            used.append(s @ d / (s @ y))
+            d = d - used[-1] * y
+        d = d * (pairs[-1][0] @ pairs[-1][1] / (pairs[-1][1] @ pairs[-1][1]) if pairs else 1 / max(1.0, np.linalg.norm(g)))
+        for (s, y), a in zip(pairs, reversed(used)):
+            d = d + (a - y @ d / (s @ y)) * s
+        step, slope = 1.0, g @ d
+        while True:
+            there, (value, gradient) = x + step * d, function(x + step * d)
+            if value <= f + 1e-4 * step * slope or step < 1e-9:
+                break
+            step /= 2
+        if (there - x) @ (gradient - g) > 0:
+            pairs = [*pairs, (there - x, gradient - g)][-memory:]
+        gain, x, f, g = f - value, there, value, gradient
+        if gain <= tol * max(abs(f), 1e-3):
+            break
+    return x
+
+
+BYTE_ROWS = 128  # rows of a packed block
+
+
+class ByteRows:
+    """Training and test rows of many features from 0 to 255, kept as one byte each on the executors.
+
+    ``rows`` hold features, label and ``split``. Every pass over them brings one sum of each partition together
+    in a tree, so neither the rows nor all partitions' gradients meet in one place. Models see values from 0 to 1.
+    """
+
+    def __init__(self, rows: DataFrame, width: int):
+        def pack(batches):
+            for batch in batches:
+                for i in range(0, batch.num_rows, BYTE_ROWS):
+                    features, label, train = batch.slice(i, BYTE_ROWS).columns
+                    columns = features.flatten().to_numpy().astype(np.uint8), label.to_numpy(), train.cast("int8").to_numpy()
+                    yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], names=["x", "y", "train"])
+
+        wanted = rows.select("features", F.col("label").cast("double"), F.col("split") == "train")
+        self.width, self.spark = width, rows.sparkSession
+        self.blocks = wanted.mapInArrow(pack, "x binary, y binary, train binary").rdd.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def total(self, of_block: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sum of ``of_block(x, y)`` over the training rows."""
+        width = self.width
+
+        def of_partition(blocks):
+            found = None
+            for x, y, train in blocks:
+                kept = np.frombuffer(train, np.int8) == 1
+                part = of_block(np.frombuffer(x, np.uint8).reshape(-1, width)[kept] / 255.0, np.frombuffer(y)[kept])
+                found = part if found is None else found + part
+            return [] if found is None else [found]
+
+        return self.blocks.mapPartitions(of_partition).treeReduce(lambda a, b: a + b)
+
+    def loss(self, w: np.ndarray, b: float) -> np.ndarray:
+        """Sums over the training rows at weights ``w`` and intercept ``b``: the log loss, its derivative by b, and those by w."""
+        def of_block(x, y):
+            z = x @ w + b
+            error = 1.0 / (1.0 + np.exp(-np.clip(z, -700, 700))) - y
+            return np.concatenate([[np.sum(np.logaddexp(0, z) - y * z), error.sum()], x.T @ error])
+
+        return self.total(of_block)
+
+    def fit(self, reg_param: float) -> tuple[np.ndarray, float]:
+        """Weights and intercept of least mean log loss plus ``reg_param`` / 2 times the squared weights of standardised features."""
+        sums = self.total(lambda x, y: np.vstack([np.full(x.shape[1], len(x)), x.sum(0), (x * x).sum(0)]))
+        n, mean = sums[0, 0], sums[1] / sums[0, 0]
+        spread = np.sqrt(np.maximum(sums[2] - n * mean * mean, 0) / max(n - 1, 1))
+        scale = np.where(spread > 1e-9, 1 / np.maximum(spread, 1e-9), 0)
+
+        def objective(theta):
+            w = theta[1:] * scale
+            value, by_b, *_ = found = self.loss(w, theta[0] - mean @ w)
+            by_w = (found[2:] - mean * by_b) * scale
+            return value / n + reg_param / 2 * theta[1:] @ theta[1:], np.concatenate([[by_b / n], by_w / n + reg_param * theta[1:]])
+
+        theta = minimise(objective, np.zeros(self.width + 1))
+        w = theta[1:] * scale
+        return w, float(theta[0] - mean @ w)
+
+    def scored(self, w: np.ndarray, b: float) -> DataFrame:
+        """(split, label, margin, prediction) of all rows."""
+        width = self.width
+
+        def of_block(block):
+            margins = np.frombuffer(block[0], np.uint8).reshape(-1, width) / 255.0 @ w + b
+            for z, y, train in zip(margins.tolist(), np.frombuffer(block[1]).tolist(), block[2]):
+                yield "train" if train else "test", y, z, float(z > 0)
+
+        return self.spark.createDataFrame(self.blocks.flatMap(of_block), "split string, label double, margin double, prediction double")
+
+    def release(self) -> None:
+        self.blocks.unpersist()
+
+
 def split_metrics(scored: DataFrame, splits=("train", "test")) -> DataFrame:
     """Per split: rows, accuracy, log_loss and mse of the hard predictions."""
     g = scored.groupBy("split").agg(

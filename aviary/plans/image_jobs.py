@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from aviary.operators import files as fl
 from aviary.operators import images as im
 from aviary.operators import models as mo
 from aviary.operators import raw_images as raw
+from aviary.session import stored_once
 from aviary.sources.tables import read_table
 
 CLASS_LABELS = {"bird": 1.0, "park": 0.0}
@@ -141,32 +140,24 @@ def train_pixel_model(spark: SparkSession, base: str, seed: int = SEED, solver:
     """Bird-versus-park logistic model on 96x80 pixel features (values scaled to 0-1),
     split 70/30 by a seeded digest of the key; accuracy per split.
 
-    ``lbfgs`` (default): spark.ml L-BFGS with an L2 penalty ``reg_param`` on
-    standardised features. ``one_step``: a single full-batch gradient step from zero,
-    w = mean((y - 0.5) x), summed as one vector aggregate.
+    ``lbfgs`` (default): L-BFGS with an L2 penalty ``reg_param`` on standardised
+    features. ``one_step``: a single full-batch gradient step from zero,
+    w = mean((y - 0.5) x). The pixels are kept as bytes while the model is fitted.
     """
+    if solver not in ("lbfgs", "one_step"):
+        raise ValueError(f"unknown solver: {solver!r}")
     p = extract_pixel_features(spark, base).filter(F.col("error").isNull() & F.col("label").isNotNull())
     split = F.when(F.pmod(digest_split_value(seed, F.col("key")), F.lit(100)) < 70, F.lit("train")).otherwise(F.lit("test"))
-    rows = p.select("key", "label", F.transform("features", lambda x: x.cast("double") / 255.0).alias("features"),
-                    split.alias("split")).persist()
-    train = rows.filter(F.col("split") == "train")
-    mo.require_two_classes(train)
-    if solver == "one_step":
-        step = train.select(array_to_vector(F.transform("features", lambda x: x * (F.col("label") - 0.5))).alias("g"))
-        w = list(step.agg(Summarizer.mean(F.col("g")).alias("m")).first()["m"].toArray())
-        b = 0.0
-        scored = mo.score(rows, w, b)
-    elif solver == "lbfgs":
-        lr = LogisticRegression(featuresCol="vec", labelCol="label", regParam=reg_param, maxIter=50, tol=1e-4)
-        model = lr.fit(train.select(array_to_vector("features").alias("vec"), "label"))
-        w, b = [float(x) for x in model.coefficients.toArray()], float(model.intercept)
-        scored = model.transform(rows.withColumn("vec", array_to_vector("features"))).withColumn(
-            "margin", F.get(vector_to_array("rawPrediction"), 1)).withColumn(
-            "prediction", F.when(F.col("margin") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-    else:
-        raise ValueError(f"unknown solver: {solver!r}")
+    rows = mo.ByteRows(p.select("features", "label", split.alias("split")), raw.WIDTHS["pixels"])
+    try:
+        labels = rows.scored(np.zeros(rows.width), 0.0).filter(F.col("split") == "train")
+        n = mo.require_two_classes(labels)
+        w, b = rows.fit(reg_param) if solver == "lbfgs" else (-rows.loss(np.zeros(rows.width), 0.0)[2:] / n, 0.0)
+        scored = stored_once(rows.scored(w, b), "pixel-scores")
+    finally:
+        rows.release()
     if model_path:
-        mo.save_linear_model(spark, model_path, [x / 255 for x in w], b, 0.5)  # saved models take values 0-255
+        mo.save_linear_model(spark, model_path, (w / 255).tolist(), b, 0.5)  # saved models take values 0-255
     return mo.split_metrics(scored).select("split", "rows", "accuracy")
 
 

@@ -175,3 +175,25 @@ def test_doubts_come_from_the_other_folds(spark, sf001):
     for r, a, label, k in zip(rows, x, y, fold):
         p = _sigmoid(a @ fits[k])
         assert abs(got[r.file_name, r.line_no].doubt - (1 - p if label else p)) < 1e-9
+
+
+def test_many_features_are_fitted_from_bytes(spark):
+    """Packed rows give the weights at which the penalised mean log loss of standardised features has no slope."""
+    random = np.random.default_rng(5)
+    x = random.integers(0, 256, (300, 12))
+    x[:, 3] = 7  # tells nothing
+    y = (x[:, 0] + random.integers(0, 200, 300) > 220).astype(float)
+    data = [(a.tolist(), b, "train" if i < 200 else "test") for i, (a, b) in enumerate(zip(x, y))]
+    rows = mo.ByteRows(spark.createDataFrame(data, "features array<int>, label double, split string"), 12)
+    try:
+        w, b = rows.fit(0.1)
+        scored = rows.scored(w, b).collect()
+    finally:
+        rows.release()
+    known, labels = x[:200] / 255, y[:200]
+    scale, error = known.std(axis=0, ddof=1), 1 / (1 + np.exp(-(known @ w + b))) - labels
+    free = scale > 0
+    slope = (known.T @ error / 200)[free] / scale[free] + 0.1 * w[free] * scale[free]
+    assert abs(error.mean()) < 5e-3 and np.abs(slope - error.mean() * (known.mean(0)[free] / scale[free])).max() < 5e-3 and w[3] == 0
+    assert [r.split for r in scored].count("test") == 100
+    assert sorted(r.margin for r in scored) == pytest.approx(sorted((x / 255 @ w + b).tolist()))
