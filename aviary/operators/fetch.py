@@ -28,6 +28,7 @@ FETCHED = StructType([StructField("key", StringType()), StructField("url", Strin
 
 
 SPACING = 1.5  # seconds between two requests to one host
+TRIED_TOGETHER = 1000  # requests of a task that wait for their next attempt together
 
 
 def brought_picture() -> Column:
@@ -59,19 +60,38 @@ def fetch_urls(requests: DataFrame, fetchers: int | None = None, timeout: float
     """Fetch (key, url) rows; returns (key, url, status, http_status, length, content).
 
     ``fetchers`` tasks fetch at the same time, by default one for each core of the cluster. Each hands
-    over an image before it fetches the next, so it holds one at a time.
+    over an image before it fetches the next, so it holds one at a time. A failed request is repeated up to
+    ``retries`` times, at least ``backoff`` seconds later; a task tries its other URLs before it waits for that.
     """
     ship_package(requests.sparkSession)
 
-    def run(batches):
-        for pdf in batches:
-            for key, url in zip(pdf["key"], pdf["url"]):
-                status, code, body = fetch_one(url, timeout, retries, backoff)
-                row = {"key": key, "url": url, "status": status, "http_status": code,
-                       "length": None if body is None else len(body), "content": body}
-                yield pd.DataFrame([row], columns=[f.name for f in FETCHED.fields])
+    def answers(requests):
+        for attempt in range(retries + 1):
+            if attempt and requests and backoff > 0:
+                time.sleep(backoff * attempt)
+            failed = []
+            for key, url in requests:
+                status, code, body = fetch_one(url, timeout, 0, 0)
+                if status != "ok" and code is None and attempt < retries:
+                    failed.append((key, url))
+                else:
+                    yield key, url, status, code, None if body is None else len(body), body
                 if pause > 0:
                     time.sleep(pause)
+            requests = failed
+
+    def run(batches):
+        for pdf in batches:
+            pairs = list(zip(pdf["key"], pdf["url"]))
+            for i in range(0, len(pairs), TRIED_TOGETHER):
+                rows = []
+                for row in answers(pairs[i:i + TRIED_TOGETHER]):
+                    rows.append(row)
+                    if row[-1] is not None:
+                        yield pd.DataFrame(rows, columns=FETCHED.names)
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=FETCHED.names)
 
     spread = requests.select("key", "url").repartition(fetchers or requests.sparkSession.sparkContext.defaultParallelism, "key")
     return spread.mapInPandas(run, FETCHED)

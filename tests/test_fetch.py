@@ -1,5 +1,7 @@
 """The fetcher against local files: one row per URL, bytes kept, failures reported."""
 
+import time
+
 import pytest
 
 from aviary.compare import diff_rows
@@ -42,3 +44,13 @@ def test_hosts_get_spaced_requests(spark, tmp_path):
     assert {r.status for r in sent} == {"ok"} and len(sent) == 24
     times = sorted(r.sent_at for r in fetch_scheduled(planned, 0.2, fetchers=4).collect())
     assert all(b - a >= 0.199 for a, b in zip(times, times[1:]))
+
+
+def test_failed_requests_wait_together(spark, tmp_path):
+    """Forty made-up URLs that fail wait half a second for their second attempt, not half a second each."""
+    rows = [(str(i), (tmp_path / f"missing-{i}.jpg").as_uri()) for i in range(40)]
+    requests = spark.createDataFrame(rows, "key string, url string")
+    start = time.time()
+    got = fetch_urls(requests, fetchers=1, retries=1, backoff=0.5).collect()
+    assert sorted(r.key for r in got) == sorted(k for k, _ in rows) and {r.status for r in got} == {"URLError"}
+    assert 0.5 <= time.time() - start < 15
