@@ -412,32 +412,26 @@ def strongest(kps, k: int):
     return F.slice(ordered, 1, k)
 
 
+def _strongest_descriptors(content: bytes | None, k: int, threshold: int) -> tuple[int | None, np.ndarray | None, str | None]:
+    img, err = _decoded(content)
+    if img is None:
+        return None, None, err
+    kps = sorted(im.detect_keypoints(img, threshold), key=lambda p: (-p[2], p[1], p[0]))
+    values = np.zeros(k * 32, dtype=np.int32)
+    described = np.frombuffer(b"".join(im.describe_keypoints(img, kps[:k])), dtype=np.uint8)
+    values[:described.size] = described
+    return len(kps), values, None
+
+
 @arrow_udf(_struct(("found", IntegerType()), ("features", ArrayType(IntegerType())), ("error", StringType())))
-def _keypoint_vector(content: pa.Array, k: pa.Array, threshold: pa.Array) -> pa.Array:
+def _keypoint_vector(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     """Descriptor bytes of the k strongest keypoints (response desc, then y, x), zero-padded
     to k*32 values, built in one pass with the detection."""
-    found, vecs, errs = [], [], []
-    for b, kk, th in zip(content.to_pylist(), k.to_pylist(), threshold.to_pylist()):
-        img, err = _decoded(b)
-        if img is None:
-            found.append(None)
-            vecs.append(np.zeros(0, dtype=np.int32))
-            errs.append(err)
-            continue
-        kps = sorted(im.detect_keypoints(img, int(th)), key=lambda p: (-p[2], p[1], p[0]))
-        top = kps[:int(kk)]
-        v = np.zeros(int(kk) * 32, dtype=np.int32)
-        for i, d in enumerate(im.describe_keypoints(img, top)):
-            v[i * 32:(i + 1) * 32] = np.frombuffer(d, dtype=np.uint8)
-        found.append(len(kps))
-        vecs.append(v)
-        errs.append(None)
-    offsets = np.zeros(len(vecs) + 1, dtype=np.int32)
-    offsets[1:] = np.cumsum([v.size for v in vecs])
-    values = np.concatenate(vecs) if vecs else np.zeros(0, dtype=np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=pa.array([f is None for f in found]))
-    return pa.StructArray.from_arrays([pa.array(found, pa.int32()), lists, pa.array(errs, pa.string())],
-                                      names=["found", "features", "error"])
+    rows = ([c.to_pylist() for c in columns] for columns in batches)
+    for piece in _in_pieces(rows, _strongest_descriptors, lambda r: 0 if r[1] is None else r[1].nbytes):
+        found, values, errs = zip(*piece)
+        yield pa.StructArray.from_arrays([pa.array(found, pa.int32()), _list_array(values), pa.array(errs, pa.string())],
+                                         names=["found", "features", "error"])
 
 
 def keypoint_features(files: DataFrame, k: int = 50, threshold: int = 20) -> DataFrame:

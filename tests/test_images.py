@@ -401,3 +401,11 @@ def test_keypoints_are_handed_over_in_pieces(monkeypatch, describe):
     pieces = list(im_ops._keypoints.func(iter([(pd.Series([content] * 3), pd.Series([20] * 3), pd.Series([describe] * 3))])))
     assert [len(p) for p in pieces] == [1, 1, 1]
     assert all((k["descriptor"] is not None) == describe for p in pieces for k in p["keypoints"][0])
+
+
+def test_keypoint_features_are_handed_over_in_pieces():
+    """Fifty descriptors take 6,400 bytes as integers; a picture without keypoints has zeros."""
+    content = png_bytes(np.full((4, 5, 3), 90, np.uint8))
+    pieces = list(im_ops._keypoint_vector.func(iter([(pa.array([content] * 3000), pa.array([50] * 3000), pa.array([20] * 3000))])))
+    assert sum(map(len, pieces)) == 3000 and max(map(len, pieces)) < 1500
+    assert pieces[-1][0].as_py() == {"found": 0, "features": [0] * 1600, "error": None}
