@@ -9,7 +9,7 @@ from aviary.session import new_scratch_path
 from aviary.sources.tables import read_table
 from aviary.sources.writers import write_epoch
 from aviary.streaming import jobs
-from aviary.streaming.first_rows import STATE_STORE, first_rows
+from aviary.streaming.first_rows import STATE_STORE, first_rows, first_rows_by_update
 
 
 def test_a_repeated_batch_changes_nothing(spark):
@@ -36,6 +36,20 @@ def test_first_rows_survive_a_restart(spark):
     assert found == {"a": ["y"], "b": ["z"], "c": ["v"], None: ["n"]}
 
 
+def test_first_rows_by_update_need_no_python_and_survive_a_restart(spark):
+    run, found, plans = new_scratch_path(spark, "first-rows"), [], []
+    schema = "key string, at long, value string"
+    for rows in ([("a", 2, "x"), ("a", 1, "y"), ("b", 5, "z"), (None, 1, "n")], [("a", 0, "w"), ("c", 1, "v"), ("c", 1, "v"), (None, 0, "m")]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{run}/landing")
+        stream = first_rows_by_update(spark.readStream.schema(schema).parquet(f"{run}/landing"), "key", ["at"])
+        query = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: found.extend(map(tuple, batch.collect())))
+        query = query.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+    assert sorted(found, key=str) == sorted([("a", 1, "y"), ("b", 5, "z"), (None, 1, "n"), ("c", 1, "v")], key=str)
+    assert not any("Pandas" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_tag_checks_equal_the_stored_pictures_after_a_restart(spark, request, which):
     """Half of the pictures come before any photo; all streams stop in between."""
