@@ -409,3 +409,8 @@ def test_keypoint_features_are_handed_over_in_pieces():
     pieces = list(im_ops._keypoint_vector.func(iter([(pa.array([content] * 3000), pa.array([50] * 3000), pa.array([20] * 3000))])))
     assert sum(map(len, pieces)) == 3000 and max(map(len, pieces)) < 1500
     assert pieces[-1][0].as_py() == {"found": 0, "features": [0] * 1600, "error": None}
+
+
+def test_point_sampled_pictures_are_handed_over_in_pieces():
+    """A 96x80 colour picture takes 23,040 bytes."""
+    assert max(_results_at_once(im_ops._resize_nearest, 800, 96, 80)) < 400
