@@ -183,7 +183,7 @@ def test_many_features_are_fitted_from_bytes(spark):
     x = random.integers(0, 256, (300, 12))
     x[:, 3] = 7  # tells nothing
     y = (x[:, 0] + random.integers(0, 200, 300) > 220).astype(float)
-    data = [(a.tolist(), b, "train" if i < 200 else "test") for i, (a, b) in enumerate(zip(x, y))]
+    data = [(a.tolist(), float(b), "train" if i < 200 else "test") for i, (a, b) in enumerate(zip(x, y))]
     rows = mo.ByteRows(spark.createDataFrame(data, "features array<int>, label double, split string"), 12)
     try:
         w, b = rows.fit(0.1)
