@@ -29,8 +29,14 @@ def features(data: bytes, height: int, width: int, channels: int, method: str) -
 
 
 def read_pictures(spark: SparkSession, path: str) -> DataFrame:
-    """The decoded ``image`` of the file at ``path``, or of each file in the folder and those below it."""
-    return spark.read.format("image").option("recursiveFileLookup", True).load(path)
+    """The decoded ``image`` of the file at ``path``, or of each file in the folder and those below it.
+
+    Spark plans at most 32 files for a task, however small they are, so many tasks are put together.
+    """
+    files = spark.read.format("image").option("recursiveFileLookup", True).load(path)
+    planned = files.rdd.getNumPartitions()
+    tasks = max(4 * spark.sparkContext.defaultParallelism, planned // 8)
+    return files.coalesce(tasks) if planned > tasks else files
 
 
 def file_features(spark: SparkSession, path: str, method: str) -> DataFrame:

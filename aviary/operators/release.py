@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from aviary.operators import models as mo
 from aviary.operators import raw_images as raw
-from aviary.session import ship_package
+from aviary.session import ship_package, stored_once
 
-MODELS_AT_ONCE = 64  # models that are sent to the executors together
+MODELS_AT_ONCE = 256  # models that are sent to the executors together: 47 MB at most
+PICTURES_AT_ONCE = 256  # pictures that a task judges together
+#: The numbers in which the features of each method are stored; resized pixels are whole numbers up to 255.
+PACKED = {"histogram": np.float64, "pixels": np.uint8}
 NEW = "new"
 #: A model's name, weights, intercept and threshold.
 Model = tuple[str, list[float], float, float]
@@ -27,35 +30,50 @@ def usable_models(saved: DataFrame) -> DataFrame:
     return saved.join(fit, "model_id", "left_semi")
 
 
+def packed_features(pictures: DataFrame) -> DataFrame:
+    """(label, histogram, pixels) of colour ``pictures``, the features as bytes, see ``PACKED``."""
+    @F.pandas_udf(", ".join(f"{method} binary" for method in PACKED))
+    def pack(images: pd.DataFrame) -> pd.DataFrame:
+        rows = zip(*(images[c] for c in ("data", "height", "width", "nChannels")))
+        return pd.DataFrame([[raw.features(*image, method).astype(kind).tobytes() for method, kind in PACKED.items()] for image in rows], columns=list(PACKED))
+
+    return pictures.select("label", pack("image").alias("f")).select("label", "f.*")
+
+
 def count_right(pictures: DataFrame, models: Iterable[Model]) -> dict[str, int]:
     """For how many colour ``pictures`` (image, label) each model names the right class.
 
-    Each picture is decoded once for ``MODELS_AT_ONCE`` models; a task returns one number for each of them.
+    Each picture is decoded once, however many models there are, and its features are stored. They are then read once
+    for ``MODELS_AT_ONCE`` models; a task returns one number for each of them.
     """
     spark = pictures.sparkSession
     ship_package(spark)
     method_of = {width: method for method, width in raw.WIDTHS.items()}
-    models, right = iter(models), Counter()
+    models, right, stored = iter(models), Counter(), None
     while some := list(islice(models, MODELS_AT_ONCE)):
+        if stored is None:
+            stored = stored_once(packed_features(pictures), "test-pictures")
         right.update({name: 0 for name, *_ in some})
         groups = []
         for width in sorted({len(weights) for _, weights, *_ in some}):
             names, weights, *limits = zip(*(m for m in some if len(m[1]) == width))
-            groups.append((method_of[width], np.array(names), np.array(weights, float), *(np.array(v, float) for v in limits)))
+            groups.append((method_of[width], names, np.array(weights, float).T, *(np.array(v, float) for v in limits)))
         sent = spark.sparkContext.broadcast(groups)
 
         def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             counts = Counter()
             for batch in batches:
-                for *image, label in batch.itertuples(index=False):
+                for start in range(0, len(batch), PICTURES_AT_ONCE):
+                    part = batch[start:start + PICTURES_AT_ONCE]
+                    bird = part["label"].to_numpy()[:, None] == 1
                     for method, names, weights, intercepts, thresholds in sent.value:
-                        margin = weights @ raw.features(*image, method) + intercepts
-                        is_bird = 1 / (1 + np.exp(-np.clip(margin, -700, 700))) > thresholds
-                        counts.update(names[is_bird == (label == 1)].tolist())
+                        x = np.frombuffer(b"".join(part[method]), PACKED[method]).reshape(len(part), -1).astype(float)
+                        is_bird = 1 / (1 + np.exp(-np.clip(x @ weights + intercepts, -700, 700))) > thresholds
+                        counts.update(dict(zip(names, (is_bird == bird).sum(axis=0).tolist())))
             if counts:
                 yield pd.DataFrame({"model": list(counts), "right": list(counts.values())})
 
-        found = pictures.select("image.data", "image.height", "image.width", "image.nChannels", "label").mapInPandas(judge, "model string, right long")
+        found = stored.select("label", *(method for method, *_ in groups)).mapInPandas(judge, "model string, right long")
         right.update({r["model"]: r["right"] for r in found.groupBy("model").agg(F.sum("right").alias("right")).collect()})
         sent.destroy()
     return dict(right)

@@ -122,7 +122,8 @@ def release_best_model(spark: SparkSession, base: str, folder: str | None = None
     named = saved.select(F.col("model_id").cast("string"), "weights", "intercept", "threshold")
     images = raw.read_pictures(spark, pictures).filter(F.col("image.nChannels").isin(3, 4))
     images = with_split(images.select("image", label(F.col("image.origin")).alias("label"), base_name(F.col("image.origin")).alias("key")), SEED, TRAIN_PERCENT)
-    right = release.count_right(images.filter("split = 'test'"), chain(new, map(tuple, named.toLocalIterator())))
+    by_width = (map(tuple, named.filter(F.size("weights") == width).toLocalIterator()) for width in raw.WIDTHS.values())
+    right = release.count_right(images.filter("split = 'test'"), chain(new, *by_width))
     write_once(release.choose(right, found.filter("split = 'test'").count(), saved), f"{folder}/candidates")
 
     candidates = spark.read.parquet(f"{folder}/candidates")

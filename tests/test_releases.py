@@ -65,6 +65,22 @@ def test_right_answers_of_many_models(spark, monkeypatch):
     assert release.count_right(pictures.limit(0), models[:1]) == {"m0": 0}
 
 
+def test_pictures_are_decoded_once_for_all_models(spark, monkeypatch):
+    monkeypatch.setattr(release, "MODELS_AT_ONCE", 2)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(label):
+        read.add(1)
+        return label
+
+    rows = [((bytearray(60), 4, 5, 3), float(i % 2)) for i in range(12)]
+    pictures = spark.createDataFrame(rows, "image struct<data binary, height int, width int, nChannels int>, label double")
+    models = [(f"m{i}", [0.0] * width, 1.0, 0.5) for i, width in enumerate([64, 64, 23040, 64, 23040])]
+    assert release.count_right(pictures.withColumn("label", counted("label")), models) == {f"m{i}": 6 for i in range(5)}
+    assert read.value == 12
+
+
 def test_a_tie_goes_to_the_latest_saved_model(spark):
     saved = spark.createDataFrame([(1, 5), (2, 5), (3, 4)], "model_id long, saved_at long")
     chosen = lambda right, n: [r.model for r in release.choose(right, n, saved).filter(F.col("released")).collect()]
