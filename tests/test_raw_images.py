@@ -36,3 +36,16 @@ def test_fetched_files_are_scored(spark, tmp_path, method):
     got = {r.key: r.class_name for r in image_jobs.predict_files(spark, str(photos), str(tmp_path / "model"), method).collect()}
     assert got == {"red.jpg": "bird", "blue.png": "park", "broken.jpg": None}
     assert image_jobs.predict_files(spark, str(photos / "red.jpg"), str(tmp_path / "model"), method).count() == 1
+
+
+def test_many_small_files_share_a_task(spark, tmp_path):
+    cores, size = spark.sparkContext.defaultParallelism, "spark.sql.files.maxPartitionBytes"
+    for i in range(4 * cores + 10):
+        (tmp_path / f"{i}.jpg").write_bytes(b"made-up bytes that are no image")
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4m")  # one file fills a partition
+    try:
+        pictures = raw_images.read_pictures(spark, str(tmp_path))
+        assert pictures.rdd.getNumPartitions() == 4 * cores and pictures.count() == 4 * cores + 10
+    finally:
+        spark.conf.set(size, before)
