@@ -46,6 +46,14 @@ KEYPOINT = _struct(("x", IntegerType()), ("y", IntegerType()), ("response", Doub
 KEYPOINTS = _struct(("keypoints", ArrayType(KEYPOINT)), ("error", StringType()))
 
 
+def _run_once(udf: Callable) -> Callable:
+    """``udf``, run once for each file even where rows are filtered by its result.
+
+    Spark evaluates a deterministic function a second time for such a filter, and does so before the files are spread.
+    """
+    return udf.asNondeterministic()
+
+
 #: Results that a Python worker gathers before it hands them over.
 PIECE_BYTES = 8 << 20
 
@@ -82,6 +90,7 @@ def _raster_row(img, err):
     return {"width": w, "height": h, "channels": c, "data": np.ascontiguousarray(img).tobytes(), "error": None}
 
 
+@_run_once
 @pandas_udf(DECODE_INFO)
 def _decode_info(content: pd.Series) -> pd.DataFrame:
     rows = []
@@ -113,11 +122,13 @@ def _rasters(batches: Iterable, kernel: Callable | None = None) -> Iterator[pd.D
         yield pd.DataFrame(piece, columns=RASTER_COLS)
 
 
+@_run_once
 @pandas_udf(RASTER)
 def _decode_raster(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     return _rasters(([content] for content in batches))
 
 
+@_run_once
 @pandas_udf(HISTOGRAM)
 def _histogram(content: pd.Series) -> pd.DataFrame:
     rows = []
@@ -133,16 +144,19 @@ def _histogram(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["hist", "error"])
 
 
+@_run_once
 @pandas_udf(RASTER)
 def _resize_nearest(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
     return _rasters(batches, im.resize_nearest)
 
 
+@_run_once
 @pandas_udf(RASTER)
 def _resize_antialias(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
     return _rasters(batches, im.resize_antialias)
 
 
+@_run_once
 @pandas_udf(RASTER)
 def _seam_carve(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
     decoded = lambda content, width, height: (*_decoded(content), (width, height))
@@ -152,11 +166,13 @@ def _seam_carve(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFra
         yield pd.DataFrame([_raster_row(None if img is None else next(carved), err) for img, err, _ in piece], columns=RASTER_COLS)
 
 
+@_run_once
 @pandas_udf(RASTER)
 def _grey(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     return _rasters(([content] for content in batches), im.to_grey)
 
 
+@_run_once
 @pandas_udf(RASTER)
 def _blur(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
     return _rasters(batches, im.gaussian_blur)
@@ -178,6 +194,7 @@ def _samples(content: bytes | None, width: int, height: int) -> tuple[np.ndarray
     return (None, err) if img is None else (img.reshape(-1).astype(np.int32), None)
 
 
+@_run_once
 @arrow_udf(PIXELS)
 def _pixels(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     """Raw samples of (content, width, height); with a target size (> 0) after a Lanczos resize, colour images only."""
@@ -199,6 +216,7 @@ def _four_variants(content: bytes | None, width: int, height: int, radius: float
                           "data": np.ascontiguousarray(v).tobytes()} for name, v in named.items()], "error": None}
 
 
+@_run_once
 @pandas_udf(VARIANTS)
 def _variants(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
     for piece in _in_pieces(batches, _four_variants, lambda row: sum(len(v["data"]) for v in row["variants"] or [])):
@@ -218,6 +236,7 @@ def _found_keypoints(content: bytes | None, threshold: int, describe: bool) -> d
     return {"keypoints": [{"x": x, "y": y, "response": r, "angle": a, "descriptor": d} for (x, y, r, a), d in zip(kps, descs)], "error": None}
 
 
+@_run_once
 @pandas_udf(KEYPOINTS)
 def _keypoints(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
     for piece in _in_pieces(batches, _found_keypoints, lambda row: KEYPOINT_BYTES * len(row["keypoints"] or [])):
@@ -423,6 +442,7 @@ def _strongest_descriptors(content: bytes | None, k: int, threshold: int) -> tup
     return len(kps), values, None
 
 
+@_run_once
 @arrow_udf(_struct(("found", IntegerType()), ("features", ArrayType(IntegerType())), ("error", StringType())))
 def _keypoint_vector(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     """Descriptor bytes of the k strongest keypoints (response desc, then y, x), zero-padded
