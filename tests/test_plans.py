@@ -17,7 +17,7 @@ def test_no_cartesian_or_nested_loop_join(spark, sf001, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
 
 
-@pytest.mark.parametrize("name", ["top_keypoints", "keypoint_features", "gaussian_blur", "resize_nearest", "resize_seam_carve", "to_grayscale", "pixel_features", "resize_to_fit"])
+@pytest.mark.parametrize("name", ["top_keypoints", "detect_keypoints", "describe_keypoints", "keypoint_features", "gaussian_blur", "resize_nearest", "resize_seam_carve", "to_grayscale", "pixel_features", "resize_to_fit"])
 def test_pictures_go_through_python_once(spark, sf001, name):
     """Leaving out files that don't decode is no reason to decode all files twice."""
     plan = jobs()[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
