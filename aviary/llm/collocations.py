@@ -1,9 +1,9 @@
 """Word sequences that occur together more often than their parts suggest.
 
-Every word starts one window of the longest length, padded where its phrase can't go on. Only
-these windows are counted; Spark's rollup over their columns adds up the counts of all shorter
-phrases. A phrase can't go on at a sign, or where its last two or three words are too rare together
-in the language to be part of any result.
+Every word starts one window: the longest phrase from there that can be part of a result. Spark
+counts the windows, so there is one row for each word of the text, however many phrases are
+frequent; its rollup over the words of a window adds up the counts of all shorter phrases. A window
+ends at a sign, or where its last two or three words are too rare together in the language.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from aviary.session import ship_package
 PAD = "."  # parts pieces, and fills windows; no word has one
 SIGNS = bytes(46 if b in b".,;:!?" or 10 <= b <= 13 else b for b in range(256)).translate(bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode()))
 FILTER_BITS = 1 << 26  # size of the table of frequent words and pairs, whatever the input: 8 MB
-CHUNK = 500_000  # words that a task counts at once, and windows that it holds
+CHUNK = 500_000  # words that a task looks at together
 KNOWN_WORDS = 300_000  # different words that a task keeps numbers for
 
 
@@ -38,18 +39,17 @@ class Run(NamedTuple):
     words: list[bytes]  # by number
     hashes: np.ndarray  # of the words
     names: list[str]  # of the languages
-    last: bool  # whether later runs number words and languages anew
 
 
 def word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
     """Read (language, text) batches as runs of about ``CHUNK`` words."""
     numbers, names, hashes, parts, languages, size = {}, {}, np.zeros(0, np.uint64), [], [], 0
 
-    def run(last: bool) -> Run:
+    def run() -> Run:
         nonlocal hashes
         words = list(numbers)
         hashes = np.append(hashes, np.fromiter(map(xxhash.xxh3_64_intdigest, words[len(hashes):]), np.uint64))
-        return Run(np.concatenate(parts), np.repeat(np.array(languages, np.int32), [len(p) for p in parts]), words, hashes, list(names), last)
+        return Run(np.concatenate(parts), np.repeat(np.array(languages, np.int32), [len(p) for p in parts]), words, hashes, list(names))
 
     for b in batches:
         for language, text in zip(b.column(0).to_pylist(), b.column(1)):
@@ -62,13 +62,12 @@ def word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
             languages.append(names.setdefault(language, len(names)))
             size += len(found)
             if size >= CHUNK:
-                full = len(numbers) > KNOWN_WORDS
-                yield run(full)
+                yield run()
                 parts, languages, size = [], [], 0
-                if full:
+                if len(numbers) > KNOWN_WORDS:
                     numbers, names, hashes = {}, {}, np.zeros(0, np.uint64)
     if parts:
-        yield run(True)
+        yield run()
 
 
 def phrase_hashes(run: Run) -> list[np.ndarray]:
@@ -122,15 +121,13 @@ def has_bit(table: np.ndarray, key: np.ndarray) -> np.ndarray:
     return (table[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def count_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
-    """Counts of padded windows: (lang, w1, w2, ..., n). Every word of ``texts`` starts one."""
+def word_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
+    """The window of every word of ``texts``: (lang, phrase), where ``PAD`` stands for a word that is itself too rare."""
     pairs = frequent_bits(texts, least)
     shared = texts.sparkSession.sparkContext.broadcast((pairs, frequent_bits(texts, least, pairs) if longest > 2 else pairs))
-    columns = [f"w{i + 1}" for i in range(longest)]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, triples = shared.value
-        held = []
         for run in word_runs(batches):
             number = run.number
             one, two, three = phrase_hashes(run)
@@ -138,21 +135,24 @@ def count_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
             pair = (number > 0) & ahead(number > 0, 1) & has_bit(pairs, two)
             triple = pair & ahead(pair, 1) & has_bit(triples, three)
             alive = has_bit(pairs, one)
-            lead = [np.where(alive, number, 0)[start]]
+            words = pa.array(run.words, pa.string())
+            phrase = [words.take(pa.array(np.where(alive, number, 0)[start]))]
             for i in range(1, longest):
                 alive = alive & (pair if i == 1 else ahead(triple, i - 2))
-                lead.append(np.where(alive, np.append(number[i:], np.zeros(i, np.int32))[: len(number)], 0)[start])
-            table = pa.table([pa.array(run.language[start]), *map(pa.array, lead)], names=["lang", *columns])
-            held.append(table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")]))
-            if run.last or sum(t.num_rows for t in held) > CHUNK:
-                table = pa.concat_tables(held).group_by(["lang", *columns], use_threads=False).aggregate([("count_all", "sum")])
-                held = []
-                texts_of = pa.array([w.decode("utf-8", "replace") for w in run.words])
-                out = [pa.array(run.names, pa.string()).take(table["lang"]), *(texts_of.take(table[c]) for c in columns), table["count_all_sum"]]
-                yield from pa.table(out, names=["lang", *columns, "n"]).combine_chunks().to_batches(max_chunksize=50_000)
-
-    counted = texts.mapInArrow(rows, ", ".join(["lang string", *(f"{c} string" for c in columns), "n long"]))
-    return counted.groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+                there = alive[start]
+                phrase.append(words.take(pa.array(number[np.where(there, start + i, 0)], mask=~there)))
+            phrases = pc.binary_join_element_wise(*phrase, " ", null_handling="skip")
+            languages = pa.array(run.names, pa.string()).take(pa.array(run.language[start]))
+            yield from pa.table([languages, phrases], names=["lang", "phrase"]).to_batches(max_chunksize=50_000)
+
+    return texts.mapInArrow(rows, "lang string, phrase string")
+
+
+def count_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
+    """Counts of windows, padded to the longest length: (lang, w1, w2, ..., n)."""
+    counted = word_windows(texts, longest, least).groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("n"))
+    words = F.split("phrase", " ")
+    return counted.select("lang", *(F.coalesce(F.get(words, F.lit(i)), F.lit(PAD)).alias(f"w{i + 1}") for i in range(longest)), "n")
 
 
 def phrase_counts(windows: DataFrame, longest: int, least: int) -> DataFrame:

@@ -114,6 +114,17 @@ def test_collocations_match_brute_force(spark, chunk, least, monkeypatch):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_collocations_count_one_window_for_each_word(spark):
+    """Rows follow the length of the text, not the number of frequent phrases, which grows faster."""
+    text = "the cat sat on the mat. The dog sat "
+    for copies in (10, 50):
+        docs = spark.createDataFrame([("en", text * copies), ("de", None)], "lang string, text string")
+        windows = collocations.word_windows(docs, 5, 20)
+        assert windows.count() == 9 * copies
+    often = {r.phrase for r in windows.collect()}
+    assert {"the cat sat on the", "on the mat", "mat", "sat the cat sat on"} <= often
+
+
 def brute_ranking(docs, items, k=10):
     found = [Counter(words(t)) for t in docs]
     size = [sum(c.values()) for c in found]
