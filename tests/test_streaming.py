@@ -50,6 +50,14 @@ def test_first_rows_by_update_need_no_python_and_survive_a_restart(spark):
     assert not any("Pandas" in plan for plan in plans)
 
 
+def test_small_files_share_a_batch(spark, sf001):
+    run = new_scratch_path(spark, "landed")
+    read_table(spark, sf001, "photo_dump").repartition(6).write.parquet(f"{run}/dump")
+    query = jobs.plan_stream(spark, f"{run}/dump", read_table(spark, sf001, "vocab_terms"), f"{run}/plan", f"{run}/checkpoint")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_tag_checks_equal_the_stored_pictures_after_a_restart(spark, request, which):
     """Half of the pictures come before any photo; all streams stop in between."""
